@@ -22,10 +22,9 @@ def assign_new_keys(rows: DataFrame, key_col: str, natural_key: str, after: Data
     """Number ``rows`` 1..n by ``natural_key``, offset by the maximum ``key_col`` of ``after``."""
     if after is None:
         return number_rows(rows, key_col, [(natural_key, True)])
-    top = after.agg(F.coalesce(F.max(key_col), F.lit(0)).cast("long").alias("_max_key"))
-    numbered = number_rows(rows.crossJoin(F.broadcast(top)), key_col, [(natural_key, True)],
-                           start=F.col("_max_key") + F.lit(1))
-    return numbered.drop("_max_key")
+    # One number reaches the Spark driver: the current maximum key.
+    top = after.agg(F.max(key_col)).first()[0] or 0
+    return number_rows(rows, key_col, [(natural_key, True)], start=int(top) + 1)
 
 
 def upsert(existing: DataFrame | None, source: DataFrame, key_col: str, natural_key: str,

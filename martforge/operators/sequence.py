@@ -8,8 +8,8 @@ over them gives each range its offset, which is added to the in-range running va
 result equals the single-window answer exactly, for any choice of ranges; the ranges only
 affect balance.
 
-Range bounds come from the column's minimum and maximum in one small aggregate that is
-broadcast as a single row, so everything stays one lazy plan.
+Range bounds come from the column's minimum and maximum: one small aggregate whose two
+numbers become literals in the plan.
 """
 
 from __future__ import annotations
@@ -42,57 +42,73 @@ def _sort_exprs(order: Sequence[Order]) -> list[Column]:
     return [F.col(n).asc_nulls_last() if asc else F.col(n).desc_nulls_first() for n, asc in order]
 
 
-def _with_bucket(df: DataFrame, lead: Order, buckets: int) -> DataFrame:
+def _with_bucket(df: DataFrame, lead: Order, buckets: int, bounds_from: DataFrame | None = None) -> DataFrame:
+    """Add ``_bucket``, a value range of the lead order column that follows the order.
+
+    The range bounds come from ``bounds_from`` (any DataFrame holding a superset of the lead
+    column's values, such as the raw source column) or else from ``df`` itself; they only
+    affect balance, never the result.
+    """
     name, asc = lead
     metric = _metric(df, name)
     if metric is None or buckets <= 1:
         return df.withColumn("_bucket", F.lit(0))
-    stats = df.agg(F.min(metric).alias("_lo"), F.max(metric).alias("_hi"))
-    width = F.greatest((F.col("_hi") - F.col("_lo")) / F.lit(float(buckets)), F.lit(1e-9))
-    raw = F.least(F.floor((metric - F.col("_lo")) / width), F.lit(buckets - 1)).cast("int")
+    src = df if bounds_from is None else bounds_from
+    src_metric = _metric(src, name)
+    # Two numbers reach the Spark driver; they fix the range width as literals.
+    lo, hi = src.agg(F.min(src_metric), F.max(src_metric)).first()
+    if lo is None:
+        return df.withColumn("_bucket", F.lit(0))
+    width = max((hi - lo) / buckets, 1e-9)
+    raw = F.greatest(F.least(F.floor((metric - F.lit(lo)) / F.lit(width)), F.lit(buckets - 1)), F.lit(0)).cast("int")
     if asc:
         bucket = F.when(F.col(name).isNull(), F.lit(buckets)).otherwise(raw)
     else:
         bucket = F.when(F.col(name).isNull(), F.lit(-1)).otherwise(F.lit(buckets - 1) - raw)
-    return df.crossJoin(F.broadcast(stats)).withColumn("_bucket", bucket).drop("_lo", "_hi")
+    return df.withColumn("_bucket", bucket)
+
+
+def _buckets(df: DataFrame, buckets: int | None) -> int:
+    if buckets is None:
+        return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return buckets
 
 
 def running_total(df: DataFrame, value: Column, out: str, order: Sequence[Order],
                   partition_by: Sequence[str] = (), ties_share: bool = True,
-                  buckets: int | None = None) -> DataFrame:
+                  buckets: int | None = None, bounds_from: DataFrame | None = None) -> DataFrame:
     """Add ``out`` = running sum of ``value`` within ``partition_by`` in ``order``.
 
     With ``ties_share`` rows equal in every order column share one total (a RANGE frame);
     otherwise each row adds only itself (a ROWS frame, which needs a unique order).
+    Partition columns must be non-null. Range totals are taken from the windowed rows,
+    so the input is shuffled once and the totals reuse that shuffle.
     """
     parts = list(partition_by)
-    if buckets is None:
-        buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    x = _with_bucket(df.withColumn("_val", value), order[0], buckets)
+    x = _with_bucket(df.withColumn("_val", value), order[0], _buckets(df, buckets), bounds_from)
     w = Window.partitionBy(*parts, "_bucket").orderBy(*_sort_exprs(order))
     frame = (w.rangeBetween(Window.unboundedPreceding, Window.currentRow) if ties_share
              else w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     x = x.withColumn("_local", F.sum("_val").over(frame))
     totals = x.groupBy(*parts, "_bucket").agg(F.sum("_val").alias("_bucket_total"))
     before = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *[F.col(p).alias(f"_o_{p}") for p in parts], F.col("_bucket").alias("_o_bucket"),
-        F.coalesce(F.sum("_bucket_total").over(before), F.lit(0).cast(totals.schema["_bucket_total"].dataType))
-        .alias("_offset"))
-    cond = [F.col(p).eqNullSafe(F.col(f"_o_{p}")) for p in parts] + [F.col("_bucket") == F.col("_o_bucket")]
-    joined = x.join(offsets, cond, "inner")
+    zero = F.lit(0).cast(totals.schema["_bucket_total"].dataType)
+    offsets = totals.select(*parts, "_bucket",
+                            F.coalesce(F.sum("_bucket_total").over(before), zero).alias("_offset"))
+    joined = x.join(offsets, [*parts, "_bucket"], "inner")
     return (joined.withColumn(out, F.col("_offset") + F.col("_local"))
-            .drop("_val", "_local", "_bucket", "_offset", "_o_bucket", *[f"_o_{p}" for p in parts]))
+            .drop("_val", "_local", "_bucket", "_offset"))
 
 
 def number_rows(df: DataFrame, out: str, order: Sequence[Order], partition_by: Sequence[str] = (),
-                start: Column | int = 1, buckets: int | None = None) -> DataFrame:
+                start: Column | int = 1, buckets: int | None = None,
+                bounds_from: DataFrame | None = None) -> DataFrame:
     """Add ``out`` = position 1..n (plus ``start - 1``) in ``order`` within ``partition_by``.
 
     ``order`` must be unique within a partition for the numbering to be deterministic.
     """
     numbered = running_total(df, F.lit(1).cast("long"), "__position", order, partition_by,
-                             ties_share=False, buckets=buckets)
+                             ties_share=False, buckets=buckets, bounds_from=bounds_from)
     base = start if isinstance(start, Column) else F.lit(start)
     return numbered.withColumn(out, (F.col("__position") + base - F.lit(1)).cast("long")).drop("__position")
 
@@ -106,19 +122,16 @@ def neighbours(df: DataFrame, value: str, order: Sequence[Order], partition_by:
     take their outer neighbour from the nearest non-empty range before or after it.
     """
     parts = list(partition_by)
-    if buckets is None:
-        buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    x = _with_bucket(df, order[0], buckets)
+    x = _with_bucket(df, order[0], _buckets(df, buckets))
     w = Window.partitionBy(*parts, "_bucket").orderBy(*_sort_exprs(order))
     x = (x.withColumn("_lag", F.lag(value).over(w)).withColumn("_lead", F.lead(value).over(w)))
     key = F.struct(*[F.col(n) for n, _ in order])
     ends = x.groupBy(*parts, "_bucket").agg(F.min_by(value, key).alias("_first"),
                                            F.max_by(value, key).alias("_last"))
     bw = Window.partitionBy(*parts).orderBy("_bucket")
-    ends = ends.select(*[F.col(p).alias(f"_o_{p}") for p in parts], F.col("_bucket").alias("_o_bucket"),
-                       F.lag("_last").over(bw).alias("_before"), F.lead("_first").over(bw).alias("_after"))
-    cond = [F.col(p).eqNullSafe(F.col(f"_o_{p}")) for p in parts] + [F.col("_bucket") == F.col("_o_bucket")]
-    out = x.join(ends, cond, "inner")
+    ends = ends.select(*parts, "_bucket", F.lag("_last").over(bw).alias("_before"),
+                       F.lead("_first").over(bw).alias("_after"))
+    out = x.join(ends, [*parts, "_bucket"], "inner")
     return (out.withColumn(prev_out, F.coalesce(F.col("_lag"), F.col("_before")))
             .withColumn(next_out, F.coalesce(F.col("_lead"), F.col("_after")))
-            .drop("_lag", "_lead", "_before", "_after", "_bucket", "_o_bucket", *[f"_o_{p}" for p in parts]))
+            .drop("_lag", "_lead", "_before", "_after", "_bucket"))

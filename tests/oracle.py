@@ -23,11 +23,9 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 6)
+        return None if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
@@ -37,12 +35,16 @@ def _norm(v):
     return v
 
 
+def _sort_key(row: tuple) -> str:
+    return repr(tuple(round(v, 2) if isinstance(v, float) else v for v in row))
+
+
 def rows_of_spark(df) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr)
+    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_sort_key)
 
 
 def rows_of_sql(con, sql: str) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in con.sql(sql).fetchall()), key=repr)
+    return sorted((tuple(_norm(v) for v in r) for r in con.sql(sql).fetchall()), key=_sort_key)
 
 
 def assert_same(df, con, sql: str) -> None:

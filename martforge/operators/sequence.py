@@ -117,21 +117,23 @@ def neighbours(df: DataFrame, value: str, order: Sequence[Order], partition_by:
                prev_out: str, next_out: str, buckets: int | None = None) -> DataFrame:
     """Add the ``value`` of the previous and next row within ``partition_by`` in ``order``.
 
-    ``order`` must be ascending and unique within a partition, and ``value`` non-null.
-    Rows are windowed per (partition, value range); the first and last row of a range
-    take their outer neighbour from the nearest non-empty range before or after it.
+    ``order`` must be ascending and unique within a partition; ``value`` may be null.
+    Rows are windowed per (partition, value range of the lead column); the first and last
+    row of a range take their outer neighbour from the nearest non-empty range before or
+    after it. Values travel wrapped in a struct, so a null value is told apart from a
+    missing neighbour.
     """
     parts = list(partition_by)
-    x = _with_bucket(df, order[0], _buckets(df, buckets))
+    x = _with_bucket(df, order[0], _buckets(df, buckets)).withColumn("_wrapped", F.struct(F.col(value).alias("v")))
     w = Window.partitionBy(*parts, "_bucket").orderBy(*_sort_exprs(order))
-    x = (x.withColumn("_lag", F.lag(value).over(w)).withColumn("_lead", F.lead(value).over(w)))
+    x = x.withColumn("_lag", F.lag("_wrapped").over(w)).withColumn("_lead", F.lead("_wrapped").over(w))
     key = F.struct(*[F.col(n) for n, _ in order])
-    ends = x.groupBy(*parts, "_bucket").agg(F.min_by(value, key).alias("_first"),
-                                           F.max_by(value, key).alias("_last"))
+    ends = x.groupBy(*parts, "_bucket").agg(F.min_by("_wrapped", key).alias("_first"),
+                                           F.max_by("_wrapped", key).alias("_last"))
     bw = Window.partitionBy(*parts).orderBy("_bucket")
     ends = ends.select(*parts, "_bucket", F.lag("_last").over(bw).alias("_before"),
                        F.lead("_first").over(bw).alias("_after"))
     out = x.join(ends, [*parts, "_bucket"], "inner")
-    return (out.withColumn(prev_out, F.coalesce(F.col("_lag"), F.col("_before")))
-            .withColumn(next_out, F.coalesce(F.col("_lead"), F.col("_after")))
-            .drop("_lag", "_lead", "_before", "_after", "_bucket"))
+    return (out.withColumn(prev_out, F.coalesce(F.col("_lag"), F.col("_before"))["v"])
+            .withColumn(next_out, F.coalesce(F.col("_lead"), F.col("_after"))["v"])
+            .drop("_wrapped", "_lag", "_lead", "_before", "_after", "_bucket"))

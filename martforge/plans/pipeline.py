@@ -1,0 +1,138 @@
+"""End-to-end jobs: the nightly run, appending late sales to the fact, and the
+clustered fact layout.
+
+The nightly run has three stages: ingest the catalogue, rebuild the mart from the
+clean catalogue and the raw sales, and refresh the stored summaries. Each stage writes
+into a version folder named after the run and publishes it with one pointer switch;
+a restarted run skips a stage whose pointer already names the run, and inside a stage
+skips tables already committed, so stopping at any point and starting again ends with
+the same tables as an uninterrupted run.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from martforge.functions.calendar import month_start
+from martforge.operators.sequence import number_rows
+from martforge.plans.ingest import CATALOG_TABLES, catalog_ingest
+from martforge.plans.mart import MART_TABLES, Mart, build_mart, classify_sales, fact_rows, key_fact, \
+    product_lookup, write_mart, read_fact
+from martforge.plans.views import SUMMARY_GRAIN, read_summary, refresh_stored_summaries
+from martforge.session import new_work_dir
+from martforge.sources.storage import VersionedTables, write_table
+from martforge.sources.tables import Catalog, read_table
+
+DEFAULT_CUTOFF = dt.datetime(2027, 1, 1)
+
+
+def _count(df: DataFrame, stage: str, name: str) -> DataFrame:
+    return df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(stage).alias("stage"),
+                                                               F.lit(name).alias("table_name"), "row_count")
+
+
+def nightly_refresh(spark: SparkSession, tables_dir: str, root: str, run_id: str) -> DataFrame:
+    """Run ingest, mart and summaries in order under ``root``; resumable by ``run_id``."""
+    catalog_root = f"{root}/catalog"
+    catalog_tables = VersionedTables(spark, catalog_root)
+    if catalog_tables.current() != run_id:
+        catalog_ingest(spark, tables_dir, catalog_root, version=run_id)
+    clean = Catalog(stores=catalog_tables.read("stores", run_id),
+                    categories=catalog_tables.read("categories", run_id),
+                    products=catalog_tables.read("products", run_id),
+                    inventory=catalog_tables.read("inventory", run_id),
+                    sales=read_table(spark, tables_dir, "sales_transactions"))
+
+    mart_tables = VersionedTables(spark, f"{root}/mart")
+    if mart_tables.current() != run_id:
+        mart, _ = build_mart(spark, clean)
+        write_mart(spark, mart, f"{root}/mart", run_id)
+    stored = Mart(**{n: (read_fact(mart_tables, run_id) if n == "fact_sales" else mart_tables.read(n, run_id))
+                     for n in MART_TABLES})
+
+    summaries_root = f"{root}/summaries"
+    done = all(VersionedTables(spark, f"{summaries_root}/{n}").current() == run_id for n in SUMMARY_GRAIN)
+    if not done:
+        refresh_stored_summaries(spark, clean, stored, summaries_root, version=run_id)
+
+    counts = [_count(catalog_tables.read(n, run_id), "ingest", n) for n in CATALOG_TABLES]
+    counts += [_count(stored.table(n), "mart", n) for n in MART_TABLES]
+    counts += [_count(read_summary(spark, summaries_root, n), "summaries", n) for n in SUMMARY_GRAIN]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def insert_new_sales(spark: SparkSession, catalog: Catalog, fact_dir: str,
+                     cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Load the fact from lines recorded before ``cutoff``, then append later lines.
+
+    Appended lines follow the same load rules, skip ids already in the fact, and take
+    keys after the current maximum in ascending transaction id. Existing fact files are
+    never rewritten: the new rows are written as additional files of the same table.
+    """
+    stamp = F.lit(cutoff).cast("timestamp_ntz")
+    mart, _ = build_mart(spark, catalog.replace(sales=catalog.sales.filter(F.col("recorded_at") < stamp)))
+    first = mart.fact_sales.withColumn("sale_month", month_start(F.col("sale_date"))).withColumn(
+        "batch", F.lit("initial"))
+    write_table(first, fact_dir, partition_by=["sale_month"])
+
+    lookup = product_lookup(mart.dim_product, mart.dim_store, mart.dim_category)
+    later = fact_rows(classify_sales(catalog.sales.filter(F.col("recorded_at") >= stamp), lookup, mart.dim_time))
+    existing = spark.read.parquet(fact_dir)
+    fresh = later.join(existing.select("transaction_id"), "transaction_id", "left_anti").checkpoint()
+    top = existing.agg(F.max("sales_key")).first()[0] or 0
+    appended = number_rows(fresh, "sales_key", [("transaction_id", True)], start=int(top) + 1)
+    (appended.select(*[c for c in existing.columns if c not in ("sale_month", "batch")])
+     .withColumn("sale_month", month_start(F.col("sale_date"))).withColumn("batch", F.lit("appended"))
+     .write.mode("append").partitionBy("sale_month").parquet(fact_dir))
+    return spark.read.parquet(fact_dir).select("transaction_id", "sales_key", "sale_date", "batch")
+
+
+def clustered_fact_layout(fact: DataFrame, table_dir: str, narrow_dir: str, files_per_month: int = 4) -> DataFrame:
+    """Write the fact partitioned by sale month, each file sorted by store and date keys,
+    plus a narrow covering copy; return the partitioned table as stored.
+
+    Range partitioning on (month, store, day) splits a busy month over several files, and
+    sorted files give row groups tight store and date ranges for data skipping.
+    """
+    laid = fact.withColumn("sale_month", month_start(F.col("sale_date")))
+    months = laid.select("sale_month").distinct().count()
+    laid = (laid.repartitionByRange(max(1, months * files_per_month), "sale_month", "store_key", "time_key")
+            .sortWithinPartitions("sale_month", "store_key", "time_key"))
+    laid.write.mode("overwrite").partitionBy("sale_month").parquet(table_dir)
+    stored = laid.sparkSession.read.parquet(table_dir)
+    (stored.select("transaction_id", "store_key", "time_key", "sale_month", "total_amount")
+     .sortWithinPartitions("store_key", "time_key")
+     .write.mode("overwrite").partitionBy("sale_month").parquet(narrow_dir))
+    return stored.select("transaction_id", "sales_key", "store_key", "time_key", "total_amount", "sale_month")
+
+
+# Jobs.
+
+def catalog_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog_ingest(spark, tables_dir, new_work_dir(spark, "catalog"))
+
+
+def nightly_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return nightly_refresh(spark, tables_dir, new_work_dir(spark, "nightly"), run_id="1")
+
+
+def insert_new_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insert_new_sales(spark, Catalog.load(spark, tables_dir), f"{new_work_dir(spark, 'fact')}/fact_sales")
+
+
+def clustered_fact_layout_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    mart, _ = build_mart(spark, Catalog.load(spark, tables_dir))
+    work = new_work_dir(spark, "layout")
+    return clustered_fact_layout(mart.fact_sales, f"{work}/fact_sales", f"{work}/fact_sales_narrow")
+
+
+from martforge.plans.mart import MART_SQL  # noqa: E402
+
+CLUSTERED_FACT_LAYOUT_SQL = MART_SQL + """
+select transaction_id, sales_key, store_key, time_key, total_amount, cast(date_trunc('month', sale_date) as date)
+from fact_sales
+"""

@@ -65,8 +65,9 @@ def top_products_month(mart: Mart, year: int = 2026, month: int = 8, k: int = 10
 def month_transactions(mart: Mart, year: int = 2026, month: int = 8) -> DataFrame:
     """Transactions and revenue of one month; no row when the month has no sales."""
     days = _days(mart).filter((F.col("year") == year) & (F.col("month") == month))
+    # The fact holds one row per transaction, so counting rows counts distinct transactions.
     return (mart.fact_sales.join(days, "time_key").groupBy("month_name")
-            .agg(F.count_distinct("transaction_id").alias("new_user_transactions"),
+            .agg(F.count(F.lit(1)).alias("new_user_transactions"),
                  money_sum(F.col("total_amount")).alias("revenue_from_new_users")))
 
 
@@ -202,7 +203,8 @@ def monthly_store_category(mart: Mart, year: int = 2026) -> DataFrame:
     return (rows.groupBy("store_name", "category_name", "year", "month_name")
             .agg(money_sum(F.col("total_amount")).alias("total_revenue"),
                  F.sum("quantity_sold").cast("long").alias("total_items"),
-                 F.count_distinct("transaction_id").alias("transaction_count"))
+                 # One fact row per sales key: a row count is the distinct key count.
+                 F.count(F.lit(1)).alias("transaction_count"))
             .select("store_name", "category_name", F.col("year").cast("int"), "month_name", "total_revenue",
                     "total_items", "transaction_count"))
 

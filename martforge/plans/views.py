@@ -214,7 +214,6 @@ where t.year = 2026 and s.store_name = (select name from stores order by id limi
 group by s.store_name, c.category_name, t.year, t.month_name
 """
 
-REFRESH_STORED_SUMMARIES_SQL = None
 
 MV_STORE_CATEGORY_INVENTORY_SQL = """
 select s.id, s.name, c.id, c.name, count(distinct p.id), sum(i.quantity), sum(p.price * i.quantity)

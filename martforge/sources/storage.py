@@ -1,9 +1,9 @@
 """Writing tables so that readers never see a partial result.
 
 Tables are written as Parquet folders. A group of tables (a mart, a set of stored
-summaries) is written into a version folder and made current by replacing a small
-pointer file with an atomic rename, so readers see the previous complete version or the
-new one, never a mix. A version folder whose table already holds a ``_SUCCESS`` marker is
+summaries) is written into a version folder and made current by creating a new,
+time-ordered marker file, so readers see the previous complete version or the new one,
+never a mix. A version folder whose table already holds a ``_SUCCESS`` marker is
 complete; a restarted run skips it, which makes stopped runs resumable.
 
 File-system calls go through Hadoop's ``FileSystem`` so the same code works on local
@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-POINTER = "_CURRENT"
+PUBLISHED = "_published"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -38,16 +38,13 @@ def is_complete(spark: SparkSession, table_dir: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Replace a small text file atomically: write a sibling, then rename over the target."""
+    """Create a small text file under a new name: write a sibling, then rename it."""
     fs, jpath = _fs(spark, path)
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.tmp-{id(text)}")
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(jpath):
-        # Hadoop's rename does not replace; FileContext-style overwrite is not portable.
-        fs.delete(jpath, False)
     if not fs.rename(tmp, jpath):
         raise OSError(f"could not publish {path}")
 
@@ -89,8 +86,8 @@ def check_unique_grain(df: DataFrame, key: list[str], what: str) -> None:
 class VersionedTables:
     """A group of tables published together under ``root``.
 
-    ``root/_v/<version>/<table>`` holds the data; ``root/_CURRENT`` names the current
-    version. ``write`` skips tables a previous, stopped attempt at the same version already
+    ``root/_v/<version>/<table>`` holds the data; the newest marker in
+    ``root/_published`` names the current version. ``write`` skips tables a previous, stopped attempt at the same version already
     committed, and ``publish`` switches readers over in one rename.
     """
 
@@ -109,11 +106,21 @@ class VersionedTables:
         return path
 
     def publish(self, version: str) -> None:
-        write_text(self.spark, f"{self.root}/{POINTER}", version)
+        """Make ``version`` current by creating a new, time-ordered marker file.
+
+        Creating a file under a fresh name is atomic on every Hadoop file system, so
+        readers see either the previous marker or the new one.
+        """
+        import time
+        write_text(self.spark, f"{self.root}/{PUBLISHED}/{int(time.time() * 1000):015d}-{version}", version)
 
     def current(self) -> str | None:
-        text = read_text(self.spark, f"{self.root}/{POINTER}")
-        return text.strip() if text else None
+        fs, jpath = _fs(self.spark, f"{self.root}/{PUBLISHED}")
+        if not fs.exists(jpath):
+            return None
+        names = sorted(str(st.getPath().getName()) for st in fs.listStatus(jpath)
+                       if not str(st.getPath().getName()).startswith((".", "_")) and ".tmp-" not in str(st.getPath().getName()))
+        return names[-1].split("-", 1)[1] if names else None
 
     def read(self, name: str, version: str | None = None) -> DataFrame:
         version = version or self.current()

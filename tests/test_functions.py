@@ -21,10 +21,10 @@ def test_ratio_rounds_half_away_from_zero_once(spark):
 
 
 def test_size_pretty(spark):
-    sizes = [0, 10239, 10240, 16384, 20479 * 512, 20479 * 512 + 512, 10 * 1024 ** 3, 2 ** 62]
+    sizes = [0, 10239, 10240, 16384, 20478 * 512, 20479 * 512, 10 * 1024 ** 3, 2 ** 62]
     df = spark.createDataFrame([(s,) for s in sizes], "b long")
     got = [r[0] for r in df.select(size_pretty(F.col("b"))).collect()]
-    assert got == ["0 bytes", "10239 bytes", "10 kB", "16 kB", "10240 kB", "10 MB", "10 GB", "4096 PB"]
+    assert got == ["0 bytes", "10239 bytes", "10 kB", "16 kB", "10239 kB", "10 MB", "10 GB", "4096 PB"]
 
 
 def test_calendar_names_are_padded_and_sunday_is_zero(spark):

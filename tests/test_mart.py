@@ -53,7 +53,9 @@ def test_report_keys_do_not_change_rows(spark, data_dir):
     natural, _ = build_mart(spark, catalog, with_sales_key=False, surrogate_keys=False)
 
     def named(m: Mart):
-        return sorted(m.fact_sales.join(m.dim_product, "product_key").join(m.dim_store, "store_key")
+        products = m.dim_product.select("product_key", "product_name")
+        stores = m.dim_store.select("store_key", "store_name")
+        return sorted(m.fact_sales.join(products, "product_key").join(stores, "store_key")
                       .select("transaction_id", "product_name", "store_name", "total_amount").collect())
     assert named(surrogate) == named(natural)
 

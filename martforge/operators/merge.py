@@ -18,17 +18,22 @@ from pyspark.sql import functions as F
 from martforge.operators.sequence import number_rows
 
 
-def assign_new_keys(rows: DataFrame, key_col: str, natural_key: str, after: DataFrame | None = None) -> DataFrame:
-    """Number ``rows`` 1..n by ``natural_key``, offset by the maximum ``key_col`` of ``after``."""
+def assign_new_keys(rows: DataFrame, key_col: str, natural_key: str, after: DataFrame | None = None,
+                    bounds_from: DataFrame | None = None) -> DataFrame:
+    """Number ``rows`` 1..n by ``natural_key``, offset by the maximum ``key_col`` of ``after``.
+
+    ``bounds_from`` (a DataFrame with a ``natural_key`` column, such as the raw source ids)
+    only supplies the key range used to spread the numbering.
+    """
     if after is None:
-        return number_rows(rows, key_col, [(natural_key, True)])
+        return number_rows(rows, key_col, [(natural_key, True)], bounds_from=bounds_from)
     # One number reaches the Spark driver: the current maximum key.
     top = after.agg(F.max(key_col)).first()[0] or 0
-    return number_rows(rows, key_col, [(natural_key, True)], start=int(top) + 1)
+    return number_rows(rows, key_col, [(natural_key, True)], start=int(top) + 1, bounds_from=bounds_from)
 
 
 def upsert(existing: DataFrame | None, source: DataFrame, key_col: str, natural_key: str,
-           update_cols: Sequence[str], columns: Sequence[str]) -> DataFrame:
+           update_cols: Sequence[str], columns: Sequence[str], bounds_from: DataFrame | None = None) -> DataFrame:
     """Merge ``source`` into ``existing`` (both without duplicate natural keys).
 
     ``columns`` is the output column order (it includes ``key_col`` and ``natural_key``).
@@ -36,7 +41,8 @@ def upsert(existing: DataFrame | None, source: DataFrame, key_col: str, natural_
     """
     value_cols = [c for c in columns if c not in (key_col, natural_key)]
     if existing is None:
-        return assign_new_keys(source.select(natural_key, *value_cols), key_col, natural_key).select(*columns)
+        return assign_new_keys(source.select(natural_key, *value_cols), key_col, natural_key,
+                               bounds_from=bounds_from).select(*columns)
 
     old = existing.select(F.col(key_col).alias("_o_key"), F.col(natural_key).alias("_o_nk"),
                           *[F.col(c).alias(f"_o_{c}") for c in value_cols], F.lit(True).alias("_in_old"))
@@ -50,5 +56,5 @@ def upsert(existing: DataFrame | None, source: DataFrame, key_col: str, natural_
            if c in update_cols else F.col(f"_o_{c}")).alias(c) for c in value_cols])
     fresh = both.filter(F.col("_in_old").isNull()).select(
         F.col("_n_nk").alias(natural_key), *[F.col(f"_n_{c}").alias(c) for c in value_cols])
-    fresh = assign_new_keys(fresh, key_col, natural_key, after=existing)
+    fresh = assign_new_keys(fresh, key_col, natural_key, after=existing, bounds_from=bounds_from)
     return kept.select(*columns).unionByName(fresh.select(*columns))

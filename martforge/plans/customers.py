@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martforge.functions.numeric import money_sum
-from martforge.plans.mart import Mart, load_dim_customer, report_mart
+from martforge.plans.mart import MART_SQL, Mart, build_mart, load_dim_customer, report_mart
 from martforge.session import new_work_dir
 from martforge.sources.storage import write_table
-from martforge.sources.tables import read_table
+from martforge.sources.tables import Catalog, read_table
 
 AS_OF = dt.date(2026, 12, 31)
 LOAD_TIME = dt.datetime(2027, 1, 1)
@@ -77,8 +77,6 @@ def load_dim_customer_for(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def add_customer_key_to_fact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the fact extended with ``customer_key`` and return its key columns."""
-    from martforge.plans.mart import build_mart
-    from martforge.sources.tables import Catalog
     mart, _ = build_mart(spark, Catalog.load(spark, tables_dir))
     dim_customer = load_dim_customer(read_table(spark, tables_dir, "shoppers"), LOAD_TIME)
     out = f"{new_work_dir(spark, 'fact')}/fact_sales"
@@ -94,7 +92,6 @@ def multi_store_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return multi_store_customers(_fact_with_customer_key(spark, tables_dir)[1])
 
 
-from martforge.plans.mart import MART_SQL  # noqa: E402
 
 _RECENT_SQL = MART_SQL + """
 , dim_customer as (select row_number() over (order by id) as customer_key, id as customer_id from shoppers)

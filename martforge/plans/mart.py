@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martforge.functions.calendar import day_name, day_of_week, month_name, month_start
-from martforge.operators.merge import assign_new_keys, upsert
+from martforge.operators.joins import broadcast_if_small
+from martforge.operators.merge import upsert
 from martforge.operators.sequence import number_rows
 from martforge.session import new_work_dir
 from martforge.sources.schemas import DIM_CATEGORY, DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE, MONEY
@@ -60,9 +61,12 @@ def build_dim_time(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt
     The calendar has one row per day, so its size is bounded by the date range.
     """
     rows = calendar_days(spark, start, end, weekend_days)
+    offset = 0
     if existing is not None:
         rows = rows.join(existing.select("full_date"), "full_date", "left_anti")
-    keyed = assign_new_keys(rows, "time_key", "full_date", after=existing)
+        offset = existing.agg(F.max("time_key")).first()[0] or 0
+    # One row per day: the calendar is bounded by its date range, so one window numbers it.
+    keyed = rows.withColumn("time_key", (F.row_number().over(Window.orderBy("full_date")) + offset).cast("long"))
     keyed = keyed.select("time_key", "full_date", "year", "quarter", "month", "month_name", "day",
                          "day_of_week", "day_name", "is_weekend")
     return keyed if existing is None else existing.unionByName(keyed)
@@ -84,14 +88,15 @@ def category_attributes(categories: DataFrame) -> DataFrame:
 def load_dim_store(stores: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Upsert stores on store_id; a later load changes name, address and phone only."""
     source = store_attributes(stores)
-    return upsert(existing, source, "store_key", "store_id", ["store_name", "address", "phone"], _cols(DIM_STORE))
+    return upsert(existing, source, "store_key", "store_id", ["store_name", "address", "phone"], _cols(DIM_STORE),
+                  bounds_from=stores.select(F.col("id").alias("store_id")))
 
 
 def load_dim_category(categories: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Upsert categories with their parent's name; ``level`` keeps its first loaded value."""
     source = category_attributes(categories)
     return upsert(existing, source, "category_key", "category_id", ["category_name", "parent_category_name"],
-                  _cols(DIM_CATEGORY))
+                  _cols(DIM_CATEGORY), bounds_from=categories.select(F.col("id").alias("category_id")))
 
 
 def product_attributes(products: DataFrame, categories: DataFrame, stores: DataFrame) -> DataFrame:
@@ -110,7 +115,8 @@ def load_dim_product(products: DataFrame, categories: DataFrame, stores: DataFra
     """Upsert every product, any status; a later load changes all but created_at and the key."""
     source = product_attributes(products, categories, stores)
     updates = [c for c in _cols(DIM_PRODUCT) if c not in ("product_key", "product_id", "created_at")]
-    return upsert(existing, source, "product_key", "product_id", updates, _cols(DIM_PRODUCT))
+    return upsert(existing, source, "product_key", "product_id", updates, _cols(DIM_PRODUCT),
+                  bounds_from=products.select(F.col("id").alias("product_id")))
 
 
 def load_dim_customer(shoppers: DataFrame, load_time: dt.datetime, existing: DataFrame | None = None) -> DataFrame:
@@ -118,7 +124,8 @@ def load_dim_customer(shoppers: DataFrame, load_time: dt.datetime, existing: Dat
     source = shoppers.select(F.col("id").alias("customer_id"), "full_name", "email", "city", "registration_date",
                              "age_group", F.lit(load_time).cast("timestamp_ntz").alias("etl_created_at"))
     updates = ["full_name", "email", "city", "registration_date", "age_group"]
-    return upsert(existing, source, "customer_key", "customer_id", updates, _cols(DIM_CUSTOMER))
+    return upsert(existing, source, "customer_key", "customer_id", updates, _cols(DIM_CUSTOMER),
+                  bounds_from=shoppers.select(F.col("id").alias("customer_id")))
 
 
 # The fact.
@@ -133,9 +140,15 @@ def product_lookup(dim_product: DataFrame, dim_store: DataFrame, dim_category: D
             .select(F.col("product_id").alias("_lookup_product_id"), "product_key", "store_key", "category_key"))
 
 
-def classify_sales(sales: DataFrame, lookup: DataFrame, dim_time: DataFrame) -> DataFrame:
-    """Distinct sale lines with their dimension keys and the first reason they cannot load."""
+def classify_sales(sales: DataFrame, lookup: DataFrame, dim_time: DataFrame,
+                   lookup_size: DataFrame | None = None) -> DataFrame:
+    """Distinct sale lines with their dimension keys and the first reason they cannot load.
+
+    The product lookup is broadcast when ``lookup_size`` (the product table it comes
+    from) proves it small; otherwise the sales side is shuffled on product id.
+    """
     days = F.broadcast(dim_time.select(F.col("full_date").alias("_day"), "time_key"))
+    lookup = broadcast_if_small(lookup, lookup_size)
     rows = (distinct_sales(sales)
             .join(lookup, F.col("product_id") == F.col("_lookup_product_id"), "left")
             .join(days, F.col("sale_date") == F.col("_day"), "left"))
@@ -198,6 +211,17 @@ class Mart:
         return cls(**{name: tables.read(name, version) for name in MART_TABLES})
 
 
+def _natural_key_lookup(catalog: Catalog) -> DataFrame:
+    """product id -> product, store and category keys when every key is its natural id."""
+    store_ids = catalog.stores.select(F.col("id").alias("store_key"))
+    cat_ids = F.broadcast(catalog.categories.select(F.col("id").alias("category_key")))
+    return (catalog.products.select(F.col("id").alias("_lookup_product_id"), "store_id", "category_id")
+            .join(store_ids, F.col("store_id") == F.col("store_key"), "left")
+            .join(cat_ids, F.col("category_id") == F.col("category_key"), "left")
+            .select("_lookup_product_id", F.col("_lookup_product_id").alias("product_key"), "store_key",
+                    "category_key"))
+
+
 def _natural_key_dims(spark: SparkSession, catalog: Catalog, start: dt.date, end: dt.date):
     days = calendar_days(spark, start, end)
     dim_time = days.select(F.datediff("full_date", F.lit(dt.date(1970, 1, 1))).cast("long").alias("time_key"), "*")
@@ -223,9 +247,11 @@ def build_mart(spark: SparkSession, catalog: Catalog, start: dt.date = CALENDAR_
         dim_store = load_dim_store(catalog.stores)
         dim_category = load_dim_category(catalog.categories)
         dim_product = load_dim_product(catalog.products, catalog.categories, catalog.stores)
+        lookup = product_lookup(dim_product, dim_store, dim_category)
     else:
         dim_time, dim_store, dim_category, dim_product = _natural_key_dims(spark, catalog, start, end)
-    classified = classify_sales(catalog.sales, product_lookup(dim_product, dim_store, dim_category), dim_time)
+        lookup = _natural_key_lookup(catalog)
+    classified = classify_sales(catalog.sales, lookup, dim_time, lookup_size=catalog.products)
     fact = key_fact(fact_rows(classified), catalog.sales) if with_sales_key else fact_rows(classified)
     return Mart(dim_time, dim_store, dim_category, dim_product, fact), classified
 
@@ -271,7 +297,7 @@ def write_mart(spark: SparkSession, mart: Mart, root: str, version: str) -> Vers
     for name in MART_TABLES:
         if name == "fact_sales":
             tables.write(version, name, lambda: mart.fact_sales.withColumn("sale_month", month_start(F.col("sale_date"))),
-                         partition_by=["sale_month"], sort_within=["store_key", "time_key"])
+                         partition_by=["sale_month"], sort_within=["sale_month", "store_key", "time_key"])
         else:
             tables.write(version, name, lambda n=name: mart.table(n))
     tables.publish(version)
@@ -321,11 +347,17 @@ def load_dim_customer_job(spark: SparkSession, tables_dir: str,
 
 def load_fact_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write fact_sales partitioned by sale month plus the dropped lines; return the fact."""
-    mart, classified = build_mart(spark, Catalog.load(spark, tables_dir))
+    catalog = Catalog.load(spark, tables_dir)
+    lookup = product_lookup(load_dim_product(catalog.products, catalog.categories, catalog.stores),
+                            load_dim_store(catalog.stores), load_dim_category(catalog.categories))
+    # Classified lines feed two writes; keep them rather than classify twice.
+    classified = classify_sales(catalog.sales, lookup, build_dim_time(spark), lookup_size=catalog.products).persist()
     work = new_work_dir(spark, "fact")
-    write_table(mart.fact_sales.withColumn("sale_month", month_start(F.col("sale_date"))), f"{work}/fact_sales",
-                partition_by=["sale_month"], sort_within=["store_key", "time_key"])
+    fact = key_fact(fact_rows(classified), catalog.sales)
+    write_table(fact.withColumn("sale_month", month_start(F.col("sale_date"))), f"{work}/fact_sales",
+                partition_by=["sale_month"], sort_within=["sale_month", "store_key", "time_key"])
     write_table(dropped_sales(classified), f"{work}/fact_dropped_sales")
+    classified.unpersist()
     return spark.read.parquet(f"{work}/fact_sales").drop("sale_month")
 
 

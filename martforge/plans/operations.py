@@ -7,7 +7,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from martforge.functions.calendar import month_start
 from martforge.functions.numeric import line_amount, money_sum

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from martforge.functions.calendar import month_start
 from martforge.operators.sequence import number_rows
 from martforge.plans.ingest import CATALOG_TABLES, catalog_ingest
-from martforge.plans.mart import MART_TABLES, Mart, build_mart, classify_sales, fact_rows, key_fact, \
-    product_lookup, write_mart, read_fact
+from martforge.plans.mart import (MART_SQL, MART_TABLES, Mart, build_mart, classify_sales, fact_rows,
+                                  product_lookup, write_mart)
 from martforge.plans.views import SUMMARY_GRAIN, read_summary, refresh_stored_summaries
 from martforge.session import new_work_dir
 from martforge.sources.storage import VersionedTables, write_table
@@ -51,8 +51,8 @@ def nightly_refresh(spark: SparkSession, tables_dir: str, root: str, run_id: str
     if mart_tables.current() != run_id:
         mart, _ = build_mart(spark, clean)
         write_mart(spark, mart, f"{root}/mart", run_id)
-    stored = Mart(**{n: (read_fact(mart_tables, run_id) if n == "fact_sales" else mart_tables.read(n, run_id))
-                     for n in MART_TABLES})
+    # The stored fact keeps its sale_month partition column, so year filters prune months.
+    stored = Mart.read(mart_tables, run_id)
 
     summaries_root = f"{root}/summaries"
     done = all(VersionedTables(spark, f"{summaries_root}/{n}").current() == run_id for n in SUMMARY_GRAIN)
@@ -130,7 +130,6 @@ def clustered_fact_layout_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return clustered_fact_layout(mart.fact_sales, f"{work}/fact_sales", f"{work}/fact_sales_narrow")
 
 
-from martforge.plans.mart import MART_SQL  # noqa: E402
 
 CLUSTERED_FACT_LAYOUT_SQL = MART_SQL + """
 select transaction_id, sales_key, store_key, time_key, total_amount, cast(date_trunc('month', sale_date) as date)

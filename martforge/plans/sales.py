@@ -11,18 +11,27 @@ them are small.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martforge.functions.numeric import money_sum, ratio_half_away
-from martforge.plans.mart import Mart, report_mart
+from martforge.operators.joins import broadcast_if_small
+from martforge.plans.mart import MART_SQL, Mart, report_mart
 
 D38_2 = T.DecimalType(38, 2)
 D38_0 = T.DecimalType(38, 0)
 FORECAST_LABEL = "پیش‌بینی فروش ماه آینده"  # "next month's sales forecast"
 
 
+def _sorted_small(df: DataFrame, *order) -> DataFrame:
+    """Order a result whose size is bounded by the calendar (days of a week, months of a
+    year, one row) inside one task, instead of sampling for a range shuffle."""
+    return df.coalesce(1).sortWithinPartitions(*order)
+
+
 def _days(mart: Mart) -> DataFrame:
     return F.broadcast(mart.dim_time.select("time_key", "year", "month", "month_name", "day_of_week", "day_name"))
 
@@ -32,11 +41,32 @@ def _categories(mart: Mart) -> DataFrame:
 
 
 def _stores(mart: Mart) -> DataFrame:
-    return mart.dim_store.select("store_key", "store_name")
+    return broadcast_if_small(mart.dim_store.select("store_key", "store_name"))
+
+
+def _products(mart: Mart, *cols: str) -> DataFrame:
+    return broadcast_if_small(mart.dim_product.select("product_key", *cols))
+
+
+def _fact_between(mart: Mart, start: dt.date, end: dt.date) -> DataFrame:
+    """Fact rows dated from ``start`` to ``end``. The date filter is stated on the fact
+    itself, so a stored fact skips other month partitions and row groups at the scan."""
+    fact = mart.fact_sales.filter(F.col("sale_date").between(F.lit(start), F.lit(end)))
+    if "sale_month" in fact.columns:
+        fact = fact.filter(F.col("sale_month").between(F.lit(start.replace(day=1)), F.lit(end)))
+    return fact
 
 
 def _fact_in_year(mart: Mart, year: int) -> DataFrame:
-    return mart.fact_sales.join(_days(mart).filter(F.col("year") == year), "time_key")
+    days = _days(mart).filter(F.col("year") == year)
+    return _fact_between(mart, dt.date(year, 1, 1), dt.date(year, 12, 31)).join(days, "time_key")
+
+
+def _fact_in_month(mart: Mart, year: int, month: int) -> DataFrame:
+    days = _days(mart).filter((F.col("year") == year) & (F.col("month") == month))
+    start = dt.date(year, month, 1)
+    end = dt.date(year + month // 12, month % 12 + 1, 1) - dt.timedelta(days=1)
+    return _fact_between(mart, start, end).join(days, "time_key")
 
 
 def monthly_category_sales(mart: Mart) -> DataFrame:
@@ -51,9 +81,8 @@ def monthly_category_sales(mart: Mart) -> DataFrame:
 
 def top_products_month(mart: Mart, year: int = 2026, month: int = 8, k: int = 10) -> DataFrame:
     """The ``k`` best-selling (product name, store name) groups of one month by units."""
-    days = _days(mart).filter((F.col("year") == year) & (F.col("month") == month)).select("time_key")
-    rows = (mart.fact_sales.join(days, "time_key")
-            .join(mart.dim_product.select("product_key", "product_name"), "product_key")
+    rows = (_fact_in_month(mart, year, month)
+            .join(_products(mart, "product_name"), "product_key")
             .join(_stores(mart), "store_key"))
     return (rows.groupBy("product_name", "store_name")
             .agg(F.sum("quantity_sold").cast("long").alias("total_sold"),
@@ -64,9 +93,8 @@ def top_products_month(mart: Mart, year: int = 2026, month: int = 8, k: int = 10
 
 def month_transactions(mart: Mart, year: int = 2026, month: int = 8) -> DataFrame:
     """Transactions and revenue of one month; no row when the month has no sales."""
-    days = _days(mart).filter((F.col("year") == year) & (F.col("month") == month))
     # The fact holds one row per transaction, so counting rows counts distinct transactions.
-    return (mart.fact_sales.join(days, "time_key").groupBy("month_name")
+    return (_fact_in_month(mart, year, month).groupBy("month_name")
             .agg(F.count(F.lit(1)).alias("new_user_transactions"),
                  money_sum(F.col("total_amount")).alias("revenue_from_new_users")))
 
@@ -105,15 +133,15 @@ def weekday_sales(mart: Mart) -> DataFrame:
     rows = mart.fact_sales.join(_days(mart), "time_key")
     agg = rows.groupBy("day_of_week", "day_name").agg(F.count(F.lit(1)).alias("number_of_sales"),
                                           money_sum(F.col("total_amount")).alias("total_revenue"))
-    return (agg.select("day_of_week", "day_name", "number_of_sales", "total_revenue",
+    agg = (agg.select("day_of_week", "day_name", "number_of_sales", "total_revenue",
                        ratio_half_away(F.col("total_revenue"), F.col("number_of_sales"), 0).cast(D38_0)
-                       .alias("avg_order_value"))
-            .orderBy("day_of_week"))
+                       .alias("avg_order_value")))
+    return _sorted_small(agg, "day_of_week")
 
 
 def price_vs_volume(mart: Mart) -> DataFrame:
     """Units and transactions per product name and current list price."""
-    products = mart.dim_product.select("product_key", "product_name", F.col("price").alias("product_price"))
+    products = _products(mart, "product_name", F.col("price").alias("product_price"))
     per_product = mart.fact_sales.groupBy("product_key").agg(F.sum("quantity_sold").alias("_units"),
                                                              F.count(F.lit(1)).alias("_lines"))
     return (per_product.join(products, "product_key")
@@ -136,7 +164,7 @@ def basket_pairs(mart: Mart, basket_col: str = "basket_id", k: int = 10) -> Data
     b = lines.select(F.col("_basket").alias("_basket_b"), F.col("product_key").alias("_b"), F.col("_n").alias("_nb"))
     pairs = (a.join(b, (F.col("_basket") == F.col("_basket_b")) & (F.col("_a") < F.col("_b")))
              .groupBy("_a", "_b").agg(F.sum(F.col("_na") * F.col("_nb")).alias("_pairs")))
-    names = mart.dim_product.select("product_key", "product_name")
+    names = _products(mart, "product_name")
     named = (pairs.join(names.select(F.col("product_key").alias("_a"), F.col("product_name").alias("product_a")), "_a")
              .join(names.select(F.col("product_key").alias("_b"), F.col("product_name").alias("product_b")), "_b"))
     return (named.groupBy("product_a", "product_b").agg(F.sum("_pairs").cast("long").alias("co_occurrence"))
@@ -266,7 +294,6 @@ def cumulative_store_revenue_job(spark: SparkSession, tables_dir: str) -> DataFr
 # Reference SQL (DuckDB dialect) over the mart prelude of ``martforge.plans.mart``.
 # Ratios are rounded half away from zero with integer arithmetic on cents.
 
-from martforge.plans.mart import MART_SQL  # noqa: E402
 
 MONTHLY_CATEGORY_SALES_SQL = MART_SQL + """
 select c.category_name, t.year, t.month, any_value(t.month_name), sum(f.total_amount), sum(f.quantity_sold)

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from martforge.functions.calendar import month_start
 from martforge.functions.numeric import line_amount, money_sum
-from martforge.plans.mart import Mart, report_mart
+from martforge.plans.mart import MART_SQL, Mart, report_mart
 from martforge.plans.sales import monthly_store_category
 from martforge.session import new_work_dir
 from martforge.sources.storage import VersionedTables, check_unique_grain
@@ -203,7 +203,6 @@ def monthly_store_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return monthly_store_revenue(c.stores, c.products, c.sales)
 
 
-from martforge.plans.sales import MART_SQL, MV_MONTHLY_STORE_CATEGORY_SQL  # noqa: E402
 
 MV_STORE_LOOKUP_SQL = MART_SQL + """
 select s.store_name, c.category_name, t.year, t.month_name, sum(f.total_amount), sum(f.quantity_sold),

@@ -23,3 +23,13 @@ def test_active_filter_and_columns_reach_the_scan(spark, data_dir):
     plan = _plan(inventory.inventory_value_by_store_job(spark, f"{data_dir}/sf0.001"))
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,active)" in plan
     assert "description" not in plan
+
+
+def test_month_report_prunes_stored_fact_partitions(spark, data_dir, tmp_path):
+    from martforge.plans.mart import Mart, build_mart, write_mart
+    from martforge.sources.tables import Catalog
+
+    built, _ = build_mart(spark, Catalog.load(spark, f"{data_dir}/sf0.001"))
+    tables = write_mart(spark, built, str(tmp_path / "mart"), "v1")
+    plan = _plan(sales.top_products_month(Mart.read(tables), 2026, 8))
+    assert "PartitionFilters: [isnotnull(sale_month" in plan and "2026-08-01" in plan

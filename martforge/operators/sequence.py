@@ -74,10 +74,11 @@ def _buckets(df: DataFrame, buckets: int | None) -> int:
     return buckets
 
 
-def running_total(df: DataFrame, value: Column, out: str, order: Sequence[Order],
-                  partition_by: Sequence[str] = (), ties_share: bool = True,
-                  buckets: int | None = None, bounds_from: DataFrame | None = None) -> DataFrame:
-    """Add ``out`` = running sum of ``value`` within ``partition_by`` in ``order``.
+def running_totals(df: DataFrame, values: dict[str, Column], order: Sequence[Order],
+                   partition_by: Sequence[str] = (), ties_share: bool = True,
+                   buckets: int | None = None, bounds_from: DataFrame | None = None) -> DataFrame:
+    """Add one running sum per ``values`` entry (output name -> value) within
+    ``partition_by`` in ``order``, all in the same window pass.
 
     With ``ties_share`` rows equal in every order column share one total (a RANGE frame);
     otherwise each row adds only itself (a ROWS frame, which needs a unique order).
@@ -85,19 +86,28 @@ def running_total(df: DataFrame, value: Column, out: str, order: Sequence[Order]
     so the input is shuffled once and the totals reuse that shuffle.
     """
     parts = list(partition_by)
-    x = _with_bucket(df.withColumn("_val", value), order[0], _buckets(df, buckets), bounds_from)
+    names = list(values)
+    staged = df.withColumns({f"_val_{i}": v for i, v in enumerate(values.values())})
+    x = _with_bucket(staged, order[0], _buckets(df, buckets), bounds_from)
     w = Window.partitionBy(*parts, "_bucket").orderBy(*_sort_exprs(order))
     frame = (w.rangeBetween(Window.unboundedPreceding, Window.currentRow) if ties_share
              else w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    x = x.withColumn("_local", F.sum("_val").over(frame))
-    totals = x.groupBy(*parts, "_bucket").agg(F.sum("_val").alias("_bucket_total"))
+    x = x.withColumns({f"_local_{i}": F.sum(f"_val_{i}").over(frame) for i in range(len(names))})
+    totals = x.groupBy(*parts, "_bucket").agg(*[F.sum(f"_val_{i}").alias(f"_total_{i}") for i in range(len(names))])
     before = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    zero = F.lit(0).cast(totals.schema["_bucket_total"].dataType)
-    offsets = totals.select(*parts, "_bucket",
-                            F.coalesce(F.sum("_bucket_total").over(before), zero).alias("_offset"))
+    offsets = totals.select(*parts, "_bucket", *[
+        F.coalesce(F.sum(f"_total_{i}").over(before), F.lit(0).cast(totals.schema[f"_total_{i}"].dataType))
+        .alias(f"_offset_{i}") for i in range(len(names))])
     joined = x.join(offsets, [*parts, "_bucket"], "inner")
-    return (joined.withColumn(out, F.col("_offset") + F.col("_local"))
-            .drop("_val", "_local", "_bucket", "_offset"))
+    joined = joined.withColumns({name: F.col(f"_offset_{i}") + F.col(f"_local_{i}") for i, name in enumerate(names)})
+    return joined.drop("_bucket", *[f"_{kind}_{i}" for kind in ("val", "local", "offset") for i in range(len(names))])
+
+
+def running_total(df: DataFrame, value: Column, out: str, order: Sequence[Order],
+                  partition_by: Sequence[str] = (), ties_share: bool = True,
+                  buckets: int | None = None, bounds_from: DataFrame | None = None) -> DataFrame:
+    """Add ``out`` = running sum of ``value`` within ``partition_by`` in ``order``."""
+    return running_totals(df, {out: value}, order, partition_by, ties_share, buckets, bounds_from)
 
 
 def number_rows(df: DataFrame, out: str, order: Sequence[Order], partition_by: Sequence[str] = (),

@@ -123,3 +123,29 @@ select case when a.baskets >= 2 and a.stores >= 2 then 'repeat_multi_store' else
 from recent r join activity a using (customer_key) cross join m
 group by cohort
 """
+
+
+def customer_segment_sales(fact_with_key: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Sales of known customers per age band and city: customers, baskets, lines, revenue
+    and mean unit price. Null bands and cities form their own groups; the aggregation is
+    partial per task first, so a heavily skewed city costs no single large task."""
+    attrs = dim_customer.select("customer_key", "age_group", "city")
+    rows = fact_with_key.filter(F.col("customer_key").isNotNull()).join(attrs, "customer_key")
+    return rows.groupBy("age_group", "city").agg(
+        F.count_distinct("customer_key").alias("customers"), F.count_distinct("basket_id").alias("baskets"),
+        F.count(F.lit(1)).alias("lines"), money_sum(F.col("total_amount")).alias("revenue"),
+        F.avg(F.col("unit_price").cast("double")).alias("avg_unit_price"))
+
+
+def customer_segment_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    dim_customer = load_dim_customer(read_table(spark, tables_dir, "shoppers"), LOAD_TIME)
+    mart = report_mart(spark, tables_dir)
+    return customer_segment_sales(add_customer_key(mart.fact_sales, dim_customer), dim_customer)
+
+
+CUSTOMER_SEGMENT_SALES_SQL = MART_SQL + """
+select s.age_group, s.city, count(distinct s.id), count(distinct f.basket_id), count(*), sum(f.total_amount),
+       avg(cast(f.unit_price as double))
+from fact_sales f join shoppers s on f.customer_id = s.id
+group by s.age_group, s.city
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martforge.functions.numeric import line_amount, money_sum, ratio_half_away
-from martforge.operators.sequence import neighbours, number_rows, running_total
+from martforge.operators.sequence import neighbours, number_rows, running_total, running_totals
 from martforge.sources.tables import Catalog, active_products, read_table
 
 D38_2 = T.DecimalType(38, 2)
@@ -59,8 +59,8 @@ def price_rank_in_store(stores: DataFrame, products: DataFrame) -> DataFrame:
              .select("store_id", "store_name", F.col("id").alias("product_id"),
                      F.col("name").alias("product_name"), "price"))
     prices = items.groupBy("store_id", "price").agg(F.count(F.lit(1)).alias("_n"))
-    ranked = running_total(prices, F.col("_n"), "_through", [("price", False)], ["store_id"], ties_share=False)
-    ranked = number_rows(ranked, "price_dense_rank", [("price", False)], ["store_id"])
+    ranked = running_totals(prices, {"_through": F.col("_n"), "price_dense_rank": F.lit(1).cast("long")},
+                            [("price", False)], ["store_id"], ties_share=False)
     ranked = ranked.select("store_id", "price",
                            (F.col("_through") - F.col("_n") + 1).cast("int").alias("price_rank"),
                            F.col("price_dense_rank").cast("int"))
@@ -100,8 +100,8 @@ def inventory_moving_average(inventory: DataFrame, steps: int = 3) -> DataFrame:
     """
     order = [("last_updated", True), ("id", True)]
     rows = inventory.select(F.col("id"), "product_id", "quantity", "last_updated")
-    pos = number_rows(rows, "_pos", order, ["product_id"])
-    run = running_total(pos, F.col("quantity").cast("long"), "_run", order, ["product_id"], ties_share=False)
+    run = running_totals(rows, {"_pos": F.lit(1).cast("long"), "_run": F.col("quantity").cast("long")},
+                         order, ["product_id"], ties_share=False)
     earlier = run.select(F.col("product_id").alias("_e_product"), (F.col("_pos") + steps).alias("_e_pos"),
                          F.col("_run").alias("_e_run"))
     joined = run.join(earlier, (F.col("product_id") == F.col("_e_product")) & (F.col("_pos") == F.col("_e_pos")),
@@ -344,3 +344,34 @@ from (select *, row_number() over (partition by product_id order by last_updated
       from inventory)
 where rn = 1
 """
+
+
+def stock_snapshot_mismatch(products: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Products whose catalogue stock differs from their latest stock record.
+
+    The latest record per product comes from one aggregation (no window); a null on
+    either side differs from a value. Products without stock records are not listed.
+    """
+    latest = inventory_snapshot_latest(inventory).select("product_id", "inventory_id",
+                                                         F.col("quantity").alias("snapshot_quantity"))
+    rows = products.select(F.col("id").alias("product_id"), "store_id", "stock_quantity").join(latest, "product_id")
+    return (rows.filter(~F.col("stock_quantity").eqNullSafe(F.col("snapshot_quantity")))
+            .select("product_id", "store_id", "stock_quantity", "snapshot_quantity", "inventory_id",
+                    (F.col("snapshot_quantity") - F.col("stock_quantity")).alias("difference")))
+
+
+def stock_snapshot_mismatch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    c = Catalog.load(spark, tables_dir)
+    return stock_snapshot_mismatch(c.products, c.inventory)
+
+
+STOCK_SNAPSHOT_MISMATCH_SQL = """
+with latest as (
+  select product_id, id, quantity from (
+    select *, row_number() over (partition by product_id order by last_updated desc, id desc) as rn from inventory)
+  where rn = 1
+)
+select p.id, p.store_id, p.stock_quantity, l.quantity, l.id, l.quantity - p.stock_quantity
+from products p join latest l on l.product_id = p.id
+where p.stock_quantity is distinct from l.quantity
+"""

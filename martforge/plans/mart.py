@@ -14,7 +14,6 @@ product lookup and a broadcast join with the bounded calendar.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -193,22 +192,33 @@ def dropped_sales(classified: DataFrame) -> DataFrame:
             .select(F.col("id").alias("transaction_id"), "product_id", "sale_date", "reason"))
 
 
-@dataclass
 class Mart:
-    """The five mart tables as DataFrames (lazy plans or stored tables)."""
+    """The five mart tables as DataFrames (lazy plans or stored tables).
 
-    dim_time: DataFrame
-    dim_store: DataFrame
-    dim_category: DataFrame
-    dim_product: DataFrame
-    fact_sales: DataFrame
+    A table may be given as a zero-argument function; it is built on first use, so a
+    report that reads two tables never constructs the other three.
+    """
+
+    def __init__(self, dim_time, dim_store, dim_category, dim_product, fact_sales):
+        self._tables = {"dim_time": dim_time, "dim_store": dim_store, "dim_category": dim_category,
+                        "dim_product": dim_product, "fact_sales": fact_sales}
 
     def table(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        value = self._tables[name]
+        if not isinstance(value, DataFrame):
+            value = self._tables[name] = value()
+        return value
+
+    dim_time = property(lambda self: self.table("dim_time"))
+    dim_store = property(lambda self: self.table("dim_store"))
+    dim_category = property(lambda self: self.table("dim_category"))
+    dim_product = property(lambda self: self.table("dim_product"))
+    fact_sales = property(lambda self: self.table("fact_sales"))
 
     @classmethod
     def read(cls, tables: VersionedTables, version: str | None = None) -> "Mart":
-        return cls(**{name: tables.read(name, version) for name in MART_TABLES})
+        version = version or tables.current()
+        return cls(**{name: (lambda n=name: tables.read(n, version)) for name in MART_TABLES})
 
 
 def _natural_key_lookup(catalog: Catalog) -> DataFrame:
@@ -223,12 +233,19 @@ def _natural_key_lookup(catalog: Catalog) -> DataFrame:
 
 
 def _natural_key_dims(spark: SparkSession, catalog: Catalog, start: dt.date, end: dt.date):
-    days = calendar_days(spark, start, end)
-    dim_time = days.select(F.datediff("full_date", F.lit(dt.date(1970, 1, 1))).cast("long").alias("time_key"), "*")
-    dim_store = store_attributes(catalog.stores).select(F.col("store_id").alias("store_key"), "*")
-    dim_category = category_attributes(catalog.categories).select(F.col("category_id").alias("category_key"), "*")
-    dim_product = product_attributes(catalog.products, catalog.categories, catalog.stores).select(
-        F.col("product_id").alias("product_key"), "*")
+    def dim_time():
+        days = calendar_days(spark, start, end)
+        return days.select(F.datediff("full_date", F.lit(dt.date(1970, 1, 1))).cast("long").alias("time_key"), "*")
+
+    def dim_store():
+        return store_attributes(catalog.stores).select(F.col("store_id").alias("store_key"), "*")
+
+    def dim_category():
+        return category_attributes(catalog.categories).select(F.col("category_id").alias("category_key"), "*")
+
+    def dim_product():
+        return product_attributes(catalog.products, catalog.categories, catalog.stores).select(
+            F.col("product_id").alias("product_key"), "*")
     return dim_time, dim_store, dim_category, dim_product
 
 
@@ -248,10 +265,12 @@ def build_mart(spark: SparkSession, catalog: Catalog, start: dt.date = CALENDAR_
         dim_category = load_dim_category(catalog.categories)
         dim_product = load_dim_product(catalog.products, catalog.categories, catalog.stores)
         lookup = product_lookup(dim_product, dim_store, dim_category)
+        calendar = dim_time
     else:
         dim_time, dim_store, dim_category, dim_product = _natural_key_dims(spark, catalog, start, end)
         lookup = _natural_key_lookup(catalog)
-    classified = classify_sales(catalog.sales, lookup, dim_time, lookup_size=catalog.products)
+        calendar = dim_time = dim_time()
+    classified = classify_sales(catalog.sales, lookup, calendar, lookup_size=catalog.products)
     fact = key_fact(fact_rows(classified), catalog.sales) if with_sales_key else fact_rows(classified)
     return Mart(dim_time, dim_store, dim_category, dim_product, fact), classified
 

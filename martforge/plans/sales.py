@@ -402,11 +402,3 @@ select store_name, month, month_name, revenue,
 from m
 """
 
-MV_MONTHLY_STORE_CATEGORY_SQL = MART_SQL + """
-select s.store_name, c.category_name, t.year, t.month_name, sum(f.total_amount), sum(f.quantity_sold),
-       count(distinct f.sales_key)
-from fact_sales f join dim_time t using (time_key) join dim_store s using (store_key)
-join dim_category c using (category_key)
-where t.year = 2026
-group by s.store_name, c.category_name, t.year, t.month_name
-"""

@@ -76,6 +76,24 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.parquet(path)
 
 
+def create_table(spark: SparkSession, path: str, schema) -> None:
+    """Create an empty table with ``schema`` at ``path`` unless one is already there."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+
+
+def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Append the rows of ``df`` as new files of the table at ``path``; existing files stay."""
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
+def insert_rows(spark: SparkSession, rows: list[tuple], schema, path: str) -> None:
+    """Append literal rows (for small reference data and corrections) with a declared schema."""
+    append_table(spark.createDataFrame(rows, schema), path)
+
+
 def check_unique_grain(df: DataFrame, key: list[str], what: str) -> None:
     """Raise when two rows share ``key``. One distributed aggregation; only a flag returns."""
     dup = df.groupBy(*key).count().filter(F.col("count") > 1).limit(1).count()

@@ -33,6 +33,7 @@ CASES = [
     (sales, "store_revenue_forecast"), (sales, "category_quantity_trend"), (sales, "cumulative_store_revenue"),
     (catalog_tree, "category_descendants"), (catalog_tree, "category_paths"),
     (maintenance, "cascade_delete_store"),
+    (customers, "customer_segment_sales"), (inventory, "stock_snapshot_mismatch"),
 ]
 
 
@@ -47,3 +48,16 @@ def test_report_matches_reference_sql(spark, tables, module, name):
     path, con = tables
     sql = getattr(module, name.upper() + "_SQL")
     assert_same(getattr(module, name + "_job")(spark, path), con, sql)
+
+
+def test_results_do_not_depend_on_partition_count(spark, data_dir):
+    path = f"{data_dir}/odd"
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        few = sorted(inventory.price_rank_in_store_job(spark, path).collect())
+        spark.conf.set("spark.sql.shuffle.partitions", "17")
+        many = sorted(inventory.price_rank_in_store_job(spark, path).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert few == many

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 Order = tuple[str, bool]  # (column, ascending); ascending puts nulls last, descending first
+ROWS_PER_RANGE = 5_000_000
 
 
 def _metric(df: DataFrame, name: str) -> Column | None:
@@ -55,10 +56,13 @@ def _with_bucket(df: DataFrame, lead: Order, buckets: int, bounds_from: DataFram
         return df.withColumn("_bucket", F.lit(0))
     src = df if bounds_from is None else bounds_from
     src_metric = _metric(src, name)
-    # Two numbers reach the Spark driver; they fix the range width as literals.
-    lo, hi = src.agg(F.min(src_metric), F.max(src_metric)).first()
+    # Three numbers reach the Spark driver; they fix the range width as literals. Large
+    # inputs get more ranges, so no range holds more than about ROWS_PER_RANGE rows
+    # when values spread evenly.
+    lo, hi, rows = src.agg(F.min(src_metric), F.max(src_metric), F.count(F.lit(1))).first()
     if lo is None:
         return df.withColumn("_bucket", F.lit(0))
+    buckets = max(buckets, -(-rows // ROWS_PER_RANGE))
     width = max((hi - lo) / buckets, 1e-9)
     raw = F.greatest(F.least(F.floor((metric - F.lit(lo)) / F.lit(width)), F.lit(buckets - 1)), F.lit(0)).cast("int")
     if asc:

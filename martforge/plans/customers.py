@@ -71,10 +71,6 @@ def _fact_with_customer_key(spark: SparkSession, tables_dir: str) -> tuple[Mart,
     return mart, add_customer_key(mart.fact_sales, dim_customer)
 
 
-def load_dim_customer_for(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load_dim_customer(read_table(spark, tables_dir, "shoppers"), LOAD_TIME)
-
-
 def add_customer_key_to_fact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the fact extended with ``customer_key`` and return its key columns."""
     mart, _ = build_mart(spark, Catalog.load(spark, tables_dir))

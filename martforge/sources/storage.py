@@ -12,6 +12,7 @@ disks, HDFS and object stores.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -129,8 +130,7 @@ class VersionedTables:
         Creating a file under a fresh name is atomic on every Hadoop file system, so
         readers see either the previous marker or the new one.
         """
-        import time
-        write_text(self.spark, f"{self.root}/{PUBLISHED}/{int(time.time() * 1000):015d}-{version}", version)
+        write_text(self.spark, f"{self.root}/{PUBLISHED}/{time.time_ns():020d}-{version}", version)
 
     def current(self) -> str | None:
         fs, jpath = _fs(self.spark, f"{self.root}/{PUBLISHED}")

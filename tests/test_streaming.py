@@ -1,5 +1,6 @@
 """Streaming jobs: a stopped query restarted from its checkpoint ends with each row once."""
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from martforge.plans.staging import staging_clean_imports, staging_quarantine
@@ -11,8 +12,8 @@ from tests.oracle import rows_of_spark
 
 
 def _land(df, order_col, landing, parts):
-    ordered = df.withColumn("_part", F.ntile(parts).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(order_col, "id")))
+    # Test tables are small, so one window over all rows deals them into parts.
+    ordered = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(order_col, "id")))
     for p in range(1, parts + 1):
         yield lambda p=p: ordered.filter(F.col("_part") == p).drop("_part").coalesce(1).write.mode("append").parquet(
             landing)

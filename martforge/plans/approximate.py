@@ -36,7 +36,8 @@ def approx_distinct_buyers(stores: DataFrame, products: DataFrame, sales: DataFr
     buyers are then counted exactly over their own (bounded) customer sets, as a sparse
     sketch would be. Large groups are never deduplicated.
     """
-    lines = (distinct_sales(sales).filter(F.col("customer_id").isNotNull())
+    # Copies are identical, so dropping guest lines before deduplication is exact.
+    lines = (distinct_sales(sales.filter(F.col("customer_id").isNotNull()))
              .join(products.select(F.col("id").alias("product_id"), "store_id"), "product_id")
              .join(stores.select(F.col("id").alias("store_id")), "store_id")
              .select("store_id", month_start(F.col("sale_date")).alias("sale_month"), "customer_id"))

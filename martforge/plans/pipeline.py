@@ -102,11 +102,11 @@ def clustered_fact_layout(fact: DataFrame, table_dir: str, narrow_dir: str, file
     months = laid.select("sale_month").distinct().count()
     laid = (laid.repartitionByRange(max(1, months * files_per_month), "sale_month", "store_key", "time_key")
             .sortWithinPartitions("sale_month", "store_key", "time_key"))
-    laid.write.mode("overwrite").partitionBy("sale_month").parquet(table_dir)
+    laid.write.mode("errorifexists").partitionBy("sale_month").parquet(table_dir)
     stored = laid.sparkSession.read.parquet(table_dir)
     (stored.select("transaction_id", "store_key", "time_key", "sale_month", "total_amount")
      .sortWithinPartitions("store_key", "time_key")
-     .write.mode("overwrite").partitionBy("sale_month").parquet(narrow_dir))
+     .write.mode("errorifexists").partitionBy("sale_month").parquet(narrow_dir))
     return stored.select("transaction_id", "sales_key", "store_key", "time_key", "total_amount", "sale_month")
 
 

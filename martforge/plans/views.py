@@ -130,11 +130,13 @@ def incremental_refresh_monthly_sales(spark: SparkSession, catalog: Catalog, pat
     The summary is partitioned by ``sale_month``. Groups touched by new lines are
     recomputed from all lines; the untouched groups of those months are carried over; the
     replacement rows are checkpointed before the month partitions are overwritten, so the
-    write never reads what it replaces. Months without new lines are not rewritten.
+    write never reads what it replaces. Months without new lines are not rewritten. The
+    table at ``path`` is created by this call (it must not exist), so only partitions this
+    call wrote are ever replaced.
     """
     stamp = F.lit(cutoff).cast("timestamp_ntz")
     first = monthly_sales(catalog.stores, catalog.products, catalog.sales.filter(F.col("recorded_at") < stamp))
-    first.write.mode("overwrite").partitionBy("sale_month").parquet(path)
+    first.write.mode("errorifexists").partitionBy("sale_month").parquet(path)
 
     late = resolved_sales(catalog.stores, catalog.products, catalog.sales.filter(F.col("recorded_at") >= stamp))
     touched = late.select("store_id", "sale_month").distinct()

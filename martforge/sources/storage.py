@@ -68,10 +68,13 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 sort_within: list[str] | None = None) -> None:
-    """Overwrite a Parquet table folder, optionally partitioned and sorted within files."""
+    """Write a new Parquet table folder, optionally partitioned and sorted within files.
+
+    The folder must not exist yet: nothing already at ``path`` is replaced or removed.
+    """
     if sort_within:
         df = df.sortWithinPartitions(*sort_within)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -102,12 +105,23 @@ def check_unique_grain(df: DataFrame, key: list[str], what: str) -> None:
         raise ValueError(f"{what} is not unique on {key}")
 
 
+def _complete_children(spark: SparkSession, folder: str) -> list[str]:
+    """Names of subfolders of ``folder`` that hold a committed Spark write, sorted."""
+    fs, jpath = _fs(spark, folder)
+    if not fs.exists(jpath):
+        return []
+    names = sorted(str(st.getPath().getName()) for st in fs.listStatus(jpath) if st.isDirectory())
+    return [n for n in names if is_complete(spark, f"{folder}/{n}")]
+
+
 class VersionedTables:
     """A group of tables published together under ``root``.
 
-    ``root/_v/<version>/<table>`` holds the data; the newest marker in
-    ``root/_published`` names the current version. ``write`` skips tables a previous, stopped attempt at the same version already
-    committed, and ``publish`` switches readers over in one rename.
+    ``root/_v/<version>/<table>/<attempt>`` holds the data: every write goes to a fresh
+    attempt folder, so nothing is ever overwritten or removed. A table is complete when
+    one attempt committed; ``write`` skips tables a previous, stopped run at the same
+    version already completed. The newest marker in ``root/_published`` names the
+    current version, and ``publish`` adds one marker, which switches readers over.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -115,14 +129,20 @@ class VersionedTables:
         self.root = root.rstrip("/")
 
     def table_dir(self, version: str, name: str) -> str:
-        return f"{self.root}/_v/{version}/{name}"
+        """The committed attempt of a table, or the attempts folder when none committed."""
+        folder = f"{self.root}/_v/{version}/{name}"
+        done = _complete_children(self.spark, folder)
+        return f"{folder}/{done[0]}" if done else folder
+
+    def is_written(self, version: str, name: str) -> bool:
+        return bool(_complete_children(self.spark, f"{self.root}/_v/{version}/{name}"))
 
     def write(self, version: str, name: str, build: Callable[[], DataFrame],
               partition_by: list[str] | None = None, sort_within: list[str] | None = None) -> str:
-        path = self.table_dir(version, name)
-        if not is_complete(self.spark, path):
-            write_table(build(), path, partition_by, sort_within)
-        return path
+        if not self.is_written(version, name):
+            attempt = f"{self.root}/_v/{version}/{name}/{time.time_ns():020d}"
+            write_table(build(), attempt, partition_by, sort_within)
+        return self.table_dir(version, name)
 
     def publish(self, version: str) -> None:
         """Make ``version`` current by creating a new, time-ordered marker file.
@@ -137,11 +157,12 @@ class VersionedTables:
         if not fs.exists(jpath):
             return None
         names = sorted(str(st.getPath().getName()) for st in fs.listStatus(jpath)
-                       if not str(st.getPath().getName()).startswith((".", "_")) and ".tmp-" not in str(st.getPath().getName()))
+                       if not str(st.getPath().getName()).startswith((".", "_"))
+                       and ".tmp-" not in str(st.getPath().getName()))
         return names[-1].split("-", 1)[1] if names else None
 
     def read(self, name: str, version: str | None = None) -> DataFrame:
         version = version or self.current()
-        if version is None:
+        if version is None or not self.is_written(version, name):
             raise FileNotFoundError(f"nothing published under {self.root}")
         return self.spark.read.parquet(self.table_dir(version, name))

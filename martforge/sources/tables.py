@@ -27,10 +27,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def distinct_sales(sales: DataFrame) -> DataFrame:
     """Sale lines with redelivered copies removed.
 
-    Rows that share an ``id`` are exact copies, so keeping any one per id is exact. The
-    aggregation is partial per task before the shuffle on ``id``.
+    Rows that share an ``id`` are exact copies, so keeping any one per id is exact.
+    Grouping on the product and date as well gives the same rows, and lets a later filter
+    on those columns (a month, a product set) reach the Parquet scan instead of waiting
+    above the deduplication. The aggregation is partial per task before its shuffle.
     """
-    return sales.dropDuplicates(["id"])
+    return sales.dropDuplicates(["id", "product_id", "sale_date"])
 
 
 @dataclass(frozen=True)

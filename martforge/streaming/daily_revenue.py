@@ -3,8 +3,8 @@
 A line is on time when it is recorded before ``sale_date + lateness + 1`` days; later
 lines are left out of the revenue and counted in a side output instead. The rule is per
 line, so the result does not depend on arrival order or batch boundaries. Each batch
-writes its partial sums per (store, day) and its late-line counts under its batch id;
-the daily totals are the sums of the partials, which stay exact for decimals.
+writes its partial sums per (store, day) and its late-line counts to exactly-once batch
+sinks; the daily totals are the sums of the partials, which stay exact for decimals.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martforge.functions.numeric import line_amount, money_sum
+from martforge.streaming.batch_sink import BatchSink
 from martforge.streaming.sales_ingest import sales_stream
 
 DEFAULT_LATENESS_DAYS = 30
@@ -26,15 +27,20 @@ def too_late(lateness_days: int):
     return F.col("recorded_at") >= deadline
 
 
+def _sinks(spark: SparkSession, out_dir: str) -> tuple[BatchSink, BatchSink]:
+    return BatchSink(spark, f"{out_dir}/partials", PARTIAL_SCHEMA), BatchSink(spark, f"{out_dir}/late", LATE_SCHEMA)
+
+
 def _batch_writer(out_dir: str, lateness_days: int):
     def write(batch: DataFrame, batch_id: int) -> None:
+        partials, late_sink = _sinks(batch.sparkSession, out_dir)
         late = too_late(lateness_days)
         partial = (batch.filter(~late).groupBy("store_id", "sale_date")
                    .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity_sold").cast("long").alias("units"),
                         money_sum(line_amount(F.col("quantity_sold"), F.col("unit_price_at_sale"))).alias("revenue")))
-        partial.write.mode("overwrite").parquet(f"{out_dir}/partials/batch_id={batch_id}")
-        (batch.filter(late).groupBy("store_id", "sale_date").agg(F.count(F.lit(1)).alias("late_lines"))
-         .write.mode("overwrite").parquet(f"{out_dir}/late/batch_id={batch_id}"))
+        partials.write(partial, batch_id)
+        late_sink.write(batch.filter(late).groupBy("store_id", "sale_date")
+                        .agg(F.count(F.lit(1)).alias("late_lines")), batch_id)
     return write
 
 
@@ -51,7 +57,7 @@ def start_daily_store_revenue(spark: SparkSession, landing_dir: str, products: D
 
 def daily_store_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
     """Final daily totals per (store, sale date) from the written partials."""
-    partials = spark.read.schema(PARTIAL_SCHEMA).parquet(f"{out_dir}/partials")
+    partials = _sinks(spark, out_dir)[0].read()
     return partials.groupBy("store_id", "sale_date").agg(
         F.sum("lines").cast("long").alias("lines"), F.sum("units").cast("long").alias("units"),
         money_sum(F.col("revenue")).alias("revenue"))
@@ -59,5 +65,5 @@ def daily_store_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def late_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     """The side output: too-late lines per (store, sale date)."""
-    return spark.read.schema(LATE_SCHEMA).parquet(f"{out_dir}/late").groupBy("store_id", "sale_date").agg(
+    return _sinks(spark, out_dir)[1].read().groupBy("store_id", "sale_date").agg(
         F.sum("late_lines").cast("long").alias("late_lines"))

@@ -2,7 +2,7 @@
 
 Pending rows whose payload reads into a product name, price and stock go to the clean
 sink with clamped values; the others go to quarantine with their first failing reason.
-Both sinks are written per batch id, so a re-run batch replaces its own output.
+Both sinks are exactly-once batch sinks, so a re-run batch counts once.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martforge.plans.staging import cleaned_fields, pending, quarantine_reason
 from martforge.sources.schemas import STAGING_RAW_IMPORTS
+from martforge.streaming.batch_sink import BatchSink
 
 TRIAGE_COLUMNS = ("id", "route", "reason", "product_name", "cleaned_price", "cleaned_stock")
 TRIAGE_SCHEMA = "id bigint, route string, reason string, product_name string, cleaned_price bigint, cleaned_stock int"
@@ -32,10 +33,10 @@ def _routed(rows: DataFrame) -> DataFrame:
 
 def _batch_writer(clean_dir: str, quarantine_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         routed = _routed(batch).persist()
-        routed.filter(F.col("route") == "clean").write.mode("overwrite").parquet(f"{clean_dir}/batch_id={batch_id}")
-        (routed.filter(F.col("route") == "quarantine").write.mode("overwrite")
-         .parquet(f"{quarantine_dir}/batch_id={batch_id}"))
+        BatchSink(spark, clean_dir, TRIAGE_SCHEMA).write(routed.filter(F.col("route") == "clean"), batch_id)
+        BatchSink(spark, quarantine_dir, TRIAGE_SCHEMA).write(routed.filter(F.col("route") == "quarantine"), batch_id)
         routed.unpersist()
     return write
 
@@ -51,5 +52,5 @@ def start_staging_triage(spark: SparkSession, landing_dir: str, clean_dir: str,
 
 def triaged(spark: SparkSession, clean_dir: str, quarantine_dir: str) -> DataFrame:
     """Both sinks as one table of routed rows."""
-    frames = [spark.read.schema(TRIAGE_SCHEMA).parquet(d).select(*TRIAGE_COLUMNS) for d in (clean_dir, quarantine_dir)]
+    frames = [BatchSink(spark, d, TRIAGE_SCHEMA).read().select(*TRIAGE_COLUMNS) for d in (clean_dir, quarantine_dir)]
     return frames[0].unionByName(frames[1])

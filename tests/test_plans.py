@@ -33,3 +33,9 @@ def test_month_report_prunes_stored_fact_partitions(spark, data_dir, tmp_path):
     tables = write_mart(spark, built, str(tmp_path / "mart"), "v1")
     plan = _plan(sales.top_products_month(Mart.read(tables), 2026, 8))
     assert "PartitionFilters: [isnotnull(sale_month" in plan and "2026-08-01" in plan
+
+
+def test_month_filter_reaches_the_sales_scan(spark, data_dir):
+    plan = _plan(sales.top_products_month_job(spark, f"{data_dir}/sf0.001"))
+    scan = next(line for line in plan.splitlines() if "sales_transactions" in line)
+    assert "GreaterThanOrEqual(sale_date,2026-08-01)" in scan

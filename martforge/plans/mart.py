@@ -323,14 +323,43 @@ def write_mart(spark: SparkSession, mart: Mart, root: str, version: str) -> Vers
     return tables
 
 
+def load_mart(spark: SparkSession, catalog: Catalog, root: str, version: str,
+              start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> VersionedTables:
+    """Load the mart from empty into ``version`` under ``root`` and publish it.
+
+    Dimensions are written first; the fact is then keyed against the stored dimensions,
+    so their numbering runs once and the fact's plan reads four small tables. A stopped
+    load restarted with the same version skips every table already committed.
+    """
+    tables = VersionedTables(spark, root)
+    builders = {
+        "dim_time": lambda: build_dim_time(spark, start, end),
+        "dim_store": lambda: load_dim_store(catalog.stores),
+        "dim_category": lambda: load_dim_category(catalog.categories),
+        "dim_product": lambda: load_dim_product(catalog.products, catalog.categories, catalog.stores),
+    }
+    for name, build in builders.items():
+        tables.write(version, name, build)
+    dims = {name: tables.read(name, version) for name in builders}
+
+    def fact() -> DataFrame:
+        lookup = product_lookup(dims["dim_product"], dims["dim_store"], dims["dim_category"])
+        classified = classify_sales(catalog.sales, lookup, dims["dim_time"], lookup_size=catalog.products)
+        keyed = key_fact(fact_rows(classified), catalog.sales)
+        return keyed.withColumn("sale_month", month_start(F.col("sale_date")))
+    tables.write(version, "fact_sales", fact, partition_by=["sale_month"],
+                 sort_within=["sale_month", "store_key", "time_key"])
+    tables.publish(version)
+    return tables
+
+
 def read_fact(tables: VersionedTables, version: str | None = None) -> DataFrame:
     return tables.read("fact_sales", version).drop("sale_month")
 
 
 def mart_full_load(spark: SparkSession, catalog: Catalog, root: str, version: str = "1") -> DataFrame:
     """Rebuild the mart from empty into ``root`` and return each published table's row count."""
-    mart, _ = build_mart(spark, catalog)
-    tables = write_mart(spark, mart, root, version)
+    tables = load_mart(spark, catalog, root, version)
     stored = Mart(**{n: (read_fact(tables, version) if n == "fact_sales" else tables.read(n, version))
                      for n in MART_TABLES})
     return mart_row_counts(stored)

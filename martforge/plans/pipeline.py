@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from martforge.functions.calendar import month_start
 from martforge.operators.sequence import number_rows
 from martforge.plans.ingest import CATALOG_TABLES, catalog_ingest
-from martforge.plans.mart import (MART_SQL, MART_TABLES, Mart, build_mart, classify_sales, fact_rows,
-                                  product_lookup, write_mart)
+from martforge.plans.mart import (MART_SQL, MART_TABLES, Mart, build_mart, classify_sales, fact_rows, load_mart,
+                                  product_lookup)
 from martforge.plans.views import SUMMARY_GRAIN, read_summary, refresh_stored_summaries
 from martforge.session import new_work_dir
 from martforge.sources.storage import VersionedTables, write_table
@@ -49,8 +49,7 @@ def nightly_refresh(spark: SparkSession, tables_dir: str, root: str, run_id: str
 
     mart_tables = VersionedTables(spark, f"{root}/mart")
     if mart_tables.current() != run_id:
-        mart, _ = build_mart(spark, clean)
-        write_mart(spark, mart, f"{root}/mart", run_id)
+        load_mart(spark, clean, f"{root}/mart", run_id)
     # The stored fact keeps its sale_month partition column, so year filters prune months.
     stored = Mart.read(mart_tables, run_id)
 

@@ -6,8 +6,8 @@ scale. Order is checked separately; here rows are compared as multisets.
 
 import pytest
 
-from martforge.plans import (catalog_tree, customers, inventory, maintenance, mart, operations, pipeline, quality,
-                             revisions, sales, views)
+from martforge.plans import (approximate, catalog_tree, customers, inventory, maintenance, mart, operations,
+                             pipeline, quality, revisions, sales, views)
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -34,6 +34,7 @@ CASES = [
     (catalog_tree, "category_descendants"), (catalog_tree, "category_paths"),
     (maintenance, "cascade_delete_store"),
     (customers, "customer_segment_sales"), (inventory, "stock_snapshot_mismatch"),
+    (approximate, "bought_together_per_product"),
 ]
 
 

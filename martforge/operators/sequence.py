@@ -128,7 +128,8 @@ def number_rows(df: DataFrame, out: str, order: Sequence[Order], partition_by: S
 
 
 def neighbours(df: DataFrame, value: str, order: Sequence[Order], partition_by: Sequence[str],
-               prev_out: str, next_out: str, buckets: int | None = None) -> DataFrame:
+               prev_out: str, next_out: str, buckets: int | None = None,
+               bounds_from: DataFrame | None = None) -> DataFrame:
     """Add the ``value`` of the previous and next row within ``partition_by`` in ``order``.
 
     ``order`` must be ascending and unique within a partition; ``value`` may be null.
@@ -138,7 +139,8 @@ def neighbours(df: DataFrame, value: str, order: Sequence[Order], partition_by:
     missing neighbour.
     """
     parts = list(partition_by)
-    x = _with_bucket(df, order[0], _buckets(df, buckets)).withColumn("_wrapped", F.struct(F.col(value).alias("v")))
+    x = _with_bucket(df, order[0], _buckets(df, buckets), bounds_from).withColumn(
+        "_wrapped", F.struct(F.col(value).alias("v")))
     w = Window.partitionBy(*parts, "_bucket").orderBy(*_sort_exprs(order))
     x = x.withColumn("_lag", F.lag("_wrapped").over(w)).withColumn("_lead", F.lead("_wrapped").over(w))
     key = F.struct(*[F.col(n) for n, _ in order])

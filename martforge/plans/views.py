@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from martforge.functions.calendar import month_start
 from martforge.functions.numeric import line_amount, money_sum
+from martforge.plans.inventory import inventory_snapshot_latest
 from martforge.plans.mart import MART_SQL, Mart, report_mart
 from martforge.plans.sales import monthly_store_category
 from martforge.session import new_work_dir
@@ -249,3 +250,47 @@ from (select distinct * from sales_transactions) t join products p on t.product_
 join stores s on p.store_id = s.id
 group by s.name, month
 """
+
+
+def store_inventory_turnover(catalog: Catalog) -> DataFrame:
+    """Per store and sale month: units sold against the store's current stock.
+
+    Current stock is the sum over the store's products of each product's latest stock
+    record. ``turnover`` = units sold / current stock, null when the stock is not positive;
+    low values flag slow-moving stock.
+    """
+    sold = (resolved_sales(catalog.stores, catalog.products, catalog.sales)
+            .groupBy("store_id", "store_name", "sale_month")
+            .agg(F.sum("quantity_sold").cast("long").alias("units_sold")))
+    stock = (inventory_snapshot_latest(catalog.inventory).select("product_id", "quantity")
+             .join(catalog.products.select(F.col("id").alias("product_id"), "store_id"), "product_id")
+             .groupBy("store_id").agg(F.sum("quantity").cast("long").alias("current_stock")))
+    return (sold.join(stock, "store_id", "left")
+            .select("store_id", "store_name", "sale_month", "units_sold", "current_stock",
+                    F.when(F.col("current_stock") > 0, F.col("units_sold") / F.col("current_stock"))
+                    .alias("turnover")))
+
+
+def store_inventory_turnover_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return store_inventory_turnover(Catalog.load(spark, tables_dir))
+
+
+STORE_INVENTORY_TURNOVER_SQL = """
+with latest as (
+  select product_id, quantity from (
+    select *, row_number() over (partition by product_id order by last_updated desc, id desc) as rn from inventory)
+  where rn = 1
+), stock as (
+  select p.store_id, sum(l.quantity) as current_stock from latest l join products p on p.id = l.product_id
+  group by p.store_id
+), sold as (
+  select s.id as store_id, s.name as store_name, cast(date_trunc('month', t.sale_date) as date) as sale_month,
+         sum(t.quantity_sold) as units_sold
+  from (select distinct * from sales_transactions) t join products p on t.product_id = p.id
+  join stores s on p.store_id = s.id
+  group by all
+)
+select sold.*, stock.current_stock,
+       case when stock.current_stock > 0 then units_sold / stock.current_stock end
+from sold left join stock using (store_id)
+"""

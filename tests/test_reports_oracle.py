@@ -34,7 +34,7 @@ CASES = [
     (catalog_tree, "category_descendants"), (catalog_tree, "category_paths"),
     (maintenance, "cascade_delete_store"),
     (customers, "customer_segment_sales"), (inventory, "stock_snapshot_mismatch"),
-    (approximate, "bought_together_per_product"),
+    (approximate, "bought_together_per_product"), (views, "store_inventory_turnover"),
 ]
 
 

@@ -8,8 +8,9 @@ over them gives each range its offset, which is added to the in-range running va
 result equals the single-window answer exactly, for any choice of ranges; the ranges only
 affect balance.
 
-Range bounds come from the column's minimum and maximum: one small aggregate whose two
-numbers become literals in the plan.
+Range bounds come from the column's minimum, maximum and row count: one small aggregate
+(over the raw source column where the caller passes one) whose numbers become literals
+in the plan. The number of ranges grows with the row count.
 """
 
 from __future__ import annotations

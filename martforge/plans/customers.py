@@ -112,11 +112,11 @@ select customer_id, baskets, stores, lines, revenue from activity where baskets
 """
 
 REPEAT_CUSTOMER_PROFILE_SQL = _RECENT_SQL + """
-, m as (select sum(unit_price) as s, count(*) as n from recent)
 select case when a.baskets >= 2 and a.stores >= 2 then 'repeat_multi_store' else 'other' end as cohort,
        count(distinct r.customer_key), count(*), sum(r.total_amount), avg(cast(r.unit_price as double)),
-       avg(case when r.unit_price * m.n > m.s then 1.0 else 0.0 end)
-from recent r join activity a using (customer_key) cross join m
+       avg(case when r.unit_price * (select count(*) from recent) > (select sum(unit_price) from recent)
+                then 1.0 else 0.0 end)
+from recent r join activity a using (customer_key)
 group by cohort
 """
 

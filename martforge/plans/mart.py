@@ -14,6 +14,7 @@ product lookup and a broadcast join with the bounded calendar.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -338,8 +339,11 @@ def load_mart(spark: SparkSession, catalog: Catalog, root: str, version: str,
         "dim_category": lambda: load_dim_category(catalog.categories),
         "dim_product": lambda: load_dim_product(catalog.products, catalog.categories, catalog.stores),
     }
-    for name, build in builders.items():
-        tables.write(version, name, build)
+    # The four dimension writes are independent jobs; submitting them together lets the
+    # scheduler overlap their small stages.
+    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+        for done in [pool.submit(tables.write, version, name, build) for name, build in builders.items()]:
+            done.result()
     dims = {name: tables.read(name, version) for name in builders}
 
     def fact() -> DataFrame:
@@ -402,9 +406,12 @@ def load_fact_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     classified = classify_sales(catalog.sales, lookup, build_dim_time(spark), lookup_size=catalog.products).persist()
     work = new_work_dir(spark, "fact")
     fact = key_fact(fact_rows(classified), catalog.sales)
-    write_table(fact.withColumn("sale_month", month_start(F.col("sale_date"))), f"{work}/fact_sales",
-                partition_by=["sale_month"], sort_within=["sale_month", "store_key", "time_key"])
-    write_table(dropped_sales(classified), f"{work}/fact_dropped_sales")
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        writes = [pool.submit(write_table, fact.withColumn("sale_month", month_start(F.col("sale_date"))),
+                              f"{work}/fact_sales", ["sale_month"], ["sale_month", "store_key", "time_key"]),
+                  pool.submit(write_table, dropped_sales(classified), f"{work}/fact_dropped_sales")]
+        for done in writes:
+            done.result()
     classified.unpersist()
     return spark.read.parquet(f"{work}/fact_sales").drop("sale_month")
 

@@ -1,4 +1,6 @@
-"""Hand-built edge cases: empty input, ties, cycles, refused deletes, absent columns."""
+"""Hand-built edge cases: empty input, ties, cycles, refused deletes, absent columns.
+
+Every table row here is made up for the tests."""
 
 import datetime as dt
 from decimal import Decimal

@@ -1,4 +1,6 @@
-"""Distributed numbering, running totals, neighbours and upserts against plain answers."""
+"""Distributed numbering, running totals, neighbours and upserts against plain answers.
+
+The generated rows are made up for the tests."""
 
 import random
 

@@ -6,8 +6,8 @@ scale. Order is checked separately; here rows are compared as multisets.
 
 import pytest
 
-from martforge.plans import (approximate, catalog_tree, customers, inventory, maintenance, mart, operations,
-                             pipeline, quality, revisions, sales, views)
+from martforge.plans import (approximate, catalog_tree, customers, inventory, loads, maintenance, mart, operations,
+                             quality, revisions, sales, views)
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -19,7 +19,7 @@ CASES = [
     (inventory, "above_category_average"), (inventory, "inventory_rollup"), (inventory, "inventory_snapshot_latest"),
     (mart, "load_dim_store"), (mart, "load_dim_category"), (mart, "load_dim_product"), (mart, "load_dim_customer"),
     (mart, "load_fact_sales"), (mart, "fact_dropped_sales"), (mart, "mart_full_load"), (mart, "mart_row_counts"),
-    (mart, "fact_preview"), (pipeline, "clustered_fact_layout"),
+    (mart, "fact_preview"), (loads, "clustered_fact_layout"),
     (revisions, "apply_product_revisions"), (revisions, "price_change_log"),
     (customers, "add_customer_key_to_fact"), (customers, "repeat_customer_profile"),
     (customers, "multi_store_customers"),

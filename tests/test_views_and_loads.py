@@ -1,11 +1,11 @@
-"""Stored summaries go stale and refresh exactly; pipelines resume and append once."""
+"""Stored summaries go stale and refresh exactly; nightly runs resume and new sales append once."""
 
 import datetime as dt
 
 from pyspark.sql import functions as F
 
 from martforge.plans.mart import report_mart
-from martforge.plans.pipeline import insert_new_sales, nightly_refresh
+from martforge.plans.loads import insert_new_sales, nightly_refresh
 from martforge.plans.views import (incremental_refresh_monthly_sales, materialize, monthly_sales, read_summary,
                                    refresh_stored_summaries)
 from martforge.sources.tables import Catalog

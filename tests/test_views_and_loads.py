@@ -49,3 +49,28 @@ def test_nightly_refresh_rerun_changes_nothing(spark, data_dir, tmp_path):
     again = sorted(nightly_refresh(spark, f"{data_dir}/sf0.001", root, "run-1").collect())
     assert first == again
     assert {r.stage for r in first} == {"ingest", "mart", "summaries"}
+
+
+def test_incremental_refresh_rewrites_only_touched_months(spark, data_dir, tmp_path):
+    import os
+    import re
+
+    from martforge.plans.views import resolved_sales
+
+    catalog = Catalog.load(spark, f"{data_dir}/odd")
+    cutoff = dt.datetime(2026, 12, 20)
+    path = tmp_path / "mv"
+    incremental_refresh_monthly_sales(spark, catalog, str(path), cutoff=cutoff)
+    writers = {}
+    for month in os.listdir(path):
+        if month.startswith("sale_month="):
+            files = [f for f in os.listdir(path / month) if f.startswith("part-")]
+            writers[month.split("=", 1)[1]] = {re.match(r"part-\d+-([0-9a-f-]{36})", f).group(1) for f in files}
+    late = resolved_sales(catalog.stores, catalog.products,
+                          catalog.sales.filter(F.col("recorded_at") >= F.lit(cutoff)))
+    touched = {str(r.sale_month) for r in late.select("sale_month").distinct().collect()}
+    # Files carry the id of the write that made them: untouched months keep the first
+    # write's files, touched months hold only the refresh's files.
+    untouched_jobs = {j for m, js in writers.items() if m not in touched for j in js}
+    touched_jobs = {j for m, js in writers.items() if m in touched for j in js}
+    assert touched and len(untouched_jobs) == 1 and not (untouched_jobs & touched_jobs)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from martforge.operators.quality import predicate_rules
 from martforge.sources.schemas import COLUMN_DEFAULTS, REQUIRED_COLUMNS, SOURCE_SCHEMAS, TEXT_LIMITS
-from martforge.sources.storage import VersionedTables
+from martforge.sources.storage import VersionedTables, run_together
 from martforge.sources.tables import table_path
 
 CATALOG_TABLES = ("stores", "categories", "products", "inventory")
@@ -115,13 +115,16 @@ def catalog_ingest(spark: SparkSession, source_dir: str, out_root: str, version:
 
     tables = VersionedTables(spark, out_root)
     quarantine = []
+    writes = []
     for name, df in checked.items():
         cols = [f.name for f in SOURCE_SCHEMAS[name].fields]
-        tables.write(version, name, lambda d=df, c=cols: d.filter(F.size("_reasons") == 0).select(*c))
+        writes.append(lambda n=name, d=df, c=cols: tables.write(
+            version, n, lambda: d.filter(F.size("_reasons") == 0).select(*c)))
         quarantine.append(df.filter(F.size("_reasons") > 0).select(
             F.lit(name).alias("table_name"), F.col("id").alias("row_id"), F.col("_reasons").alias("reasons"),
             F.to_json(F.struct(*cols)).alias("record")))
-    tables.write(version, "quarantine", lambda: reduce(DataFrame.unionByName, quarantine))
+    writes.append(lambda: tables.write(version, "quarantine", lambda: reduce(DataFrame.unionByName, quarantine)))
+    run_together(writes)
     tables.publish(version)
     stored_quarantine = tables.read("quarantine", version)
     bad = stored_quarantine.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_quarantined"))

@@ -14,7 +14,6 @@ product lookup and a broadcast join with the bounded calendar.
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,7 +25,7 @@ from martforge.operators.merge import upsert
 from martforge.operators.sequence import number_rows
 from martforge.session import new_work_dir
 from martforge.sources.schemas import DIM_CATEGORY, DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE, MONEY
-from martforge.sources.storage import VersionedTables, write_table
+from martforge.sources.storage import VersionedTables, run_together, write_table
 from martforge.sources.tables import Catalog, distinct_sales, read_table
 
 CALENDAR_START = dt.date(2026, 1, 1)
@@ -341,9 +340,7 @@ def load_mart(spark: SparkSession, catalog: Catalog, root: str, version: str,
     }
     # The four dimension writes are independent jobs; submitting them together lets the
     # scheduler overlap their small stages.
-    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
-        for done in [pool.submit(tables.write, version, name, build) for name, build in builders.items()]:
-            done.result()
+    run_together([lambda n=name, b=build: tables.write(version, n, b) for name, build in builders.items()])
     dims = {name: tables.read(name, version) for name in builders}
 
     def fact() -> DataFrame:
@@ -406,12 +403,10 @@ def load_fact_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     classified = classify_sales(catalog.sales, lookup, build_dim_time(spark), lookup_size=catalog.products).persist()
     work = new_work_dir(spark, "fact")
     fact = key_fact(fact_rows(classified), catalog.sales)
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        writes = [pool.submit(write_table, fact.withColumn("sale_month", month_start(F.col("sale_date"))),
-                              f"{work}/fact_sales", ["sale_month"], ["sale_month", "store_key", "time_key"]),
-                  pool.submit(write_table, dropped_sales(classified), f"{work}/fact_dropped_sales")]
-        for done in writes:
-            done.result()
+    run_together([
+        lambda: write_table(fact.withColumn("sale_month", month_start(F.col("sale_date"))), f"{work}/fact_sales",
+                            ["sale_month"], ["sale_month", "store_key", "time_key"]),
+        lambda: write_table(dropped_sales(classified), f"{work}/fact_dropped_sales")])
     classified.unpersist()
     return spark.read.parquet(f"{work}/fact_sales").drop("sale_month")
 

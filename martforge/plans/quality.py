@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martforge.operators import quality
 from martforge.session import new_work_dir
-from martforge.sources.storage import write_table
+from martforge.sources.storage import run_together, write_table
 from martforge.sources.tables import read_table
 
 CHECKED_TABLES = ("stores", "categories", "products", "inventory", "staging_raw_imports", "sales_transactions")
@@ -30,8 +30,7 @@ def data_quality_report(spark: SparkSession, tables: dict[str, DataFrame], out_d
         "foreign_key": quality.check_foreign_key(tables),
         "type_bounds": quality.check_type_bounds(tables),
     }
-    for name, rows in checks.items():
-        write_table(rows, f"{out_dir}/{name}")
+    run_together([lambda n=name, r=rows: write_table(r, f"{out_dir}/{n}") for name, rows in checks.items()])
     stored = {name: spark.read.parquet(f"{out_dir}/{name}") for name in checks}
     counts = [
         stored["not_null"].select("table_name", F.concat(F.lit("not_null:"), "column_name").alias("rule")),

@@ -22,7 +22,7 @@ from martforge.plans.inventory import inventory_snapshot_latest
 from martforge.plans.mart import MART_SQL, Mart, report_mart
 from martforge.plans.sales import monthly_store_category
 from martforge.session import new_work_dir
-from martforge.sources.storage import VersionedTables, check_unique_grain
+from martforge.sources.storage import VersionedTables, check_unique_grain, run_together
 from martforge.sources.tables import Catalog, active_products, distinct_sales
 
 D38_2 = T.DecimalType(38, 2)
@@ -107,11 +107,11 @@ def summary_queries(catalog: Catalog, mart: Mart, year: int = 2026) -> dict[str,
 def refresh_stored_summaries(spark: SparkSession, catalog: Catalog, mart: Mart, root: str,
                              version: str | None = None) -> DataFrame:
     """Recompute the three summaries, replace each stored copy, return their row counts."""
-    counts = []
-    for name, query in summary_queries(catalog, mart).items():
-        stored = materialize(spark, name, query, root, version)
-        counts.append(stored.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("view_name"),
-                                                                              "row_count"))
+    queries = summary_queries(catalog, mart)
+    stored = run_together([lambda n=name, q=query: materialize(spark, n, q, root, version)
+                           for name, query in queries.items()])
+    counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("view_name"), "row_count")
+              for name, df in zip(queries, stored)]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,6 +81,16 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.parquet(path)
 
 
+def run_together(tasks: list[Callable[[], object]]) -> list[object]:
+    """Run independent Spark actions from threads so the scheduler overlaps their stages;
+    return their results in order (the first failure is raised)."""
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 def create_table(spark: SparkSession, path: str, schema) -> None:
     """Create an empty table with ``schema`` at ``path`` unless one is already there."""
     spark.createDataFrame([], schema).write.mode("ignore").parquet(path)

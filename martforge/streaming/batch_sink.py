@@ -37,3 +37,10 @@ class BatchSink:
                    .groupBy("batch").agg(F.max("attempt").alias("attempt")))
         data = self.spark.read.schema(f"{self.schema}, batch bigint, attempt bigint").parquet(f"{self.root}/data")
         return data.join(commits, ["batch", "attempt"], "left_semi").drop("batch", "attempt")
+
+    def compact(self, path: str) -> DataFrame:
+        """Write the committed rows of every batch so far as one new table at ``path``
+        and return it; later readers can start from it instead of many batch folders."""
+        self.read().write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(self.schema).parquet(path)
+

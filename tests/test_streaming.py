@@ -58,3 +58,17 @@ def test_staging_triage_matches_batch_jobs(spark, data_dir, tmp_path):
     assert got.count() == pending_ids.count()
     bad = staging_quarantine(staging).join(pending_ids, "id", "left_semi").select("id", "reason")
     assert rows_of_spark(got.filter("route = 'quarantine'").select("id", "reason")) == rows_of_spark(bad)
+
+
+def test_batch_sink_keeps_one_attempt_per_batch(spark, tmp_path):
+    from martforge.streaming.batch_sink import BatchSink
+
+    sink = BatchSink(spark, str(tmp_path / "sink"), "x bigint")
+    assert sink.read().count() == 0
+    sink.write(spark.range(3).withColumnRenamed("id", "x"), 0)
+    sink.write(spark.range(3).withColumnRenamed("id", "x"), 0)  # the same batch run again
+    sink.write(spark.range(10, 12).withColumnRenamed("id", "x"), 1)
+    # An attempt whose commit marker never arrived is ignored.
+    spark.range(100, 105).withColumnRenamed("id", "x").write.parquet(str(tmp_path / "sink/data/batch=2/attempt=7"))
+    assert sorted(r.x for r in sink.read().collect()) == [0, 1, 2, 10, 11]
+    assert sorted(r.x for r in sink.compact(str(tmp_path / "compacted")).collect()) == [0, 1, 2, 10, 11]

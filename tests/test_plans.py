@@ -39,3 +39,34 @@ def test_month_filter_reaches_the_sales_scan(spark, data_dir):
     plan = _plan(sales.top_products_month_job(spark, f"{data_dir}/sf0.001"))
     scan = next(line for line in plan.splitlines() if "sales_transactions" in line)
     assert "GreaterThanOrEqual(sale_date,2026-08-01)" in scan
+
+
+def _nodes(plan):
+    yield plan
+    children = plan.children()
+    for i in range(children.size()):
+        yield from _nodes(children.apply(i))
+
+
+@pytest.mark.parametrize("build", ["fact", "entry_order", "moving_average"])
+def test_no_single_partition_window_over_growing_data(spark, data_dir, build):
+    from martforge.plans.mart import build_mart
+    from martforge.sources.tables import Catalog
+
+    path = f"{data_dir}/sf0.001"
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = {"fact": lambda: build_mart(spark, Catalog.load(spark, path))[0].fact_sales,
+              "entry_order": lambda: inventory.product_entry_order_job(spark, path),
+              "moving_average": lambda: inventory.inventory_moving_average_job(spark, path)}[build]()
+        plan = df._jdf.queryExecution().executedPlan()
+        windows = [n for n in _nodes(plan) if n.getClass().getSimpleName() == "WindowExec"]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert windows
+    for window in windows:
+        if window.partitionSpec().isEmpty():
+            order = window.orderSpec().toString()
+            # Only per-range totals and calendar days are ever numbered in one partition.
+            assert "_bucket" in order or "full_date" in order, order

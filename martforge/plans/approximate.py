@@ -26,6 +26,8 @@ SMALL_GROUP = 5000
 QUANTILE_ACCURACY = 10000
 # Counters per task for the top-products summary: error at most N / 2001 lines.
 TOP_CAPACITY = 2000
+# Partner slices per product when ranking co-purchase partners.
+PARTNER_SLICES = 64
 
 
 def approx_distinct_buyers(stores: DataFrame, products: DataFrame, sales: DataFrame,
@@ -83,8 +85,15 @@ def bought_together_per_product(products: DataFrame, sales: DataFrame, partners:
              .groupBy("product_id", "_other").agg(F.count(F.lit(1)).alias("together")))
     both_ways = pairs.select("product_id", F.col("_other").alias("partner_id"), "together").unionByName(
         pairs.select(F.col("_other").alias("product_id"), F.col("product_id").alias("partner_id"), "together"))
-    ranked = both_ways.withColumn("partner_rank", F.row_number().over(
-        Window.partitionBy("product_id").orderBy(F.col("together").desc(), "partner_id")))
+    # Exact top partners in two stages: the best few within each (product, partner slice),
+    # then the best few among those survivors, so a product bought with almost everything
+    # is ranked in many tasks rather than one.
+    order = [F.col("together").desc(), "partner_id"]
+    sliced = both_ways.withColumn("_slice", F.pmod(F.xxhash64("partner_id"), F.lit(PARTNER_SLICES)))
+    survivors = sliced.withColumn("_rank", F.row_number().over(
+        Window.partitionBy("product_id", "_slice").orderBy(*order))).filter(F.col("_rank") <= partners)
+    ranked = survivors.withColumn("partner_rank", F.row_number().over(
+        Window.partitionBy("product_id").orderBy(*order)))
     return ranked.filter(F.col("partner_rank") <= partners).select(
         "product_id", "partner_id", "together", F.col("partner_rank").cast("int"))
 

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martforge.functions.numeric import line_amount, money_sum
 from martforge.streaming.batch_sink import BatchSink
-from martforge.streaming.sales_ingest import sales_stream
+from martforge.streaming.sales_ingest import deduplicated, sales_stream
 
 DEFAULT_LATENESS_DAYS = 30
 PARTIAL_SCHEMA = "store_id bigint, sale_date date, lines bigint, units bigint, revenue decimal(38,2)"
@@ -46,10 +46,12 @@ def _batch_writer(out_dir: str, lateness_days: int):
 
 def start_daily_store_revenue(spark: SparkSession, landing_dir: str, products: DataFrame, out_dir: str,
                               checkpoint_dir: str, lateness_days: int = DEFAULT_LATENESS_DAYS,
-                              max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the query. ``products`` is the static product table used to find each store."""
+                              max_files_per_trigger: int | None = None,
+                              dedup_horizon: str | None = None) -> StreamingQuery:
+    """Start the query. ``products`` is the static product table used to find each store;
+    ``dedup_horizon`` bounds the id state as in ``sales_ingest.deduplicated``."""
     stores_of = products.filter(F.col("store_id").isNotNull()).select(F.col("id").alias("product_id"), "store_id")
-    lines = (sales_stream(spark, landing_dir, max_files_per_trigger).dropDuplicates(["id"])
+    lines = (deduplicated(sales_stream(spark, landing_dir, max_files_per_trigger), dedup_horizon)
              .join(stores_of, "product_id"))
     return (lines.writeStream.foreachBatch(_batch_writer(out_dir, lateness_days))
             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())

@@ -121,3 +121,17 @@ with recursive walk(category_id, root_id, depth, path) as (
 select w.category_id, root_id, depth, path, c.level, coalesce(c.level = depth, false)
 from walk w join categories c on c.id = w.category_id
 """
+
+DELETE_CATEGORY_SUBTREE_SQL = """
+with recursive sub(category_id, depth) as (
+  select id, 0 from categories where id = (select min(id) from categories where parent_id is null)
+  union
+  select c.id, s.depth + 1 from categories c join sub s on c.parent_id = s.category_id
+  where s.depth < (select count(*) from categories)
+), d as (
+  select category_id, min(depth) as depth from sub group by category_id
+), u as (
+  select d.category_id, d.depth, (select count(*) from products p where p.category_id = d.category_id) as n from d
+)
+select category_id, depth, n, (select max(n) from u) = 0 from u
+"""

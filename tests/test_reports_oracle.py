@@ -32,6 +32,7 @@ CASES = [
     (sales, "price_vs_volume"), (sales, "basket_pairs"), (sales, "revenue_forecast"),
     (sales, "store_revenue_forecast"), (sales, "category_quantity_trend"), (sales, "cumulative_store_revenue"),
     (catalog_tree, "category_descendants"), (catalog_tree, "category_paths"),
+    (catalog_tree, "delete_category_subtree"),
     (maintenance, "cascade_delete_store"),
     (customers, "customer_segment_sales"), (inventory, "stock_snapshot_mismatch"),
     (approximate, "bought_together_per_product"), (views, "store_inventory_turnover"),

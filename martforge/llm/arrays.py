@@ -20,7 +20,7 @@ SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 #: The same words for Spark's regular expressions; possessive, so it never backtracks.
 WORD_PATTERN = r"[^\x20\x09-\x0D]++"
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 _random = np.random.default_rng(20240229)
 _BYTE_CODES = _random.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
@@ -49,6 +49,12 @@ def bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], (offsets - offsets[0]).astype(np.int64)
 
 
+def binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """A binary column whose row i holds bytes ``offsets[i]`` to ``offsets[i + 1]`` of ``data``."""
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1,
+                                 [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))])
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First byte of each word, byte after it, and the number of words before each row.
 

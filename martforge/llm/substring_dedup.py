@@ -146,7 +146,7 @@ def _cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         flat, at = joined_words(data, begin, end)
         lengths = at[start + words] - at[start]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(anchor.view(np.int64)), batch.column("id").take(pa.array(text)), batch.column("key").take(pa.array(text)),
+            [pa.array(anchor.view(np.int64)), batch.column("doc_id").cast(pa.int64()).fill_null(_NEVER).take(pa.array(text)), batch.column("key").take(pa.array(text)),
              pa.array(start - first[text]), binary(flat[ranges(at[start], lengths)], np.concatenate([[0], np.cumsum(lengths)]))],
             ["route", "id", "key", "start", "run"])
 
@@ -259,19 +259,20 @@ def remove_repeated(docs: DataFrame, also: tuple[str, ...] = (), as_is: bool = F
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     # A row is known by a positive hash of its id and text, as ids may repeat.
-    rows = docs.select("doc_id", *also, F.coalesce(F.col("doc_id").cast("long"), F.lit(_NEVER)).alias("id"), text.alias("text"))
+    rows = docs.select("doc_id", *also, text.alias("text"))
     rows = rows.withColumn("key", F.xxhash64("doc_id", "text").bitwiseAND(F.lit(_NEVER - 1)) + 1)
     shared = (rows.select("key", "text").mapInArrow(_list_anchors(shards), "shard long, settled boolean, anchor binary, key binary")
               .repartition(shards, "shard").mapInArrow(_share(frequent), "key long, anchor long")
               .groupBy("key").agg(F.collect_set("anchor").alias("anchors")))
     dealt = rows.repartition(shards, "key")
-    runs = dealt.join(shared, "key").select("id", "key", "text", "anchors").mapInArrow(
+    # Both joins read the same columns, so that the texts are shuffled once.
+    columns = ["doc_id", *also]
+    runs = dealt.join(shared, "key").select(*columns, "key", "text", "anchors").mapInArrow(
         _cut_runs, "route long, id long, key long, start long, run binary")
     spans = (runs.repartition(shards, "route").sortWithinPartitions("run", "id")
              .mapInArrow(_search, "key long, start long, stop long")
              .groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
     none = F.array().cast("array<struct<start:bigint,stop:bigint>>")
-    columns = ["doc_id", *also]
     types = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in columns)
     return (dealt.join(spans, "key", "left").select(*columns, "text", F.coalesce("spans", none).alias("spans"))
             .mapInArrow(_remove(columns, as_is), f"{types}, n_words long, n_removed long, kept binary")

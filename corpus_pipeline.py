@@ -25,7 +25,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near duplicates."""
     found = jaccard_join.near_duplicates(docs)
-    return docs.join(found.where("NOT kept").select("doc_id"), "doc_id", "left_anti")
+    return docs.join(found.where("NOT kept").select("doc_id").hint("merge"), "doc_id", "left_anti")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

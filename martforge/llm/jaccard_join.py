@@ -249,7 +249,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, tolerance:
     groups = components(likely).select(F.col("vertex").alias("class"), F.col("component").alias("group"))
     members = stored(groups.join(classes.drop("values"), "class"), "text-groups")
     keys = ["group", "tile_a", "tile_b"]
-    texts = rows.select("key", "text").join(members.select("key", "class", "group", "weight"), "key")
+    # The members grow with the documents, so they are never sent to every task.
+    texts = rows.select("key", "text").join(members.select("key", "class", "group", "weight").hint("merge"), "key")
     sized = tiled(members.select("class", "group"), "group", "class", _TEXT_TILE).drop("group").join(texts, "class")
     links = stored(sized.select(*keys, "part", "class", "weight", "text").repartition(*keys).sortWithinPartitions(*keys)
                    .mapInArrow(_verify(similarity), "class long, links long, root long"), "text-links")

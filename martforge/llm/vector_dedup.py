@@ -21,7 +21,7 @@ from martforge.llm.tables import components, forest, stored, tiled
 from martforge.llm.topk_search import matrix, usable
 
 COSINE = 0.95
-BLOCK_WIDTH = 8
+BLOCK_WIDTH = 16
 #: Width of a grid cell in multiples of a block's radius.
 CELL = 2.5
 TILE_ROWS = 2_048
@@ -69,8 +69,8 @@ def _deal(cosine: float):
                             key = mix(key + axis.astype(np.uint64))
                         yield pa.RecordBatch.from_arrays(
                             [pa.array(key.astype(np.int64)), pa.array(np.full(len(rows), number, np.int32)),
-                             pa.array(np.full(len(rows), not step.any())), *some.take(pa.array(rows)).columns],
-                            ["cell", "block", "at_home", *some.schema.names])
+                             pa.array(np.full(len(rows), not step.any())), some.column("vec").take(pa.array(rows))],
+                            ["cell", "block", "at_home", "vec"])
     return deal
 
 
@@ -138,10 +138,9 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, tile_rows: int = TI
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
     valid = rows.where(F.col("vec_id").isNotNull() & usable(F.col("embedding")) & F.exists("embedding", lambda x: x != 0))
     groups = stored(valid.groupBy("embedding").agg(F.min("vec_id").alias("vec"), F.count("*").alias("weight")), "vectors")
-    dealt = groups.mapInArrow(_deal(cosine), "cell long, block int, at_home boolean, embedding "
-                              f"{groups.schema['embedding'].dataType.simpleString()}, vec long, weight long")
+    dealt = stored(groups.mapInArrow(_deal(cosine), "cell long, block int, at_home boolean, vec long"), "vector-cells")
     keys = ["cell", "tile_a", "tile_b"]
-    links = stored(tiled(stored(dealt, "vector-cells"), "cell", "vec", tile_rows).repartition(*keys)
+    links = stored(tiled(dealt, "cell", "vec", tile_rows).join(groups, "vec").repartition(*keys)
                    .sortWithinPartitions(*keys).mapInArrow(_compare(cosine), "vec long, links long, root long"), "vector-links")
     counts = links.groupBy("vec").agg(F.sum("links").alias("links"))
     parts = components(links.select(F.col("vec").alias("a"), F.col("root").alias("b")))

@@ -17,8 +17,7 @@ COLUMNS = ("text", "lang", "source", "n_chars")
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that a classifier trained on the labelled ones does not reject."""
-    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "toxic")
-    machine = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    machine = toxicity.fit(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
     return toxicity.rate(docs, machine, COLUMNS).where("score < 0.5").drop("score")
 
 

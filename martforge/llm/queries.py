@@ -46,8 +46,7 @@ def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document; a fifth of the documents are held out from training."""
     docs, labels = _documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet")
-    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id").where(_fold(5) != 0)
-    return (toxicity.rate(docs, toxicity.fit(labelled))
+    return (toxicity.rate(docs, toxicity.fit(docs, labels.where(_fold(5) != 0)))
             .select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
 
 

@@ -170,18 +170,19 @@ def train(texts: list[bytes], toxic: np.ndarray, landmarks: int = LANDMARKS, see
     return Machine(combined, float(offset))
 
 
-def fit(labelled: DataFrame, sample: int = SAMPLE) -> Machine:
-    """Train on at most ``sample`` toxic and as many other rows of (doc_id, text, toxic).
+def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Machine:
+    """Train on texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) marks.
 
-    The rows are chosen by a hash of the id, and the first ``SAMPLE_LETTERS`` characters of each
-    are read. Rows without a label or text are left out.
+    At most ``sample`` toxic and as many other labels are used, chosen by a hash of the id, and
+    the first ``SAMPLE_LETTERS`` characters of each text. Null labels and texts are left out.
     """
-    rows = (labelled.where("toxic IS NOT NULL AND text IS NOT NULL")
-            .select(F.xxhash64("doc_id").alias("order"), (F.col("toxic") == 1).alias("toxic"),
-                    F.substring("text", 1, SAMPLE_LETTERS).cast("binary").alias("text")))
-    chosen = [r for kind in (True, False)
-              for r in rows.where(F.col("toxic") == kind).orderBy("order", "text").limit(sample).collect()]
-    return train([bytes(r.text) for r in chosen], np.array([r.toxic for r in chosen], bool))
+    ids = labels.select(F.xxhash64("doc_id").alias("order"), "doc_id", (F.col("toxic") == 1).alias("toxic"))
+    chosen = [ids.where(F.col("toxic") == kind).orderBy("order", "doc_id").limit(sample) for kind in (True, False)]
+    # The sample has a fixed size, so it can go to every task and only its texts come back.
+    rows = (docs.where("text IS NOT NULL").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
+            .select("order", "toxic", F.substring("text", 1, SAMPLE_LETTERS).cast("binary").alias("text")).collect())
+    rows.sort(key=lambda r: (r.order, bytes(r.text)))
+    return train([bytes(r.text) for r in rows], np.array([r.toxic for r in rows], bool))
 
 
 def _score(machine: Machine, kept: list[str]):

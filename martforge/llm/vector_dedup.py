@@ -24,7 +24,9 @@ COSINE = 0.95
 BLOCK_WIDTH = 16
 #: Width of a grid cell in multiples of a block's radius.
 CELL = 2.5
-TILE_ROWS = 2_048
+TILE_ROWS = 8_192
+
+_ROWS_AT_ONCE, _PAIRS_AT_ONCE = 256, 100_000
 
 
 def rotation(width: int, seed: int = 7) -> np.ndarray:
@@ -88,35 +90,51 @@ def _compare(cosine: float):
     return compare
 
 
+def _near(low: np.ndarray, home: np.ndarray, part: np.ndarray, across: bool,
+          budget: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows within a squared distance, the first of them at home and before the second.
+
+    Rows come in slices, so that what is held stays small even if all of them are close.
+    """
+    length, one = (low ** 2).sum(1, keepdims=True), np.ones((len(low), 1), np.float32)
+    left, right = np.hstack([-2 * low, length, one]), np.hstack([low, one, length])
+    everywhere = np.ones(len(low), bool)
+    for mine, others in [(part == p, part != p) for p in np.unique(part)] if across else [(everywhere, everywhere)]:
+        rows, columns = np.flatnonzero(mine & home), np.flatnonzero(others)
+        for at in range(0, len(rows), _ROWS_AT_ONCE):
+            some = rows[at:at + _ROWS_AT_ONCE]
+            later = columns[np.searchsorted(columns, some[0]):]
+            a, b = np.nonzero(left[some] @ right[later].T <= budget)
+            a, b = some[a], later[b]
+            a, b = a[a < b], b[a < b]
+            for start in range(0, len(a), _PAIRS_AT_ONCE):
+                yield a[start:start + _PAIRS_AT_ONCE], b[start:start + _PAIRS_AT_ONCE]
+
+
 def _links(tile: pa.Table, cosine: float) -> Iterator[pa.RecordBatch]:
-    units, ids, weights = _units(tile["embedding"]), tile["vec"].to_numpy(), tile["weight"].to_numpy()
-    width, number = units.shape[1], tile["block"][0].as_py()
+    # A pair meets in the home cells of both vectors; that of the smaller id counts it.
+    order = np.argsort(tile["vec"].to_numpy(), kind="stable")
+    ids, weights, home, part = (tile[c].to_numpy()[order] for c in ("vec", "weight", "at_home", "part"))
+    units, number = _units(tile["embedding"])[order], tile["block"][0].as_py()
+    width = units.shape[1]
     blocks = _blocks(width)
     turned = units @ rotation(width)
-    low = turned[:, blocks[number]].astype(np.float32)
-    length = (low ** 2).sum(1)
-    home = np.flatnonzero(tile["at_home"].to_numpy())
-    budget = _budget(blocks[number], width, cosine)
-    apart = length[home][:, None] + length[None, :] - 2 * (low[home] @ low.T)
-    a, b = np.nonzero(apart <= budget + 1e-5)
-    a = home[a]
-    # A pair meets in the home cells of both vectors; that of the smaller id counts it.
-    keep = ids[a] < ids[b]
-    if tile["tile_a"][0].as_py() != tile["tile_b"][0].as_py():
-        part = tile["part"].to_numpy()
-        keep &= part[a] != part[b]
-    a, b = a[keep], b[keep]
-    linked = np.einsum("ij,ij->i", units[a], units[b]) >= cosine
-    a, b = a[linked], b[linked]
-    # Of the blocks that find a pair, the first one counts it.
-    squares = (turned[a] - turned[b]) ** 2
-    close = np.array([squares[:, x].sum(1) <= _budget(x, width, cosine) for x in blocks[:number + 1]])
-    first = close[number] & ~close[:number].any(0)
-    a, b = a[first], b[first]
-    if len(a):
-        links = np.bincount(a, weights[b], len(ids)) + np.bincount(b, weights[a], len(ids))
+    links, edges = np.zeros(len(ids)), []
+    for a, b in _near(turned[:, blocks[number]].astype(np.float32), home, part,
+                      tile["tile_a"][0].as_py() != tile["tile_b"][0].as_py(), _budget(blocks[number], width, cosine) + 1e-5):
+        linked = (ids[a] < ids[b]) & (np.einsum("ij,ij->i", units[a], units[b]) >= cosine)
+        a, b = a[linked], b[linked]
+        # Of the blocks that find a pair, the first one counts it.
+        squares = (turned[a] - turned[b]) ** 2
+        close = np.array([squares[:, x].sum(1) <= _budget(x, width, cosine) for x in blocks[:number + 1]])
+        first = close[number] & ~close[:number].any(0)
+        a, b = a[first], b[first]
+        if len(a):
+            links += np.bincount(a, weights[b], len(ids)) + np.bincount(b, weights[a], len(ids))
+            edges.append(forest(ids[a], ids[b]))
+    if edges:
         found = np.flatnonzero(links)
-        high, root = forest(ids[a], ids[b])
+        high, root = forest(*map(np.concatenate, zip(*edges)))
         roots = ids[found].copy()
         moved = np.isin(roots, high)
         roots[moved] = root[np.searchsorted(high, roots[moved])]

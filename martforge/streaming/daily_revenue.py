@@ -35,23 +35,23 @@ def _batch_writer(out_dir: str, lateness_days: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         partials, late_sink = _sinks(batch.sparkSession, out_dir)
         late = too_late(lateness_days)
+        batch = batch.persist()  # two writes read it
         partial = (batch.filter(~late).groupBy("store_id", "sale_date")
                    .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity_sold").cast("long").alias("units"),
                         money_sum(line_amount(F.col("quantity_sold"), F.col("unit_price_at_sale"))).alias("revenue")))
         partials.write(partial, batch_id)
         late_sink.write(batch.filter(late).groupBy("store_id", "sale_date")
                         .agg(F.count(F.lit(1)).alias("late_lines")), batch_id)
+        batch.unpersist()
     return write
 
 
 def start_daily_store_revenue(spark: SparkSession, landing_dir: str, products: DataFrame, out_dir: str,
                               checkpoint_dir: str, lateness_days: int = DEFAULT_LATENESS_DAYS,
-                              max_files_per_trigger: int | None = None,
-                              dedup_horizon: str | None = None) -> StreamingQuery:
-    """Start the query. ``products`` is the static product table used to find each store;
-    ``dedup_horizon`` bounds the id state as in ``sales_ingest.deduplicated``."""
+                              max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the query. ``products`` is the static product table used to find each store."""
     stores_of = products.filter(F.col("store_id").isNotNull()).select(F.col("id").alias("product_id"), "store_id")
-    lines = (deduplicated(sales_stream(spark, landing_dir, max_files_per_trigger), dedup_horizon)
+    lines = (deduplicated(sales_stream(spark, landing_dir, max_files_per_trigger))
              .join(stores_of, "product_id"))
     return (lines.writeStream.foreachBatch(_batch_writer(out_dir, lateness_days))
             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())

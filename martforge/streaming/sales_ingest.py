@@ -10,7 +10,6 @@ exactly once across restarts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martforge.sources.schemas import SALES_TRANSACTIONS
@@ -23,28 +22,16 @@ def sales_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: i
     return reader.parquet(landing_dir)
 
 
-def deduplicated(lines: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
-    """Drop repeated sale ids.
-
-    By default every id ever seen stays in the state store, so a copy is dropped however
-    late it comes. With ``dedup_horizon`` (for example ``"90 days"``) an id is remembered
-    only until the stream's recording time has moved that far past it: state stays
-    bounded, and a copy (which repeats its original's ``recorded_at``) arriving later is
-    dropped as late data, which is also exact while the stream arrives in recording order.
-    """
-    if dedup_horizon is None:
-        return lines.dropDuplicates(["id"])
-    # Watermarks need a zoned timestamp; the recording time is read in the session zone.
-    return (lines.withColumn("_event_time", F.col("recorded_at").cast("timestamp"))
-            .withWatermark("_event_time", dedup_horizon).dropDuplicatesWithinWatermark(["id"])
-            .drop("_event_time"))
+def deduplicated(lines: DataFrame) -> DataFrame:
+    """Drop repeated sale ids. Every id ever seen stays in the state store, so a copy is dropped,
+    and a first delivery kept, however late it comes."""
+    return lines.dropDuplicates(["id"])
 
 
 def start_sales_ingest(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
-                       max_files_per_trigger: int | None = None, available_now: bool = True,
-                       dedup_horizon: str | None = None) -> StreamingQuery:
+                       max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start the ingest query; it appends each new sale id to ``table_dir`` exactly once."""
-    lines = deduplicated(sales_stream(spark, landing_dir, max_files_per_trigger), dedup_horizon)
+    lines = deduplicated(sales_stream(spark, landing_dir, max_files_per_trigger))
     writer = (lines.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

@@ -74,11 +74,11 @@ def test_batch_sink_keeps_one_attempt_per_batch(spark, tmp_path):
     assert sorted(r.x for r in sink.compact(str(tmp_path / "compacted")).collect()) == [0, 1, 2, 10, 11]
 
 
-def test_bounded_dedup_horizon_keeps_each_id_once(spark, data_dir, tmp_path):
+def test_first_delivery_is_kept_however_late(spark, data_dir, tmp_path):
     sales = read_table(spark, f"{data_dir}/sf0.001", "sales_transactions")
-    for land in _land(sales, "recorded_at", str(tmp_path / "landing"), 2):
+    for land in reversed(list(_land(sales, "recorded_at", str(tmp_path / "landing"), 2))):
         land()
         start_sales_ingest(spark, str(tmp_path / "landing"), str(tmp_path / "table"), str(tmp_path / "ckpt"),
-                           max_files_per_trigger=1, dedup_horizon="3650 days").awaitTermination()
+                           max_files_per_trigger=1).awaitTermination()
     got = ingested_sales(spark, str(tmp_path / "table"))
     assert got.count() == got.select("id").distinct().count() == distinct_sales(sales).count()

@@ -27,17 +27,14 @@ def ratio_half_away(numerator: Column, denominator: Column, places: int) -> Colu
     """
     x = _whole_cents(numerator) * F.lit(10 ** places).cast(WHOLE)
     d = _whole_cents(denominator)
-    q = F.call_function("div", F.abs(x) * F.lit(2) + F.abs(d), F.abs(d) * F.lit(2))
+    twice, by = F.abs(x) * F.lit(2) + F.abs(d), F.abs(d) * F.lit(2)
+    # Without its remainder the division is exact, and it stays a decimal: `div` gives 64 bits only.
+    q = ((twice - twice % by) / by).cast(WHOLE)
     signed = F.when((x < 0) != (d < 0), -q).otherwise(q)
     scaled = signed.cast(T.DecimalType(38, places)) / F.lit(10 ** places).cast(WHOLE)
     return F.when(d == 0, F.lit(None)).otherwise(scaled.cast(T.DecimalType(38, places)))
 
 
-def round_half_away(c: Column, places: int = 0) -> Column:
-    """Round a double half away from zero (Spark's ``round`` uses HALF_UP on magnitudes)."""
-    return F.round(c, places)
-
-
 def money_sum(c: Column) -> Column:
     """Exact sum of money values as ``decimal(38,2)``."""
     return F.sum(c).cast(T.DecimalType(38, 2))

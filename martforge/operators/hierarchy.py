@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martforge.session import checkpoint_root
+
 
 def _edges(categories: DataFrame) -> DataFrame:
     """(child, parent) for every category whose parent_id names a category."""
@@ -23,6 +25,7 @@ def descendants(categories: DataFrame) -> DataFrame:
 
     A category is never paired with itself, even inside a parent cycle.
     """
+    checkpoint_root(categories.sparkSession)
     edges = _edges(categories).checkpoint()
     found = edges.select(F.col("parent").alias("ancestor_id"), F.col("child").alias("descendant_id"),
                          F.lit(1).alias("depth")).filter(F.col("ancestor_id") != F.col("descendant_id")).checkpoint()
@@ -45,6 +48,7 @@ def paths(categories: DataFrame, separator: str = " > ") -> DataFrame:
 
     A category whose parent_id is null or names no category is a root at depth 1.
     """
+    checkpoint_root(categories.sparkSession)
     ids = categories.select(F.col("id").alias("_pid"))
     rows = categories.select("id", "parent_id", "name")
     roots = (rows.join(ids, F.col("parent_id") == F.col("_pid"), "left_anti")

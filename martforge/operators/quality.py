@@ -124,16 +124,3 @@ def check_type_bounds(tables: Mapping[str, DataFrame], limits: Mapping[str, dict
                 F.lit(table).alias("table_name"), F.col("id").alias("row_id"), F.lit(col).alias("column_name"),
                 length.cast("int").alias("length")))
     return _union(frames, "table_name string, row_id bigint, column_name string, length int", _spark(tables))
-
-
-def violation_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """(table_name, rule, violations) over all five checks, for rules with violations."""
-    parts = [
-        check_not_null(tables).select("table_name", F.concat(F.lit("not_null:"), "column_name").alias("rule")),
-        check_predicate(tables).select("table_name", F.col("rule_name").alias("rule")),
-        check_unique(tables).select("table_name", F.concat(F.lit("unique:"), "column_name").alias("rule")),
-        check_foreign_key(tables).select("table_name", F.concat(F.lit("foreign_key:"), "column_name").alias("rule")),
-        check_type_bounds(tables).select("table_name", F.concat(F.lit("length:"), "column_name").alias("rule")),
-    ]
-    return (reduce(DataFrame.unionByName, parts).groupBy("table_name", "rule")
-            .agg(F.count(F.lit(1)).alias("violations")))

@@ -1,6 +1,6 @@
 """Approximate reports: distinct buyers, price quantiles and the most sold products.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``), quantiles use Spark's
+Distinct counts use HyperLogLog sketches (``hll_sketch_agg``), quantiles use Spark's
 Greenwald-Khanna ``percentile_approx``, and the top products use bounded per-task
 Misra-Gries summaries (``operators.sketches``). Each keeps a fixed amount of state per
 group or task, whatever the input size.
@@ -16,12 +16,8 @@ from martforge.functions.calendar import month_start
 from martforge.operators.sketches import heavy_hitters
 from martforge.sources.tables import Catalog, active_products, distinct_sales, read_table
 
-# Relative standard deviation of the distinct-count sketch: 1% keeps every large estimate
-# well inside a 5% band.
-DISTINCT_RSD = 0.01
-# Below this estimated size a group's buyers are counted exactly: register collisions make
-# a plain sketch lose whole units on tiny groups, and a small group's exact set is bounded.
-SMALL_GROUP = 5000
+# Binary logarithm of the distinct-count sketch's registers: a standard error of 0.8%.
+SKETCH_SIZE = 14
 # Quantile sketch accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10000
 # Counters per task for the top-products summary: error at most N / 2001 lines.
@@ -30,13 +26,10 @@ TOP_CAPACITY = 2000
 PARTNER_SLICES = 64
 
 
-def approx_distinct_buyers(stores: DataFrame, products: DataFrame, sales: DataFrame,
-                           small_group: int = SMALL_GROUP) -> DataFrame:
+def approx_distinct_buyers(stores: DataFrame, products: DataFrame, sales: DataFrame) -> DataFrame:
     """Per (store id, sale month): exact line count and estimated distinct customers.
 
-    Every group gets a HyperLogLog++ estimate; groups estimated below ``small_group``
-    buyers are then counted exactly over their own (bounded) customer sets, as a sparse
-    sketch would be. Large groups are never deduplicated.
+    Every group, small or large, is estimated by one HyperLogLog sketch.
     """
     # Copies are identical, so dropping guest lines before deduplication is exact.
     lines = (distinct_sales(sales.filter(F.col("customer_id").isNotNull()))
@@ -44,20 +37,14 @@ def approx_distinct_buyers(stores: DataFrame, products: DataFrame, sales: DataFr
              .join(stores.select(F.col("id").alias("store_id")), "store_id")
              .select("store_id", month_start(F.col("sale_date")).alias("sale_month"), "customer_id"))
     keys = ["store_id", "sale_month"]
-    estimates = lines.groupBy(*keys).agg(F.count(F.lit(1)).alias("lines"),
-                                         F.approx_count_distinct("customer_id", DISTINCT_RSD).alias("_estimate"))
-    small = estimates.filter(F.col("_estimate") < small_group).select(*keys)
-    exact_small = (lines.join(small, keys, "left_semi").select(*keys, "customer_id").distinct()
-                   .groupBy(*keys).agg(F.count(F.lit(1)).alias("_exact")))
-    return (estimates.join(exact_small, keys, "left")
-            .select(*keys, "lines", F.coalesce(F.col("_exact"), F.col("_estimate")).cast("double")
-                    .alias("approx_buyers")))
+    buyers = F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", F.lit(SKETCH_SIZE)))
+    return lines.groupBy(*keys).agg(F.count(F.lit(1)).alias("lines"), buyers.cast("double").alias("approx_buyers"))
 
 
 def approx_price_quantiles(categories: DataFrame, products: DataFrame) -> DataFrame:
     """Per category: active product count and estimated median and 90th percentile price."""
     rows = active_products(products).join(
-        F.broadcast(categories.select(F.col("id").alias("category_id"))), "category_id")
+        categories.select(F.col("id").alias("category_id")), "category_id")
     q = F.percentile_approx("price", [0.5, 0.9], QUANTILE_ACCURACY)
     return (rows.groupBy("category_id").agg(F.count(F.lit(1)).alias("products"), q.alias("_q"))
             .select("category_id", "products", F.col("_q")[0].cast(T.DecimalType(15, 2)).alias("p50"),

@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.operators.quality import predicate_rules
+from martforge.session import checkpoint_root
 from martforge.sources.schemas import COLUMN_DEFAULTS, REQUIRED_COLUMNS, SOURCE_SCHEMAS, TEXT_LIMITS
-from martforge.sources.storage import VersionedTables, run_together
+from martforge.sources.storage import VersionedTables, new_version, run_together
 from martforge.sources.tables import table_path
 
 CATALOG_TABLES = ("stores", "categories", "products", "inventory")
@@ -93,15 +94,19 @@ def _clean_categories(categories: DataFrame) -> DataFrame:
         if orphaned.isEmpty():
             break
         clean = clean.join(orphaned, "id", "left_anti").checkpoint()
-    bad_parent = base.join(clean.select("id", F.lit(True).alias("_clean")), "id", "left")
-    return bad_parent.withColumn("_reasons", F.when(
-        (F.size("_reasons") == 0) & F.col("_clean").isNull(),
-        F.array(F.lit("foreign_key:parent_id"))).otherwise(F.col("_reasons"))).drop("_clean")
+    checked = _reference_reason(base, "parent_id", clean, "foreign_key:parent_id")
+    reason = F.filter(F.array("_ref_parent_id"), lambda x: x.isNotNull())
+    return checked.withColumn("_reasons", F.concat("_reasons", reason)).drop("_ref_parent_id")
 
 
-def catalog_ingest(spark: SparkSession, source_dir: str, out_root: str, version: str = "1",
+def catalog_ingest(spark: SparkSession, source_dir: str, out_root: str, version: str | None = None,
                    load_time: dt.datetime = LOAD_TIME) -> DataFrame:
-    """Validate and load the four catalogue tables; return rows read, loaded, quarantined."""
+    """Validate and load the four catalogue tables; return rows read, loaded, quarantined.
+
+    Each load is a new version; name one only to resume a load that was stopped.
+    """
+    version = version or new_version()
+    checkpoint_root(spark)
     raw = {n: read_with_defaults(spark, table_path(source_dir, n), n, load_time) for n in CATALOG_TABLES}
     stores = _split(raw["stores"], "stores", []).checkpoint()
     categories = _clean_categories(raw["categories"]).checkpoint()

@@ -31,7 +31,7 @@ def _store_names(stores: DataFrame) -> DataFrame:
 
 def _category_names(categories: DataFrame) -> DataFrame:
     # The category tree has a fixed, small size, so it is broadcast.
-    return F.broadcast(categories.select(F.col("id").alias("category_id"), F.col("name").alias("category_name")))
+    return categories.select(F.col("id").alias("category_id"), F.col("name").alias("category_name"))
 
 
 def inventory_value_by_store(stores: DataFrame, products: DataFrame, inventory: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ clustered fact layout.
 The nightly run has three stages: ingest the catalogue, rebuild the mart from the
 clean catalogue and the raw sales, and refresh the stored summaries. Each stage writes
 into a version folder named after the run and publishes it with one pointer switch;
-a restarted run skips a stage whose pointer already names the run, and inside a stage
+a restarted run skips a stage that the run already published, and inside a stage
 skips tables already committed, so stopping at any point and starting again ends with
 the same tables as an uninterrupted run.
 """
@@ -28,6 +28,8 @@ from martforge.sources.storage import VersionedTables, write_table
 from martforge.sources.tables import Catalog, read_table
 
 DEFAULT_CUTOFF = dt.datetime(2027, 1, 1)
+#: Rows that one task of the clustered layout sorts and writes.
+ROWS_PER_FILE = 2_000_000
 
 
 def _count(df: DataFrame, stage: str, name: str) -> DataFrame:
@@ -39,7 +41,7 @@ def nightly_refresh(spark: SparkSession, tables_dir: str, root: str, run_id: str
     """Run ingest, mart and summaries in order under ``root``; resumable by ``run_id``."""
     catalog_root = f"{root}/catalog"
     catalog_tables = VersionedTables(spark, catalog_root)
-    if catalog_tables.current() != run_id:
+    if not catalog_tables.was_published(run_id):
         catalog_ingest(spark, tables_dir, catalog_root, version=run_id)
     clean = Catalog(stores=catalog_tables.read("stores", run_id),
                     categories=catalog_tables.read("categories", run_id),
@@ -48,19 +50,19 @@ def nightly_refresh(spark: SparkSession, tables_dir: str, root: str, run_id: str
                     sales=read_table(spark, tables_dir, "sales_transactions"))
 
     mart_tables = VersionedTables(spark, f"{root}/mart")
-    if mart_tables.current() != run_id:
+    if not mart_tables.was_published(run_id):
         load_mart(spark, clean, f"{root}/mart", run_id)
     # The stored fact keeps its sale_month partition column, so year filters prune months.
     stored = Mart.read(mart_tables, run_id)
 
     summaries_root = f"{root}/summaries"
-    done = all(VersionedTables(spark, f"{summaries_root}/{n}").current() == run_id for n in SUMMARY_GRAIN)
+    done = all(VersionedTables(spark, f"{summaries_root}/{n}").was_published(run_id) for n in SUMMARY_GRAIN)
     if not done:
         refresh_stored_summaries(spark, clean, stored, summaries_root, version=run_id)
 
     counts = [_count(catalog_tables.read(n, run_id), "ingest", n) for n in CATALOG_TABLES]
     counts += [_count(stored.table(n), "mart", n) for n in MART_TABLES]
-    counts += [_count(read_summary(spark, summaries_root, n), "summaries", n) for n in SUMMARY_GRAIN]
+    counts += [_count(read_summary(spark, summaries_root, n, run_id), "summaries", n) for n in SUMMARY_GRAIN]
     return reduce(DataFrame.unionByName, counts)
 
 
@@ -90,7 +92,7 @@ def insert_new_sales(spark: SparkSession, catalog: Catalog, fact_dir: str,
     return spark.read.parquet(fact_dir).select("transaction_id", "sales_key", "sale_date", "batch")
 
 
-def clustered_fact_layout(fact: DataFrame, table_dir: str, narrow_dir: str, files_per_month: int = 4) -> DataFrame:
+def clustered_fact_layout(fact: DataFrame, table_dir: str, narrow_dir: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Write the fact partitioned by sale month, each file sorted by store and date keys,
     plus a narrow covering copy; return the partitioned table as stored.
 
@@ -98,8 +100,7 @@ def clustered_fact_layout(fact: DataFrame, table_dir: str, narrow_dir: str, file
     sorted files give row groups tight store and date ranges for data skipping.
     """
     laid = fact.withColumn("sale_month", month_start(F.col("sale_date")))
-    months = laid.select("sale_month").distinct().count()
-    laid = (laid.repartitionByRange(max(1, months * files_per_month), "sale_month", "store_key", "time_key")
+    laid = (laid.repartitionByRange(max(1, -(-fact.count() // rows_per_file)), "sale_month", "store_key", "time_key")
             .sortWithinPartitions("sale_month", "store_key", "time_key"))
     laid.write.mode("errorifexists").partitionBy("sale_month").parquet(table_dir)
     stored = laid.sparkSession.read.parquet(table_dir)
@@ -129,7 +130,6 @@ def clustered_fact_layout_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return clustered_fact_layout(mart.fact_sales, f"{work}/fact_sales", f"{work}/fact_sales_narrow")
 
 
-
 CLUSTERED_FACT_LAYOUT_SQL = MART_SQL + """
 select transaction_id, sales_key, store_key, time_key, total_amount, cast(date_trunc('month', sale_date) as date)
 from fact_sales

@@ -45,7 +45,7 @@ def cascade_delete_store(spark: SparkSession, catalog: Catalog, store_ids: list[
 
 
 def cascade_delete_store_job(spark: SparkSession, tables_dir: str, store_ids: list[int] | None = None) -> DataFrame:
-    return cascade_delete_store(spark, Catalog.load(spark, tables_dir), store_ids or [1],
+    return cascade_delete_store(spark, Catalog.load(spark, tables_dir), [1] if store_ids is None else store_ids,
                                 new_work_dir(spark, "cascade"))
 
 

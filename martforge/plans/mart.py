@@ -25,7 +25,7 @@ from martforge.operators.merge import upsert
 from martforge.operators.sequence import number_rows
 from martforge.session import new_work_dir
 from martforge.sources.schemas import DIM_CATEGORY, DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE, MONEY
-from martforge.sources.storage import VersionedTables, run_together, write_table
+from martforge.sources.storage import VersionedTables, new_version, run_together, write_table
 from martforge.sources.tables import Catalog, distinct_sales, read_table
 
 CALENDAR_START = dt.date(2026, 1, 1)
@@ -79,7 +79,7 @@ def store_attributes(stores: DataFrame) -> DataFrame:
 def category_attributes(categories: DataFrame) -> DataFrame:
     """Categories with their parent's name (null when parent_id is null or names none)."""
     parents = categories.select(F.col("id").alias("_pid"), F.col("name").alias("parent_category_name"))
-    return (categories.join(F.broadcast(parents), F.col("parent_id") == F.col("_pid"), "left")
+    return (categories.join(parents, F.col("parent_id") == F.col("_pid"), "left")
             .select(F.col("id").alias("category_id"), F.col("name").alias("category_name"),
                     "parent_category_name", "level"))
 
@@ -101,7 +101,7 @@ def load_dim_category(categories: DataFrame, existing: DataFrame | None = None)
 def product_attributes(products: DataFrame, categories: DataFrame, stores: DataFrame) -> DataFrame:
     """Products with their store and category resolved (both null when the id names none)."""
     store_names = stores.select(F.col("id").alias("_sid"), F.col("name").alias("store_name"))
-    cat_names = F.broadcast(categories.select(F.col("id").alias("_cid"), F.col("name").alias("category_name")))
+    cat_names = categories.select(F.col("id").alias("_cid"), F.col("name").alias("category_name"))
     return (products.join(store_names, F.col("store_id") == F.col("_sid"), "left")
             .join(cat_names, F.col("category_id") == F.col("_cid"), "left")
             .select(F.col("id").alias("product_id"), F.col("name").alias("product_name"), "category_name",
@@ -132,7 +132,7 @@ def load_dim_customer(shoppers: DataFrame, load_time: dt.datetime, existing: Dat
 def product_lookup(dim_product: DataFrame, dim_store: DataFrame, dim_category: DataFrame) -> DataFrame:
     """One row per product: product, store and category keys (null when unresolved)."""
     store_keys = dim_store.select(F.col("store_id").alias("_sid"), "store_key")
-    cat_keys = F.broadcast(dim_category.select(F.col("category_id").alias("_cid"), "category_key"))
+    cat_keys = dim_category.select(F.col("category_id").alias("_cid"), "category_key")
     return (dim_product.select("product_id", "product_key", "store_id", "category_id")
             .join(store_keys, F.col("store_id") == F.col("_sid"), "left")
             .join(cat_keys, F.col("category_id") == F.col("_cid"), "left")
@@ -224,7 +224,7 @@ class Mart:
 def _natural_key_lookup(catalog: Catalog) -> DataFrame:
     """product id -> product, store and category keys when every key is its natural id."""
     store_ids = catalog.stores.select(F.col("id").alias("store_key"))
-    cat_ids = F.broadcast(catalog.categories.select(F.col("id").alias("category_key")))
+    cat_ids = catalog.categories.select(F.col("id").alias("category_key"))
     return (catalog.products.select(F.col("id").alias("_lookup_product_id"), "store_id", "category_id")
             .join(store_ids, F.col("store_id") == F.col("store_key"), "left")
             .join(cat_ids, F.col("category_id") == F.col("category_key"), "left")
@@ -358,8 +358,12 @@ def read_fact(tables: VersionedTables, version: str | None = None) -> DataFrame:
     return tables.read("fact_sales", version).drop("sale_month")
 
 
-def mart_full_load(spark: SparkSession, catalog: Catalog, root: str, version: str = "1") -> DataFrame:
-    """Rebuild the mart from empty into ``root`` and return each published table's row count."""
+def mart_full_load(spark: SparkSession, catalog: Catalog, root: str, version: str | None = None) -> DataFrame:
+    """Rebuild the mart from empty into ``root`` and return each published table's row count.
+
+    Each load is a new version; name one only to resume a load that was stopped.
+    """
+    version = version or new_version()
     tables = load_mart(spark, catalog, root, version)
     stored = Mart(**{n: (read_fact(tables, version) if n == "fact_sales" else tables.read(n, version))
                      for n in MART_TABLES})

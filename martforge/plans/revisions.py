@@ -36,7 +36,7 @@ def apply_product_revisions(dim_product: DataFrame, revisions: DataFrame, stores
     revision nulls overwrite. Revisions of unknown products are ignored.
     """
     store_names = stores.select(F.col("id").alias("_sid"), F.col("name").alias("store_name"))
-    cat_names = F.broadcast(categories.select(F.col("id").alias("_cid"), F.col("name").alias("category_name")))
+    cat_names = categories.select(F.col("id").alias("_cid"), F.col("name").alias("category_name"))
     latest = (latest_revisions(revisions)
               .join(store_names, F.col("_store_ref") == F.col("_sid"), "left")
               .join(cat_names, F.col("_category_ref") == F.col("_cid"), "left")

@@ -37,7 +37,7 @@ def _days(mart: Mart) -> DataFrame:
 
 
 def _categories(mart: Mart) -> DataFrame:
-    return F.broadcast(mart.dim_category.select("category_key", "category_name", "category_id"))
+    return mart.dim_category.select("category_key", "category_name", "category_id")
 
 
 def _stores(mart: Mart) -> DataFrame:

@@ -41,8 +41,8 @@ def store_category_inventory(catalog: Catalog) -> DataFrame:
             .select(F.col("id").alias("product_id"), "store_id", "category_id", "price")
             .join(stock, "product_id")
             .join(catalog.stores.select(F.col("id").alias("store_id"), F.col("name").alias("store_name")), "store_id")
-            .join(F.broadcast(catalog.categories.select(F.col("id").alias("category_id"),
-                                                        F.col("name").alias("category_name"))), "category_id"))
+            .join(catalog.categories.select(F.col("id").alias("category_id"),
+                                                        F.col("name").alias("category_name")), "category_id"))
     return rows.groupBy("store_id", "store_name", "category_id", "category_name").agg(
         F.count("product_id").alias("total_products"), F.sum("_units").cast("long").alias("total_stock"),
         money_sum(line_amount(F.col("_units"), F.col("price"))).alias("total_value"))
@@ -92,8 +92,8 @@ def materialize(spark: SparkSession, name: str, df: DataFrame, root: str, versio
     return stored if not sort_by else stored.orderBy(*sort_by)
 
 
-def read_summary(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return VersionedTables(spark, f"{root}/{name}").read(name)
+def read_summary(spark: SparkSession, root: str, name: str, version: str | None = None) -> DataFrame:
+    return VersionedTables(spark, f"{root}/{name}").read(name, version)
 
 
 def summary_queries(catalog: Catalog, mart: Mart, year: int = 2026) -> dict[str, DataFrame]:

@@ -51,22 +51,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not publish {path}")
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, jpath = _fs(spark, path)
-    if not fs.exists(jpath):
-        return None
-    stream = fs.open(jpath)
-    reader = spark.sparkContext._jvm.java.io.BufferedReader(
-        spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    lines = []
-    line = reader.readLine()
-    while line is not None:
-        lines.append(line)
-        line = reader.readLine()
-    reader.close()
-    return "\n".join(lines)
-
-
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 sort_within: list[str] | None = None) -> None:
     """Write a new Parquet table folder, optionally partitioned and sorted within files.
@@ -125,6 +109,11 @@ def _complete_children(spark: SparkSession, folder: str) -> list[str]:
     return [n for n in names if is_complete(spark, f"{folder}/{n}")]
 
 
+def new_version() -> str:
+    """A name for a load that no earlier load has."""
+    return f"{time.time_ns():020d}"
+
+
 class VersionedTables:
     """A group of tables published together under ``root``.
 
@@ -158,19 +147,29 @@ class VersionedTables:
     def publish(self, version: str) -> None:
         """Make ``version`` current by creating a new, time-ordered marker file.
 
+        A version is published once: running an older load again leaves the current one alone.
+
         Creating a file under a fresh name is atomic on every Hadoop file system, so
         readers see either the previous marker or the new one.
         """
-        write_text(self.spark, f"{self.root}/{PUBLISHED}/{time.time_ns():020d}-{version}", version)
+        if not self.was_published(version):
+            write_text(self.spark, f"{self.root}/{PUBLISHED}/{time.time_ns():020d}-{version}", version)
+
+    def was_published(self, version: str) -> bool:
+        return version in self._published()
 
     def current(self) -> str | None:
+        return next(reversed(self._published()), None)
+
+    def _published(self) -> list[str]:
+        """Versions in the order in which they became current."""
         fs, jpath = _fs(self.spark, f"{self.root}/{PUBLISHED}")
         if not fs.exists(jpath):
-            return None
+            return []
         names = sorted(str(st.getPath().getName()) for st in fs.listStatus(jpath)
                        if not str(st.getPath().getName()).startswith((".", "_"))
                        and ".tmp-" not in str(st.getPath().getName()))
-        return names[-1].split("-", 1)[1] if names else None
+        return [n.split("-", 1)[1] for n in names]
 
     def read(self, name: str, version: str | None = None) -> DataFrame:
         version = version or self.current()

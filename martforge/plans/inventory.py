@@ -30,7 +30,6 @@ def _store_names(stores: DataFrame) -> DataFrame:
 
 
 def _category_names(categories: DataFrame) -> DataFrame:
-    # The category tree has a fixed, small size, so it is broadcast.
     return categories.select(F.col("id").alias("category_id"), F.col("name").alias("category_name"))
 
 

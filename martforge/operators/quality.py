@@ -6,13 +6,15 @@ here as queries that return the violating rows with the rule they break. Each ch
 a filter, an aggregation or an anti-join; none collects rows to the Spark driver.
 
 Every check takes ``tables``: a mapping from table name to DataFrame. Repeated copies of
-a sale line are one row for the row-level checks.
+a sale line are one row for the row-level checks; as copies are equal, only violating lines
+are deduplicated.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +26,19 @@ from martforge.sources.tables import distinct_sales
 SALES = "sales_transactions"
 
 
-def _rows(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
-    return distinct_sales(tables[name]) if name == SALES else tables[name]
+def _once(name: str, rows: DataFrame) -> DataFrame:
+    return distinct_sales(rows) if name == SALES else rows
+
+
+def _violations(tables: Mapping[str, DataFrame], name: str, rules: list[tuple[Column, Column]]) -> DataFrame:
+    """One row per row of a table and rule that it breaks: table_name, row_id and the rule's fields.
+
+    ``rules`` pairs the condition that marks a violation with a struct that describes it. All
+    rules of a table share one scan, and their conditions reach it.
+    """
+    broken = F.array_compact(F.array(*[F.when(condition, described) for condition, described in rules]))
+    rows = tables[name].where(reduce(or_, [condition for condition, _ in rules])).withColumn("_broken", broken)
+    return _once(name, rows).select(F.lit(name).alias("table_name"), F.col("id").alias("row_id"), F.inline("_broken"))
 
 
 def _union(frames: list[DataFrame], empty_schema: str, spark) -> DataFrame:
@@ -41,14 +54,8 @@ def _spark(tables: Mapping[str, DataFrame]):
 def check_not_null(tables: Mapping[str, DataFrame],
                    required: Mapping[str, list[str]] = REQUIRED_COLUMNS) -> DataFrame:
     """(table_name, row_id, column_name) for each required column left null."""
-    frames = []
-    for table, cols in required.items():
-        if table not in tables:
-            continue
-        df = _rows(tables, table)
-        for col in cols:
-            frames.append(df.filter(F.col(col).isNull()).select(
-                F.lit(table).alias("table_name"), F.col("id").alias("row_id"), F.lit(col).alias("column_name")))
+    frames = [_violations(tables, table, [(F.col(c).isNull(), F.struct(F.lit(c).alias("column_name"))) for c in cols])
+              for table, cols in required.items() if table in tables and cols]
     return _union(frames, "table_name string, row_id bigint, column_name string", _spark(tables))
 
 
@@ -67,15 +74,28 @@ def predicate_rules() -> dict[str, tuple[str, Column]]:
 
 def check_predicate(tables: Mapping[str, DataFrame], rules: Mapping[str, tuple[str, Column]] | None = None) -> DataFrame:
     """(table_name, row_id, rule_name) for each row whose rule evaluates to false."""
-    frames = []
-    for rule, (table, cond) in (rules or predicate_rules()).items():
-        if table not in tables:
-            continue
-        frames.append(_rows(tables, table).filter(F.coalesce(~cond, F.lit(False))).select(
-            F.lit(table).alias("table_name"), F.col("id").alias("row_id"), F.lit(rule).alias("rule_name")))
+    by_table: dict[str, list[tuple[Column, Column]]] = {}
+    for rule, (table, holds) in (rules or predicate_rules()).items():
+        if table in tables:
+            by_table.setdefault(table, []).append((~holds, F.struct(F.lit(rule).alias("rule_name"))))
+    frames = [_violations(tables, table, found) for table, found in by_table.items()]
     return _union(frames, "table_name string, row_id bigint, rule_name string", _spark(tables))
 
 
+def check_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Both row-level checks in one scan of each table: (table_name, row_id, rule).
+
+    A rule is ``not_null:`` and the column, or the name of the value rule.
+    """
+    by_table: dict[str, list[tuple[Column, Column]]] = {}
+    for table, cols in REQUIRED_COLUMNS.items():
+        by_table[table] = [(F.col(c).isNull(), F.struct(F.lit(f"not_null:{c}").alias("rule"))) for c in cols]
+    for rule, (table, holds) in predicate_rules().items():
+        by_table.setdefault(table, []).append((~holds, F.struct(F.lit(rule).alias("rule"))))
+    frames = [_violations(tables, table, found) for table, found in by_table.items() if table in tables and found]
+    return _union(frames, "table_name string, row_id bigint, rule string", _spark(tables))
+
+
 def check_unique(tables: Mapping[str, DataFrame], unique: Mapping[str, list[str]] = UNIQUE_COLUMNS) -> DataFrame:
     """(table_name, column_name, key_value, occurrences) for values held by two or more rows.
 
@@ -103,8 +123,8 @@ def check_foreign_key(tables: Mapping[str, DataFrame], keys: list[tuple[str, str
         if child not in tables or parent not in tables:
             continue
         parents = tables[parent].select(F.col("id").alias("_parent_id")).filter(F.col("_parent_id").isNotNull())
-        orphans = (_rows(tables, child).filter(F.col(col).isNotNull())
-                   .join(parents, F.col(col) == F.col("_parent_id"), "left_anti"))
+        orphans = _once(child, tables[child].filter(F.col(col).isNotNull())
+                        .join(parents, F.col(col) == F.col("_parent_id"), "left_anti"))
         frames.append(orphans.select(F.lit(child).alias("table_name"), F.col("id").alias("row_id"),
                                      F.lit(col).alias("column_name"), F.col(col).alias("missing_value")))
     return _union(frames, "table_name string, row_id bigint, column_name string, missing_value bigint",
@@ -113,14 +133,7 @@ def check_foreign_key(tables: Mapping[str, DataFrame], keys: list[tuple[str, str
 
 def check_type_bounds(tables: Mapping[str, DataFrame], limits: Mapping[str, dict[str, int]] = TEXT_LIMITS) -> DataFrame:
     """(table_name, row_id, column_name, length) for text longer than its declared limit."""
-    frames = []
-    for table, cols in limits.items():
-        if table not in tables:
-            continue
-        df = _rows(tables, table)
-        for col, limit in cols.items():
-            length = F.char_length(F.col(col))
-            frames.append(df.filter(length > limit).select(
-                F.lit(table).alias("table_name"), F.col("id").alias("row_id"), F.lit(col).alias("column_name"),
-                length.cast("int").alias("length")))
+    frames = [_violations(tables, table, [
+        (F.char_length(c) > limit, F.struct(F.lit(c).alias("column_name"), F.char_length(c).cast("int").alias("length")))
+        for c, limit in cols.items()]) for table, cols in limits.items() if table in tables and cols]
     return _union(frames, "table_name string, row_id bigint, column_name string, length int", _spark(tables))

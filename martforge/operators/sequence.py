@@ -1,21 +1,22 @@
 """Ordered numbering and running totals that do not funnel a group into one task.
 
 A window ``partitionBy(g).orderBy(o)`` sends every row of a group ``g`` to one task, and
-an unpartitioned window sends the whole table to one task. Here the leading order column
-is cut into value ranges (``buckets``) that are monotone in the order, so each
-(group, range) is its own window partition. Per-range totals are small; a running sum
-over them gives each range its offset, which is added to the in-range running value. The
-result equals the single-window answer exactly, for any choice of ranges; the ranges only
-affect balance.
-
-Range bounds come from the column's minimum, maximum and row count: one small aggregate
-(over the raw source column where the caller passes one) whose numbers become literals
-in the plan. The number of ranges grows with the row count.
+an unpartitioned window sends the whole table to one task. Here the order is cut into
+ranges (``buckets``) that are monotone in it, so each (group, range) is its own window
+partition. Per-range totals are small; a running sum over them gives each range its offset,
+which is added to the in-range running value. The result equals the single-window answer
+exactly, for any choice of ranges; the ranges only affect balance.
+
+Range bounds are approximate quantiles of the first order column, from one aggregate (over
+the raw source table where the caller passes one) whose values become literals in the plan.
+A value common enough to fill several ranges is divided among them by the second order
+column. The number of ranges grows with the row count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,52 +26,75 @@ Order = tuple[str, bool]  # (column, ascending); ascending puts nulls last, desc
 ROWS_PER_RANGE = 5_000_000
 
 
-def _metric(df: DataFrame, name: str) -> Column | None:
-    """A double that never decreases as ``name`` increases, or None if there is none."""
-    dtype = df.schema[name].dataType
-    c = F.col(name)
-    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
-                          T.DoubleType, T.DecimalType)):
-        return c.cast("double")
-    if isinstance(dtype, T.DateType):
-        return F.datediff(c, F.lit("1970-01-01").cast("date")).cast("double")
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("double")
-        return days * 86400.0 + F.hour(c) * 3600.0 + F.minute(c) * 60.0 + F.second(c)
-    return None
+# Types with quantiles and a total order that comparison operators follow.
+_RANGED = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.DecimalType, T.DateType, T.TimestampType,
+           T.TimestampNTZType)
 
 
 def _sort_exprs(order: Sequence[Order]) -> list[Column]:
     return [F.col(n).asc_nulls_last() if asc else F.col(n).desc_nulls_first() for n, asc in order]
 
 
-def _with_bucket(df: DataFrame, lead: Order, buckets: int, bounds_from: DataFrame | None = None) -> DataFrame:
-    """Add ``_bucket``, a value range of the lead order column that follows the order.
+def _quantiles(src: DataFrame, columns: list[str], ranges: int) -> list[list[str]]:
+    """Bounds, as text, that cut each column into ranges of about equally many rows."""
+    def cut(n: int) -> list:
+        shares = [i / n for i in range(1, n)]
+        return list(src.agg(F.count(F.lit(1)), *[
+            F.percentile_approx(c, shares, max(10_000, 100 * n)).cast("array<string>") for c in columns]).first())
 
-    The range bounds come from ``bounds_from`` (any DataFrame holding a superset of the lead
-    column's values, such as the raw source column) or else from ``df`` itself; they only
-    affect balance, never the result.
+    rows, *found = cut(ranges)
+    if rows > ranges * ROWS_PER_RANGE:
+        rows, *found = cut(-(-rows // ROWS_PER_RANGE))
+    return [bounds or [] for bounds in found]
+
+
+def _count_bounds(bounds: list[str], kind: str, counts: Callable[[Column], Column]) -> Column:
+    """How many of the ascending bounds satisfy ``counts``, which holds for a first part of them.
+
+    Whole blocks are counted by their last bound, and then the bounds of one block.
+    """
+    width = isqrt(len(bounds)) + 1
+    blocks = [bounds[at:at + width] for at in range(0, len(bounds), width)]
+    if not blocks:
+        return F.lit(0)
+    whole = F.size(F.filter(F.lit([block[-1] for block in blocks]).cast(f"array<{kind}>"), counts))
+    block = F.get(F.lit(blocks).cast(f"array<array<{kind}>>"), whole)
+    return F.when(whole < len(blocks), whole * width + F.size(F.filter(block, counts))).otherwise(len(bounds))
+
+
+def with_range(df: DataFrame, order: Sequence[Order], ranges: int, bounds_from: DataFrame | None = None) -> DataFrame:
+    """Add ``_bucket``, a range of ``order`` that never decreases along it.
+
+    The range bounds come from ``bounds_from`` (any DataFrame holding a superset of the first
+    order column's values, such as the raw source table, best with the second one too) or else
+    from ``df`` itself; they only affect balance, never the result. Rows that are equal in all
+    order columns share a range.
     """
-    name, asc = lead
-    metric = _metric(df, name)
-    if metric is None or buckets <= 1:
-        return df.withColumn("_bucket", F.lit(0))
     src = df if bounds_from is None else bounds_from
-    src_metric = _metric(src, name)
-    # Three numbers reach the Spark driver; they fix the range width as literals. Large
-    # inputs get more ranges, so no range holds more than about ROWS_PER_RANGE rows
-    # when values spread evenly.
-    lo, hi, rows = src.agg(F.min(src_metric), F.max(src_metric), F.count(F.lit(1))).first()
-    if lo is None:
+    columns = []
+    for name, _ in order[:2]:
+        if name not in src.columns or not isinstance(df.schema[name].dataType, _RANGED):
+            break
+        columns.append(name)
+    if not columns or ranges <= 1:
         return df.withColumn("_bucket", F.lit(0))
-    buckets = max(buckets, -(-rows // ROWS_PER_RANGE))
-    width = max((hi - lo) / buckets, 1e-9)
-    raw = F.greatest(F.least(F.floor((metric - F.lit(lo)) / F.lit(width)), F.lit(buckets - 1)), F.lit(0)).cast("int")
-    if asc:
-        bucket = F.when(F.col(name).isNull(), F.lit(buckets)).otherwise(raw)
-    else:
-        bucket = F.when(F.col(name).isNull(), F.lit(-1)).otherwise(F.lit(buckets - 1) - raw)
-    return df.withColumn("_bucket", bucket)
+    bounds = _quantiles(src, columns, ranges)
+    kinds = [df.schema[c].dataType.simpleString() for c in columns]
+
+    (lead, ascending), last = order[0], len(bounds[0])
+    below = _count_bounds(bounds[0], kinds[0], lambda x: x < F.col(lead))
+    place, places, equal = F.lit(0), 1, F.lit(0)
+    if len(columns) > 1:
+        second, upwards = order[1]
+        places = len(bounds[1]) + 1
+        place = _count_bounds(bounds[1], kinds[1], lambda x: x < F.col(second))
+        place = F.when(F.col(second).isNull(), places - 1 if upwards else 0).otherwise(place if upwards else places - 1 - place)
+        equal = _count_bounds(bounds[0], kinds[0], lambda x: x <= F.col(lead)) - below
+    # The ranges from the first to the last bound equal to a value hold its rows in their order.
+    step = F.floor(place * (equal + 1) / places)
+    bucket = below + step if ascending else step - below - equal
+    nulls = place + last + 1 if ascending else place - last - places
+    return df.withColumn("_bucket", F.when(F.col(lead).isNull(), nulls).otherwise(bucket).cast("int"))
 
 
 def _buckets(df: DataFrame, buckets: int | None) -> int:
@@ -93,7 +117,7 @@ def running_totals(df: DataFrame, values: dict[str, Column], order: Sequence[Ord
     parts = list(partition_by)
     names = list(values)
     staged = df.withColumns({f"_val_{i}": v for i, v in enumerate(values.values())})
-    x = _with_bucket(staged, order[0], _buckets(df, buckets), bounds_from)
+    x = with_range(staged, order, _buckets(df, buckets), bounds_from)
     w = Window.partitionBy(*parts, "_bucket").orderBy(*_sort_exprs(order))
     frame = (w.rangeBetween(Window.unboundedPreceding, Window.currentRow) if ties_share
              else w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -134,13 +158,13 @@ def neighbours(df: DataFrame, value: str, order: Sequence[Order], partition_by:
     """Add the ``value`` of the previous and next row within ``partition_by`` in ``order``.
 
     ``order`` must be ascending and unique within a partition; ``value`` may be null.
-    Rows are windowed per (partition, value range of the lead column); the first and last
+    Rows are windowed per (partition, range of the order); the first and last
     row of a range take their outer neighbour from the nearest non-empty range before or
     after it. Values travel wrapped in a struct, so a null value is told apart from a
     missing neighbour.
     """
     parts = list(partition_by)
-    x = _with_bucket(df, order[0], _buckets(df, buckets), bounds_from).withColumn(
+    x = with_range(df, order, _buckets(df, buckets), bounds_from).withColumn(
         "_wrapped", F.struct(F.col(value).alias("v")))
     w = Window.partitionBy(*parts, "_bucket").orderBy(*_sort_exprs(order))
     x = x.withColumn("_lag", F.lag("_wrapped").over(w)).withColumn("_lead", F.lead("_wrapped").over(w))

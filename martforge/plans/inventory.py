@@ -59,7 +59,8 @@ def price_rank_in_store(stores: DataFrame, products: DataFrame) -> DataFrame:
                      F.col("name").alias("product_name"), "price"))
     prices = items.groupBy("store_id", "price").agg(F.count(F.lit(1)).alias("_n"))
     ranked = running_totals(prices, {"_through": F.col("_n"), "price_dense_rank": F.lit(1).cast("long")},
-                            [("price", False)], ["store_id"], ties_share=False, bounds_from=products.select("price"))
+                            [("price", False)], ["store_id"], ties_share=False,
+                            bounds_from=active_products(products).select("store_id", "price").distinct())
     ranked = ranked.select("store_id", "price",
                            (F.col("_through") - F.col("_n") + 1).cast("int").alias("price_rank"),
                            F.col("price_dense_rank").cast("int"))
@@ -75,7 +76,8 @@ def price_neighbours(categories: DataFrame, products: DataFrame) -> DataFrame:
              .select(F.col("id").alias("product_id"), F.col("name").alias("product_name"), "price", "category_id")
              .join(_category_names(categories), "category_id"))
     out = neighbours(items, "price", [("price", True), ("product_id", True)], ["category_id"],
-                     "cheaper_than_current", "more_expensive_than_current", bounds_from=products.select("price"))
+                     "cheaper_than_current", "more_expensive_than_current",
+                     bounds_from=active_products(products).select("price", F.col("id").alias("product_id")))
     return out.select("category_id", "category_name", "product_id", "product_name", "price",
                       "cheaper_than_current", "more_expensive_than_current")
 
@@ -86,7 +88,7 @@ def product_entry_order(stores: DataFrame, products: DataFrame) -> DataFrame:
              .select("store_id", "store_name", F.col("id").alias("product_id"),
                      F.col("name").alias("product_name"), "created_at"))
     out = number_rows(items, "entry_order", [("created_at", True), ("product_id", True)], ["store_id"],
-                      bounds_from=products.select("created_at"))
+                      bounds_from=products.select("created_at", F.col("id").alias("product_id")))
     return out.withColumn("entry_order", F.col("entry_order").cast("int")).select(
         "store_id", "store_name", "product_id", "product_name", "created_at", "entry_order")
 

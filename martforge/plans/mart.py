@@ -174,13 +174,19 @@ def fact_rows(classified: DataFrame) -> DataFrame:
         "basket_id", "customer_id")
 
 
-def key_fact(rows: DataFrame, sales: DataFrame | None = None) -> DataFrame:
+def written_once(rows: DataFrame) -> DataFrame:
+    """``rows`` written to a new work folder and read from there, for plans that use them repeatedly."""
+    folder = new_work_dir(rows.sparkSession, "rows")
+    write_table(rows, folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
+def key_fact(rows: DataFrame) -> DataFrame:
     """Number fact rows 1..n by ascending transaction id.
 
-    ``sales`` (the raw lines) only supplies the id range used to spread the numbering.
+    Numbering reads ``rows`` more than once, so they should be stored, not a plan over the sales.
     """
-    bounds = None if sales is None else sales.select(F.col("id").alias("transaction_id"))
-    keyed = number_rows(rows, "sales_key", [("transaction_id", True)], bounds_from=bounds)
+    keyed = number_rows(rows, "sales_key", [("transaction_id", True)])
     return keyed.select("sales_key", "product_key", "store_key", "time_key", "category_key", "quantity_sold",
                         "unit_price", "total_amount", "discount_amount", "transaction_id", "sale_date",
                         "basket_id", "customer_id")
@@ -254,6 +260,8 @@ def build_mart(spark: SparkSession, catalog: Catalog, start: dt.date = CALENDAR_
                surrogate_keys: bool = True) -> tuple[Mart, DataFrame]:
     """Build the mart from empty as lazy DataFrames; also return the classified sales.
 
+    The rows of a fact with ``sales_key`` are written to a work folder on first use.
+
     Stored marts number every dimension 1..n by natural key. A report evaluated straight
     from the source tables never shows key values, so it may pass ``surrogate_keys=False``
     (each key equals its natural id, the date key counts days) and ``with_sales_key=False``:
@@ -271,7 +279,7 @@ def build_mart(spark: SparkSession, catalog: Catalog, start: dt.date = CALENDAR_
         lookup = _natural_key_lookup(catalog)
         calendar = dim_time = dim_time()
     classified = classify_sales(catalog.sales, lookup, calendar, lookup_size=catalog.products)
-    fact = key_fact(fact_rows(classified), catalog.sales) if with_sales_key else fact_rows(classified)
+    fact = (lambda: key_fact(written_once(fact_rows(classified)))) if with_sales_key else fact_rows(classified)
     return Mart(dim_time, dim_store, dim_category, dim_product, fact), classified
 
 
@@ -307,6 +315,12 @@ def fact_preview(mart: Mart, n: int = 5) -> DataFrame:
             .orderBy("sales_key"))
 
 
+def first_keyed(rows: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` fact rows with the keys that they have in the whole numbered fact."""
+    head = rows.orderBy("transaction_id").limit(n)
+    return head.withColumn("sales_key", F.row_number().over(Window.orderBy("transaction_id")).cast("long"))
+
+
 def write_mart(spark: SparkSession, mart: Mart, root: str, version: str) -> VersionedTables:
     """Write the five tables into ``version`` and publish it only after all are written.
 
@@ -346,7 +360,7 @@ def load_mart(spark: SparkSession, catalog: Catalog, root: str, version: str,
     def fact() -> DataFrame:
         lookup = product_lookup(dims["dim_product"], dims["dim_store"], dims["dim_category"])
         classified = classify_sales(catalog.sales, lookup, dims["dim_time"], lookup_size=catalog.products)
-        keyed = key_fact(fact_rows(classified), catalog.sales)
+        keyed = key_fact(written_once(fact_rows(classified)))
         return keyed.withColumn("sale_month", month_start(F.col("sale_date")))
     tables.write(version, "fact_sales", fact, partition_by=["sale_month"],
                  sort_within=["sale_month", "store_key", "time_key"])
@@ -403,15 +417,14 @@ def load_fact_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     catalog = Catalog.load(spark, tables_dir)
     lookup = product_lookup(load_dim_product(catalog.products, catalog.categories, catalog.stores),
                             load_dim_store(catalog.stores), load_dim_category(catalog.categories))
-    # Classified lines feed two writes; keep them rather than classify twice.
-    classified = classify_sales(catalog.sales, lookup, build_dim_time(spark), lookup_size=catalog.products).persist()
+    # Classified lines feed the numbering and two writes.
+    classified = written_once(classify_sales(catalog.sales, lookup, build_dim_time(spark), lookup_size=catalog.products))
     work = new_work_dir(spark, "fact")
-    fact = key_fact(fact_rows(classified), catalog.sales)
+    fact = key_fact(fact_rows(classified))
     run_together([
         lambda: write_table(fact.withColumn("sale_month", month_start(F.col("sale_date"))), f"{work}/fact_sales",
                             ["sale_month"], ["sale_month", "store_key", "time_key"]),
         lambda: write_table(dropped_sales(classified), f"{work}/fact_dropped_sales")])
-    classified.unpersist()
     return spark.read.parquet(f"{work}/fact_sales").drop("sale_month")
 
 
@@ -429,7 +442,9 @@ def mart_row_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fact_preview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fact_preview(mart_from_tables(spark, tables_dir))
+    mart = report_mart(spark, tables_dir)
+    return fact_preview(Mart(mart.dim_time, mart.dim_store, mart.dim_category, mart.dim_product,
+                             first_keyed(mart.fact_sales)))
 
 
 # Reference SQL (DuckDB dialect): the mart built from empty with defaults, as CTEs that

@@ -21,11 +21,11 @@ def data_quality_report(spark: SparkSession, tables: dict[str, DataFrame], out_d
                         fail_on: list[str] | None = None) -> DataFrame:
     """Write each check's violation rows under ``out_dir`` and return counts per table and rule.
 
+    Required columns and value rules are checked together, in one scan of each table.
     ``fail_on`` names rules (such as 'not_null:name') that make the run raise when violated.
     """
     checks = {
-        "not_null": quality.check_not_null(tables),
-        "predicate": quality.check_predicate(tables),
+        "rows": quality.check_rows(tables),
         "unique": quality.check_unique(tables),
         "foreign_key": quality.check_foreign_key(tables),
         "type_bounds": quality.check_type_bounds(tables),
@@ -33,8 +33,7 @@ def data_quality_report(spark: SparkSession, tables: dict[str, DataFrame], out_d
     run_together([lambda n=name, r=rows: write_table(r, f"{out_dir}/{n}") for name, rows in checks.items()])
     stored = {name: spark.read.parquet(f"{out_dir}/{name}") for name in checks}
     counts = [
-        stored["not_null"].select("table_name", F.concat(F.lit("not_null:"), "column_name").alias("rule")),
-        stored["predicate"].select("table_name", F.col("rule_name").alias("rule")),
+        stored["rows"].select("table_name", "rule"),
         stored["unique"].select("table_name", F.concat(F.lit("unique:"), "column_name").alias("rule")),
         stored["foreign_key"].select("table_name", F.concat(F.lit("foreign_key:"), "column_name").alias("rule")),
         stored["type_bounds"].select("table_name", F.concat(F.lit("length:"), "column_name").alias("rule")),

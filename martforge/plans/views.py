@@ -4,13 +4,15 @@ A stored summary is a Parquet table plus the DataFrame function that computes it
 goes stale until refreshed. A full refresh recomputes it into a new version folder,
 checks the grain on the written copy, and then switches the pointer, so readers see the
 old or the new copy and never a mix. The monthly store summary can also be refreshed
-incrementally: only the month partitions touched by newly recorded lines are rewritten.
+incrementally: a new layer holds only the groups that newly recorded lines touch.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from martforge.plans.inventory import inventory_snapshot_latest
 from martforge.plans.mart import MART_SQL, Mart, report_mart
 from martforge.plans.sales import monthly_store_category
 from martforge.session import new_work_dir
-from martforge.sources.storage import VersionedTables, check_unique_grain, run_together
+from martforge.sources.storage import VersionedTables, check_unique_grain, new_version, run_together
 from martforge.sources.tables import Catalog, active_products, distinct_sales
 
 D38_2 = T.DecimalType(38, 2)
@@ -123,35 +125,48 @@ def store_lookup(summary: DataFrame, store_name: str) -> DataFrame:
     return summary.filter(F.col("store_name") == F.lit(store_name)).orderBy("year", "month_name", "category_name")
 
 
-def incremental_refresh_monthly_sales(spark: SparkSession, catalog: Catalog, path: str,
+def newest_groups(layers: VersionedTables, name: str) -> DataFrame:
+    """A summary stored in layers: each group as the newest published layer that has it."""
+    rows = reduce(DataFrame.unionByName, [layers.read(name, version).withColumn("_layer", F.lit(number))
+                                          for number, version in enumerate(layers.published())])
+    grain = SUMMARY_GRAIN[name]
+    values = F.struct(*[c for c in rows.columns if c not in (*grain, "_layer")])
+    return rows.groupBy(*grain).agg(F.max_by(values, "_layer").alias("_values")).select(*grain, "_values.*")
+
+
+def incremental_refresh_monthly_sales(spark: SparkSession, catalog: Catalog, root: str,
                                       cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Store the monthly store summary of lines recorded before ``cutoff``, then refresh it
-    for lines recorded at or after ``cutoff`` by rewriting only the touched groups' months.
-
-    The summary is partitioned by ``sale_month``. Groups touched by new lines are
-    recomputed from all lines; the untouched groups of those months are carried over; the
-    replacement rows are checkpointed before the month partitions are overwritten, so the
-    write never reads what it replaces. Months without new lines are not rewritten. The
-    table at ``path`` is created by this call (it must not exist), so only partitions this
-    call wrote are ever replaced.
+    """Store the monthly store summary of lines recorded before ``cutoff`` under ``root``, then
+    refresh it for later lines.
+
+    The refresh recomputes only the (store, month) groups that later lines fall into, reads only
+    their months from the sales, and stores them as a new layer. Nothing stored is rewritten, and
+    a layer counts once it is whole, so readers see the summary before or after the refresh.
     """
+    name = "mv_monthly_sales"
+    layers = VersionedTables(spark, root)
+
+    def add_layer(rows: DataFrame) -> None:
+        version = new_version()
+        layers.write(version, name, lambda: rows)
+        layers.publish(version)
+
     stamp = F.lit(cutoff).cast("timestamp_ntz")
-    first = monthly_sales(catalog.stores, catalog.products, catalog.sales.filter(F.col("recorded_at") < stamp))
-    first.write.mode("errorifexists").partitionBy("sale_month").parquet(path)
-
-    late = resolved_sales(catalog.stores, catalog.products, catalog.sales.filter(F.col("recorded_at") >= stamp))
-    touched = late.select("store_id", "sale_month").distinct()
-    lines = resolved_sales(catalog.stores, catalog.products, catalog.sales).join(
-        touched, ["store_id", "sale_month"], "left_semi")
-    recomputed = _monthly_measures(lines, ["store_id", "store_name", "sale_month"])
-    stored = spark.read.parquet(path)
-    kept = (stored.join(touched.select("sale_month").distinct(), "sale_month", "left_semi")
-            .join(touched, ["store_id", "sale_month"], "left_anti"))
-    replacement = kept.unionByName(recomputed.select(*kept.columns)).checkpoint()
-    (replacement.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("sale_month").parquet(path))
-    return spark.read.parquet(path).select("store_id", "store_name", "sale_month", "total_transactions",
-                                           "total_items_sold", "total_revenue")
+    add_layer(monthly_sales(catalog.stores, catalog.products, catalog.sales.filter(F.col("recorded_at") < stamp)))
+
+    touched = (resolved_sales(catalog.stores, catalog.products, catalog.sales.filter(F.col("recorded_at") >= stamp))
+               .select(F.col("store_id").alias("_store"), F.col("sale_month").alias("_month")).distinct())
+    # One value per calendar month reaches the Spark driver, to narrow the sales scan.
+    months = [row[0] for row in touched.select("_month").distinct().collect()]
+    if months:
+        day = F.col("sale_date")
+        within = reduce(or_, [day.isNull() if month is None else (day >= F.lit(month)) & (day < F.add_months(F.lit(month), 1))
+                              for month in months])
+        lines = resolved_sales(catalog.stores, catalog.products, catalog.sales.filter(within)).join(
+            touched, (F.col("store_id") == F.col("_store")) & F.col("sale_month").eqNullSafe(F.col("_month")), "left_semi")
+        add_layer(_monthly_measures(lines, ["store_id", "store_name", "sale_month"]))
+    return newest_groups(layers, name).select("store_id", "store_name", "sale_month", "total_transactions",
+                                              "total_items_sold", "total_revenue")
 
 
 # Jobs.

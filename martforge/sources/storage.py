@@ -156,12 +156,12 @@ class VersionedTables:
             write_text(self.spark, f"{self.root}/{PUBLISHED}/{time.time_ns():020d}-{version}", version)
 
     def was_published(self, version: str) -> bool:
-        return version in self._published()
+        return version in self.published()
 
     def current(self) -> str | None:
-        return next(reversed(self._published()), None)
+        return next(reversed(self.published()), None)
 
-    def _published(self) -> list[str]:
+    def published(self) -> list[str]:
         """Versions in the order in which they became current."""
         fs, jpath = _fs(self.spark, f"{self.root}/{PUBLISHED}")
         if not fs.exists(jpath):

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from martforge.operators.merge import upsert
-from martforge.operators.sequence import neighbours, number_rows, running_total
+from martforge.operators.sequence import neighbours, number_rows, running_total, with_range
 from martforge.operators.sketches import heavy_hitters
 
 
@@ -59,6 +59,20 @@ def test_neighbours_match_lag_and_lead(spark):
     assert sorted(got.select("id", "prev", "next").collect()) == sorted(want.select("id", "prev", "next").collect())
 
 
+def test_ranges_stay_even_for_skewed_and_common_values(spark):
+    rnd = random.Random(4)
+    # Most prices are low, a few are huge, and a third of them are the same.
+    rows = [(i, 500 if i % 3 == 0 else min(int(100 * rnd.paretovariate(0.4)), 10**12)) for i in range(6000)]
+    df = spark.createDataFrame(pd.DataFrame(rows, columns=["id", "price"]))
+    for ascending in (True, False):
+        order = [("price", ascending), ("id", True)]
+        sizes = [r["count"] for r in with_range(df, order, 20).groupBy("_bucket").count().collect()]
+        assert sum(sizes) == 6000 and max(sizes) <= 3 * 6000 / 20
+        got = number_rows(df, "place", order, buckets=20).orderBy("place").select("id", "place").collect()
+        want = sorted(rows, key=lambda r: (r[1] if ascending else -r[1], r[0]))
+        assert [tuple(r) for r in got] == [(r[0], place) for place, r in enumerate(want, 1)]
+
+
 def test_upsert_keeps_keys_and_numbers_new_rows(spark):
     first = spark.createDataFrame([(30, "c"), (10, "a"), (20, "b")], "nk long, name string")
     dim = upsert(None, first, "key", "nk", ["name"], ["key", "nk", "name"])

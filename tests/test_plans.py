@@ -2,7 +2,9 @@
 
 import pytest
 
+from martforge.operators.quality import check_rows
 from martforge.plans import inventory, sales, views
+from martforge.plans.quality import load_checked_tables
 
 
 def _plan(df) -> str:
@@ -41,6 +43,11 @@ def test_month_filter_reaches_the_sales_scan(spark, data_dir):
     assert "GreaterThanOrEqual(sale_date,2026-08-01)" in scan
 
 
+def test_row_checks_read_the_sales_once(spark, data_dir):
+    plan = _plan(check_rows(load_checked_tables(spark, f"{data_dir}/sf0.001")))
+    assert sum("FileScan" in line and "sales_transactions" in line for line in plan.splitlines()) == 1
+
+
 def _nodes(plan):
     yield plan
     children = plan.children()

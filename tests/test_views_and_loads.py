@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from martforge.plans.mart import report_mart
 from martforge.plans.loads import insert_new_sales, nightly_refresh
 from martforge.plans.views import (incremental_refresh_monthly_sales, materialize, monthly_sales, read_summary,
-                                   refresh_stored_summaries)
+                                   refresh_stored_summaries, resolved_sales)
+from martforge.sources.storage import VersionedTables
 from martforge.sources.tables import Catalog
 from tests.oracle import rows_of_spark
 
@@ -51,26 +52,19 @@ def test_nightly_refresh_rerun_changes_nothing(spark, data_dir, tmp_path):
     assert {r.stage for r in first} == {"ingest", "mart", "summaries"}
 
 
-def test_incremental_refresh_rewrites_only_touched_months(spark, data_dir, tmp_path):
-    import os
-    import re
-
-    from martforge.plans.views import resolved_sales
-
+def test_incremental_refresh_stores_only_touched_groups(spark, data_dir, tmp_path):
     catalog = Catalog.load(spark, f"{data_dir}/odd")
     cutoff = dt.datetime(2026, 12, 20)
-    path = tmp_path / "mv"
-    incremental_refresh_monthly_sales(spark, catalog, str(path), cutoff=cutoff)
-    writers = {}
-    for month in os.listdir(path):
-        if month.startswith("sale_month="):
-            files = [f for f in os.listdir(path / month) if f.startswith("part-")]
-            writers[month.split("=", 1)[1]] = {re.match(r"part-\d+-([0-9a-f-]{36})", f).group(1) for f in files}
-    late = resolved_sales(catalog.stores, catalog.products,
-                          catalog.sales.filter(F.col("recorded_at") >= F.lit(cutoff)))
-    touched = {str(r.sale_month) for r in late.select("sale_month").distinct().collect()}
-    # Files carry the id of the write that made them: untouched months keep the first
-    # write's files, touched months hold only the refresh's files.
-    untouched_jobs = {j for m, js in writers.items() if m not in touched for j in js}
-    touched_jobs = {j for m, js in writers.items() if m in touched for j in js}
-    assert touched and len(untouched_jobs) == 1 and not (untouched_jobs & touched_jobs)
+    incremental_refresh_monthly_sales(spark, catalog, str(tmp_path / "mv"), cutoff=cutoff)
+    layers = VersionedTables(spark, str(tmp_path / "mv"))
+    first, second = [layers.read("mv_monthly_sales", version) for version in layers.published()]
+
+    def groups(df):
+        return {tuple(row) for row in df.select("store_id", "sale_month").distinct().collect()}
+
+    late = catalog.sales.filter(F.col("recorded_at") >= F.lit(cutoff))
+    early = catalog.sales.filter(F.col("recorded_at") < F.lit(cutoff))
+    touched = groups(resolved_sales(catalog.stores, catalog.products, late))
+    assert touched and groups(second) == touched
+    # The first layer stays as it was, also for the groups that changed.
+    assert rows_of_spark(first) == rows_of_spark(monthly_sales(catalog.stores, catalog.products, early))

@@ -20,7 +20,7 @@ SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 #: The same words for Spark's regular expressions; possessive, so it never backtracks.
 WORD_PATTERN = r"[^\x20\x09-\x0D]++"
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _random = np.random.default_rng(20240229)
 _BYTE_CODES = _random.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)

@@ -187,7 +187,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Machine:
 
 def _score(machine: Machine, kept: list[str]):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 1 << 20):
+        for batch in slices(batches, "text", 1 << 18):
             rows, text = pieces(*bytes_of(batch.column("text").fill_null(b"")))
             worst = np.full(batch.num_rows, -1.0 - abs(machine.offset))
             np.maximum.at(worst, text, respond(rows, machine.table))

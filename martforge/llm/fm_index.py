@@ -50,7 +50,8 @@ class FMIndex:
 
     def groups(self, length: int) -> np.ndarray:
         """For each row of the suffix array, the first row whose suffix shares its first ``length`` numbers."""
-        size = 1 << (length.bit_length() - 1)
+        # Sorting ends early once all suffixes differ, and the last ranks then tell them apart.
+        size = min(1 << (length.bit_length() - 1), max(self.equal))
         ranks, shift = self.equal[size], length - size
         later = np.append(ranks, np.full(shift, -1))[shift:]
         first, second = ranks[self.order], later[self.order]

@@ -27,6 +27,7 @@ FREQUENT = 2_000
 #: The most neighbouring windows in a run, so that one step of a search serves many runs.
 RUN_WINDOWS = 64
 
+_BLOCK_ROWS = 1 << 16
 _NEVER = np.iinfo(np.int64).max
 
 
@@ -69,7 +70,8 @@ def _blocks(shard: np.ndarray, settled: bool, *columns: np.ndarray) -> Iterator[
 
 def _list_anchors(shards: int):
     """Blocks of (anchor, document) for each shard. An anchor that several documents of a slice share
-    is settled there; its shard gets one entry without a document."""
+    is settled there: its documents go to a home shard of the slice, and the anchor's shard gets one
+    entry that names this home, as a negative number, instead of a document."""
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             data, offsets = bytes_of(batch.column("text"))
@@ -86,36 +88,60 @@ def _list_anchors(shards: int):
             _, head, count = np.unique(anchor, return_index=True, return_counts=True)
             shared = np.repeat(count > 1, count)
             marks = anchor[head[count > 1]]
+            home = batch.column("key")[0].as_py() % shards
             open_anchor = np.concatenate([anchor[~shared], marks])
-            open_key = np.concatenate([key[~shared], np.zeros(len(marks), np.int64)])
+            open_key = np.concatenate([key[~shared], np.full(len(marks), -1 - home)])
             yield from _blocks((open_anchor % np.uint64(shards * 2) // np.uint64(2)).astype(np.int64), False, open_anchor, open_key)
-            yield from _blocks(key[shared] % shards, True, anchor[shared], key[shared])
+            yield from _blocks(np.full(int(shared.sum()), home), True, anchor[shared], key[shared])
     return listed
 
 
 def _share(frequent: int):
-    """The anchors that several documents have: rows (key, anchor), odd if the anchor is frequent."""
+    """Blocks of the anchors that several documents have, odd if the anchor is frequent. Homes of
+    settled documents get a block of the frequent anchors among theirs, which is not settled."""
     def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
-            for settled, anchor, key in zip(*(batch.column(c).to_pylist() for c in ("settled", "anchor", "key"))):
-                row = np.frombuffer(anchor, np.uint64), np.frombuffer(key, np.int64)
-                if settled:
-                    yield pa.RecordBatch.from_arrays([pa.array(row[1]), pa.array(row[0].view(np.int64))], ["key", "anchor"])
-                else:
-                    held.append(row)
+            yield batch.filter(batch.column("settled"))
+            rows = batch.filter(pc.invert(batch.column("settled")))
+            for shard, anchor, key in zip(*(rows.column(c).to_pylist() for c in ("shard", "anchor", "key"))):
+                held.append((np.frombuffer(anchor, np.uint64), np.frombuffer(key, np.int64)))
         if held:
             anchor, key = map(np.concatenate, zip(*held))
-            order = np.argsort(anchor, kind="stable")
+            order = np.lexsort((key, anchor))
             anchor, key = anchor[order], key[order]
             _, head, count = np.unique(anchor, return_index=True, return_counts=True)
-            marked = np.logical_or.reduceat(key == 0, head)
-            keep = np.repeat((count > 1) | marked, count) & (key != 0)
-            anchor = anchor | np.repeat(count >= frequent, count).astype(np.uint64)
-            yield pa.RecordBatch.from_arrays([pa.array(key[keep]), pa.array(anchor[keep].view(np.int64))], ["key", "anchor"])
+            marked = key[head] < 0
+            keep = np.repeat((count > 1) | marked, count) & (key > 0)
+            often = np.repeat(count >= frequent, count)
+            home = often & (key < 0)
+            home[1:] &= (anchor[1:] != anchor[:-1]) | (key[1:] != key[:-1])
+            yield from _blocks(-1 - key[home], False, anchor[home], key[home])
+            anchor, key = (anchor | often.astype(np.uint64))[keep], key[keep]
+            for at in range(0, len(key), _BLOCK_ROWS):
+                some = slice(at, at + _BLOCK_ROWS)
+                yield from _blocks(np.full(len(key[some]), shard), True, anchor[some], key[some])
     return share
 
 
+def _mark_settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (key, anchor) of all blocks. The frequent anchors of a home come first and mark its settled rows."""
+    often = np.zeros(0, np.uint64)
+    held = []
+    for batch in batches:
+        for settled, anchor, key in zip(*(batch.column(c).to_pylist() for c in ("settled", "anchor", "key"))):
+            anchor = np.frombuffer(anchor, np.uint64)
+            if not settled:
+                held.append(anchor)
+                continue
+            if held:
+                often, held = np.unique(np.concatenate(held)), []
+            if len(often):
+                at = np.minimum(np.searchsorted(often, anchor), len(often) - 1)
+                anchor = anchor | (often[at] == anchor).astype(np.uint64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(key, np.int64)), pa.array(anchor.view(np.int64))], ["key", "anchor"])
+
+
 def _cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of windows with a shared anchor: (route, id, key, start, run)."""
     for batch in slices(batches, "text", 2 << 20):
@@ -261,8 +287,10 @@ def remove_repeated(docs: DataFrame, also: tuple[str, ...] = (), as_is: bool = F
     # A row is known by a positive hash of its id and text, as ids may repeat.
     rows = docs.select("doc_id", *also, text.alias("text"))
     rows = rows.withColumn("key", F.xxhash64("doc_id", "text").bitwiseAND(F.lit(_NEVER - 1)) + 1)
-    shared = (rows.select("key", "text").mapInArrow(_list_anchors(shards), "shard long, settled boolean, anchor binary, key binary")
-              .repartition(shards, "shard").mapInArrow(_share(frequent), "key long, anchor long")
+    blocks = "shard long, settled boolean, anchor binary, key binary"
+    shared = (rows.select("key", "text").mapInArrow(_list_anchors(shards), blocks)
+              .repartition(shards, "shard").mapInArrow(_share(frequent), blocks)
+              .repartition(shards, "shard").sortWithinPartitions("settled").mapInArrow(_mark_settled, "key long, anchor long")
               .groupBy("key").agg(F.collect_set("anchor").alias("anchors")))
     dealt = rows.repartition(shards, "key")
     # Both joins read the same columns, so that the texts are shuffled once.

@@ -57,6 +57,27 @@ def test_removed_passages_equal_brute_force(docs, texts, frequent):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in rows} == expected
 
 
+def test_frequent_passages_meet_across_slices(spark):
+    # Two documents of one partition and one of another share each passage.
+    rng = random.Random(8)
+    passages = [" ".join(rng.choices(WORDS, k=20)) for _ in range(30)]
+    near = [(i + 100 * n, p) for i, p in enumerate(passages) for n in (0, 1)]
+    far = [(i + 200, p) for i, p in enumerate(passages)]
+    df = spark.createDataFrame(spark.sparkContext.parallelize(near + far, 3), "doc_id long, text string")
+    # A broadcast of so few texts would bring all of them into one slice.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = substring_dedup.remove_repeated(df, frequent=1).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert {r.doc_id: r.n_removed for r in rows} == {i: 0 if i < 100 else 20 for i, _ in near + far}
+
+
+def test_single_run_of_distinct_words_repeats_nothing():
+    run = " ".join(WORDS[:20]) + " "
+    assert [len(found) for found in substring_dedup.repeated_windows([run.encode()], np.array([1]))] == [0, 0]
+
+
 def test_near_duplicates_equal_brute_force(docs, texts):
     sets = {}
     for i, text in texts.items():

@@ -1,7 +1,8 @@
-"""Word n-gram model of order two with interpolated modified Kneser-Ney smoothing.
+"""Word n-gram model of order three with interpolated modified Kneser-Ney smoothing.
 
-Tasks count word pairs of their texts and send each shard of the model one sorted block of
-counts, so a frequent pair is a single entry per block. A shard merges its blocks and writes
+Tasks count word triples of their texts and send each shard of the model one sorted block of
+counts, so a frequent triple is a single entry per block. Triples are merged by their first two
+words, then pairs, which count the words seen before them, by their first, then words. A shard writes
 sorted arrays of 64-bit hashes with their counts to the shared work folder. Scoring tasks map
 these files into memory and look up the sorted keys of a slice of text at a time; a file's
 pages are shared by all workers of a machine and never copied into them.
@@ -48,6 +49,14 @@ def pair_key(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(0xD6E8FEB86659FD93) + word)
 
 
+def contexts(before: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Key of the two words before each token; a text begins after two start marks."""
+    earlier = np.empty_like(before)
+    earlier[1:] = before[:-1]
+    earlier[starts[:-1]] = _START
+    return pair_key(earlier, before)
+
+
 def _totals(keys: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
     """Distinct keys in order, and the sums of the values of each."""
     order = np.argsort(keys, kind="stable")
@@ -71,22 +80,31 @@ def _blocks(shard: np.ndarray, columns: dict[str, np.ndarray]) -> Iterator[pa.Re
             ["shard", *columns])
 
 
-def _count_pairs(shards: int):
+def _count_triples(shards: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", COUNT_SLICE):
-            before, word, _ = tokens(*bytes_of(batch.column("text")))
-            # Pairs go to the shard of the word before, sorted by both.
-            order = np.lexsort((word, before))
-            before, word = before[order], word[order]
-            new = np.ones(len(word), bool)
-            new[1:] = (before[1:] != before[:-1]) | (word[1:] != word[:-1])
-            starts = np.flatnonzero(new)
-            counts = np.diff(starts, append=len(word)).astype(np.uint32)
-            before, word = before[starts], word[starts]
-            yield from _blocks(_shard(before, shards), {"before": before, "word": word, "times": counts})
+            before, word, starts = tokens(*bytes_of(batch.column("text")))
+            context = contexts(before, starts)
+            order, heads = _groups(context, word)
+            times = np.diff(heads, append=len(word)).astype(np.uint32)
+            context, before, word = (c[order[heads]] for c in (context, before, word))
+            # Equal words next to each other compress well.
+            shard = _shard(context, shards)
+            order = np.lexsort((before, shard))
+            yield from _blocks(shard[order], {"context": context[order], "before": before[order], "word": word[order],
+                                              "times": times[order]})
     return count
 
 
+def _groups(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order by two columns, and the places in it at which either changes."""
+    order = np.lexsort((second, first))
+    first, second = first[order], second[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (first[1:] != first[:-1]) | (second[1:] != second[:-1])
+    return order, np.flatnonzero(new)
+
+
 def _joined(batches: Iterator[pa.RecordBatch], kinds: dict[str, type]) -> Iterator[tuple[int, list[np.ndarray]]]:
     """Each shard of a partition sorted by shard, with its blocks joined."""
     shard, held = None, []
@@ -114,27 +132,60 @@ def _ranks(counts: np.ndarray, most: int = 4) -> np.ndarray:
     return np.bincount(np.minimum(counts, most + 1), minlength=most + 2)[1:most + 1].astype(np.int64)
 
 
+def _write_counts(folder: str, names: tuple[str, str], shard: int, context: np.ndarray, word: np.ndarray,
+                  times: np.ndarray) -> None:
+    """Write the counts of words after contexts, which come sorted by context, and the totals of each context."""
+    heads = np.flatnonzero(np.diff(context, prepend=context[:1] + np.uint64(1)))
+    few = [np.add.reduceat((times == n) if n < 3 else (times >= 3), heads, dtype=np.int64) for n in (1, 2, 3)]
+    _write_rows(folder, names[0], shard, context[heads], np.stack([np.add.reduceat(times, heads), *few], axis=1))
+    keys = pair_key(context, word)
+    order = np.argsort(keys)
+    _write_rows(folder, names[1], shard, keys[order], times[order, None])
+
+
+def _write_rows(folder: str, name: str, shard: int, keys: np.ndarray, rows: np.ndarray) -> None:
+    """Write sorted keys with their counts. Most were seen once, and of these only the keys are kept."""
+    once = (rows == _once(rows.shape[1])).all(1)
+    _write(folder, f"{name}_once", shard, keys[once])
+    _write(folder, name, shard, keys[~once])
+    _write(folder, f"{name}_stats", shard, rows[~once])
+
+
+def _once(width: int) -> np.ndarray:
+    """Counts of what was seen once: a total of one and one word that came once."""
+    return np.array([1, 1, 0, 0][:width])
+
+
+def _merge_triples(folder: str, shards: int):
+    """Write the triples and the pairs before them; pass on each pair with the number of words before it."""
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.makedirs(folder, exist_ok=True)
+        kinds = {"context": np.uint64, "before": np.uint64, "word": np.uint64, "times": np.uint32}
+        for shard, (context, before, word, times) in _joined(batches, kinds):
+            order, heads = _groups(context, word)
+            times = np.add.reduceat(times[order].astype(np.int64), heads)
+            context, before, word = (c[order[heads]] for c in (context, before, word))
+            _write_counts(folder, ("context", "triple"), shard, context, word, times)
+            _write(folder, "triple_ranks", shard, _ranks(times))
+            order, heads = _groups(before, word)
+            near = np.diff(heads, append=len(word)).astype(np.uint32)
+            times = np.add.reduceat(times[order], heads)
+            before, word = before[order[heads]], word[order[heads]]
+            yield from _blocks(_shard(before, shards), {"before": before, "word": word, "near": near, "times": times})
+    return merge
+
+
 def _merge_pairs(folder: str, shards: int):
     """Write the pairs and the words before them; pass on counts of words and of their neighbours."""
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.makedirs(folder, exist_ok=True)
-        for shard, (before, word, times) in _joined(batches, {"before": np.uint64, "word": np.uint64, "times": np.uint32}):
-            order = np.lexsort((word, before))
-            before, word, times = before[order], word[order], times[order].astype(np.int64)
-            new = np.ones(len(word), bool)
-            new[1:] = (before[1:] != before[:-1]) | (word[1:] != word[:-1])
-            starts = np.flatnonzero(new)
-            before, word, times = before[starts], word[starts], np.add.reduceat(times, starts)
-            heads = np.flatnonzero(np.diff(before, prepend=before[:1] + np.uint64(1)))
-            few = [np.add.reduceat((times == n) if n < 3 else (times >= 3), heads, dtype=np.int64) for n in (1, 2, 3)]
-            _write(folder, "before", shard, before[heads])
-            _write(folder, "before_stats", shard, np.stack([np.add.reduceat(times, heads), *few], axis=1))
-            keys = pair_key(before, word)
-            order = np.argsort(keys)
-            _write(folder, "pair", shard, keys[order])
-            _write(folder, "pair_times", shard, times[order].astype(np.uint32))
+        kinds = {"before": np.uint64, "word": np.uint64, "near": np.uint32, "times": np.int64}
+        for shard, (before, word, near, times) in _joined(batches, kinds):
+            order, heads = _groups(before, word)
+            near, times = (np.add.reduceat(c[order].astype(np.int64), heads) for c in (near, times))
+            before, word = before[order[heads]], word[order[heads]]
+            _write_counts(folder, ("before", "pair"), shard, before, word, near)
             names, seen, neighbours = _totals(word, times, np.ones(len(word), np.int64))
-            ranks = _ranks(times)
+            ranks = _ranks(near)
             for block in _blocks(_shard(names, shards), {"word": names, "times": seen, "neighbours": neighbours}):
                 tally = np.zeros((block.num_rows, 4), np.int64)
                 tally[0] = ranks
@@ -186,6 +237,7 @@ class Model:
     word_ranks: list[int]
     word_many: int
     pair_ranks: list[int]
+    triple_ranks: list[int]
     _open: dict = field(default_factory=dict, repr=False)
 
     def __getstate__(self):
@@ -204,37 +256,59 @@ class Model:
         for number in np.unique(shard).tolist():
             some = slice(bounds[number], bounds[number + 1])
             known = self._file(names[0], number)
-            if known is not None:
+            if known is not None and len(known):
                 at = np.minimum(np.searchsorted(known, keys[some]), len(known) - 1)
                 hit = known[at] == keys[some]
                 out[some][hit] = self._file(names[1], number)[at[hit]].reshape(-1, width)
         return out
 
-    def score(self, before: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """log10 probability of each token after the word before it, and its count in training."""
-        words, word_at = np.unique(word, return_inverse=True)
-        seen, near = self.look_up(("word", "word_stats"), words, _shard(words, self.shards), 2).T
-        cut = discounts(self.word_ranks)
-        kinds = [self.word_ranks[0], self.word_ranks[1], self.word_many]
-        spare = (cut[1:] @ kinds) / self.pairs if self.pairs else 1.0
-        plain = np.maximum(near - cut[np.minimum(near, 3)], 0) / max(self.pairs, 1) + spare / (self.words + 1)
+    def _counts(self, name: str, keys: np.ndarray, shard: np.ndarray, width: int) -> np.ndarray:
+        """Rows of counts for sorted keys, those seen once included."""
+        out = self.look_up((name, f"{name}_stats"), keys, shard, width)
+        bounds = np.searchsorted(shard, np.arange(self.shards + 1))
+        for number in np.unique(shard).tolist():
+            some = slice(bounds[number], bounds[number + 1])
+            known = self._file(f"{name}_once", number)
+            if known is not None and len(known):
+                at = np.minimum(np.searchsorted(known, keys[some]), len(known) - 1)
+                out[some][known[at] == keys[some]] = _once(width)
+        return out
 
+    def _after(self, names: tuple[str, str], ranks: list[int], before: np.ndarray, word: np.ndarray,
+               lower: np.ndarray) -> np.ndarray:
+        """Probability of each word after its context, interpolated with that of the next lower order."""
         context, context_at = np.unique(before, return_inverse=True)
         shard = _shard(context, self.shards)
-        total, *few = self.look_up(("before", "before_stats"), context, shard, 4).T
-        cut = discounts(self.pair_ranks)
+        total, *few = self._counts(names[0], context, shard, 4).T
+        cut = discounts(ranks)
         left = np.where(total > 0, (cut[1:] @ np.array(few)) / np.maximum(total, 1), 1.0)
 
         keys = pair_key(before, word)
         order = np.lexsort((keys, shard[context_at]))
         times = np.empty(len(keys), np.int64)
-        times[order] = self.look_up(("pair", "pair_times"), keys[order], shard[context_at][order], 1)[:, 0]
+        times[order] = self._counts(names[1], keys[order], shard[context_at][order], 1)[:, 0]
         own = np.maximum(times - cut[np.minimum(times, 3)], 0) / np.maximum(total, 1)[context_at]
-        return np.log10(own + left[context_at] * plain[word_at]), seen[word_at]
+        return own + left[context_at] * lower
+
+    def score(self, before: np.ndarray, word: np.ndarray, context: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """log10 probability of each token after the words before it, and its count in training.
+
+        ``context`` has the keys of the two words before; without it only the last one counts.
+        """
+        words, word_at = np.unique(word, return_inverse=True)
+        seen, near = self.look_up(("word", "word_stats"), words, _shard(words, self.shards), 2).T
+        cut = discounts(self.word_ranks)
+        kinds = [self.word_ranks[0], self.word_ranks[1], self.word_many]
+        spare = (cut[1:] @ kinds) / self.pairs if self.pairs else 1.0
+        plain = np.maximum(near - cut[np.minimum(near, 3)], 0) / max(self.pairs, 1) + spare / (self.words + 1)
+        chance = self._after(("before", "pair"), self.pair_ranks, before, word, plain[word_at])
+        if context is not None:
+            chance = self._after(("context", "triple"), self.triple_ranks, context, word, chance)
+        return np.log10(chance), seen[word_at]
 
 
 def train(docs: DataFrame, shards: int | None = None) -> Model:
-    """Count the pairs of all texts of ``docs`` and store the model in the shared work folder.
+    """Count the triples of all texts of ``docs`` and store the model in the shared work folder.
 
     Needs text; null texts count as empty, and every text ends in an end mark. The folder in
     ``spark.checkpoint.dir`` must be mounted on all machines, as only files can be mapped into
@@ -246,23 +320,27 @@ def train(docs: DataFrame, shards: int | None = None) -> Model:
     if scheme not in ("", "file"):
         raise ValueError(f"the model needs a mounted folder in spark.checkpoint.dir, not one in {scheme}:")
     folder = "/" + path.lstrip("/")
-    pairs = (docs.select(F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
-             .mapInArrow(_count_pairs(shards), "shard long, before binary, word binary, times binary"))
+    triples = (docs.select(F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
+               .mapInArrow(_count_triples(shards), "shard long, context binary, before binary, word binary, times binary"))
+    pairs = (triples.repartition(shards, "shard").sortWithinPartitions("shard")
+             .mapInArrow(_merge_triples(folder, shards), "shard long, before binary, word binary, near binary, times binary"))
     words = (pairs.repartition(shards, "shard").sortWithinPartitions("shard")
              .mapInArrow(_merge_pairs(folder, shards), "shard long, word binary, times binary, neighbours binary, "
                                                        "r1 long, r2 long, r3 long, r4 long"))
     sums = (words.repartition(shards, "shard").sortWithinPartitions("shard")
             .mapInArrow(_merge_words(folder), ", ".join(f"{n} long" for n in _SUMS))
             .agg(*(F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in _SUMS)).first())
+    files = [f"{folder}/triple_ranks-{number}.npy" for number in range(shards)]
+    ranks = sum((np.load(file) for file in files if os.path.exists(file)), np.zeros(4, np.int64)).tolist()
     return Model(folder, shards, sums.tokens, sums.words, sums.pairs, [sums.w1, sums.w2, sums.w3, sums.w4], sums.w3_up,
-                 [sums.p1, sums.p2, sums.p3, sums.p4])
+                 [sums.p1, sums.p2, sums.p3, sums.p4], ranks)
 
 
 def _score(model: Model):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SCORE_SLICE):
             before, word, starts = tokens(*bytes_of(batch.column("text")))
-            chance, seen = model.score(before, word)
+            chance, seen = model.score(before, word, contexts(before, starts))
             base = np.log10((seen + 0.5) / (model.tokens + 0.5 * (model.words + 1)))
             at = starts[:-1]
             yield pa.RecordBatch.from_arrays(

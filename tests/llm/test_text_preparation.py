@@ -123,6 +123,20 @@ def test_model_counts_and_sums_to_one(spark, docs, texts):
     assert math.isclose((10 ** chance).sum(), 1, rel_tol=1e-6)
 
 
+def test_scores_depend_on_two_words_before(spark):
+    # Only the word before last tells whether x or y follows m.
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(["a m x", "b m y"] * 20 + ["a m y", "b m x"])], "doc_id long, text string")
+    model = ngram_model.train(df, shards=3)
+    rows = {r.doc_id: r.score for r in ngram_model.score(df, model).collect()}
+    assert rows[0] > rows[40] + 0.5 and rows[1] > rows[41] + 0.5
+    data = b"a m x y b never"
+    _, word, _ = ngram_model.tokens(np.frombuffer(data, np.uint8), np.array([0, len(data)]))
+    for i, j in ((0, 1), (4, 1), (5, 0)):
+        before = np.full(len(word), word[j])
+        chance, _ = model.score(before, word, ngram_model.pair_key(np.full(len(word), word[i]), before))
+        assert math.isclose((10 ** chance).sum(), 1, rel_tol=1e-6)
+
+
 def test_urls_are_split_and_judged(spark):
     urls = ["http://A.Example.org/en/12?x", "https://example.org/es/1", "x://b.com", None, "no url", "http://c.net/q/1#/z",
             "http://notexample.org/es/1", "s://u@h.com?q://a.org/"]

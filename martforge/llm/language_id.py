@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.llm.arrays import bytes_of, slices
@@ -22,8 +22,9 @@ from martforge.llm.arrays import bytes_of, slices
 WINDOW = 192
 WIDTHS = (2, 3, 4)
 FILTERS = 16
-#: The most labelled texts that training reads, one window of each.
+#: Labelled texts that training reads, one window of each, and how many more it may read of a rare language.
 SAMPLE = 6_000
+LEAST = 500
 UNKNOWN = "und"
 
 _WINDOWS_AT_ONCE = 256
@@ -131,17 +132,27 @@ def train(texts: list[bytes], labels: list[str], epochs: int = 8, batch: int = 6
 
 
 def fit(labelled: DataFrame, sample: int = SAMPLE) -> Network | None:
-    """Train on at most ``sample`` rows of (doc_id, text, lang), chosen by a hash of the id.
+    """Train on ``sample`` rows of (doc_id, text, lang), chosen by a hash of the id.
 
+    A language with fewer than ``LEAST`` rows among them gets that many, or all it has.
     One window from a hashed place in each text is read. Rows without a language or text are
     left out; without any row left there is no network.
     """
     place = F.pmod(F.xxhash64("doc_id", F.lit(2)), F.greatest(F.length("text") - WINDOW, F.lit(1))) + 1
     rows = (labelled.where("lang IS NOT NULL AND text IS NOT NULL")
             .select(F.xxhash64("doc_id").alias("order"), "lang",
-                    F.substring(F.col("text"), place.cast("int"), F.lit(WINDOW)).cast("binary").alias("part"))
-            .orderBy("order", "lang", "part").limit(sample).collect())
-    return train([bytes(r.part) for r in rows], [r.lang for r in rows]) if rows else None
+                    F.substring(F.col("text"), place.cast("int"), F.lit(WINDOW)).cast("binary").alias("part")))
+    number = F.row_number().over(Window.partitionBy("lang").orderBy("order", "part"))
+    chosen: dict[str, list] = {}
+    for part in (rows.orderBy("order", "lang", "part").limit(sample),
+                 rows.withColumn("number", number).where(F.col("number") <= LEAST).drop("number")):
+        found: dict[str, list] = {}
+        for row in part.collect():
+            found.setdefault(row.lang, []).append((row.order, row.lang, bytes(row.part)))
+        # Both parts hold the first rows of a language, so the longer one has the other.
+        chosen |= {lang: some for lang, some in found.items() if len(some) > len(chosen.get(lang, []))}
+    taken = sorted(row for some in chosen.values() for row in some)
+    return train([text for _, _, text in taken], [lang for _, lang, _ in taken]) if taken else None
 
 
 def _predict(net: Network):

@@ -208,6 +208,12 @@ def test_languages_of_held_out_documents(spark, data_dir):
     assert {r.lang_pred for r in language_id.identify(odd, net).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(i, "the cat", "en") for i in range(40)] + [(40, "le chat", "fr")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert all(language_id.fit(df, sample=n).languages == ["en", "fr"] for n in (1, 5))
+
+
 def test_insults_are_found_with_gaps():
     rng = random.Random(9)
     plain = [" ".join(rng.choices(["house", "river", "garden", "window", "morning", "letter", "yellow", "simple"], k=40)) for _ in range(200)]

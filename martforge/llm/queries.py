@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.llm import (bpe, jaccard_join, language_id, mixing, ngram_model, substring_dedup, topk_search, toxicity,
+from martforge.llm import (bpe, jaccard_join, language_id, mixing, ngram_model, packing, substring_dedup, topk_search, toxicity,
                            url_templates, vector_dedup)
 
 #: Hosts with path beginnings that are decided beforehand.
@@ -81,3 +81,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words a 5:2:1 mix of the sources takes of each document."""
     return mixing.mix_sources(_documents(spark, tables_dir)).drop("slots", "source")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the tokens of every document go in training sequences of 2048 tokens."""
+    return packing.pack(_documents(spark, tables_dir))

@@ -123,7 +123,8 @@ def prefix_trie(turns: DataFrame, conv_ids: DataFrame | None = None, turn_block:
               .select(*NODE).distinct())
     leaves = sequences.join(longer, NODE, "left_anti").select("conv_id", F.lit(1).alias("leaf"))
 
-    lowest = steps.groupBy(*NODE).agg(F.min("conv_id").alias("low"))
+    # Stored, so that the join reads plain shuffles, which Spark can split where many conversations begin alike.
+    lowest = stored(steps.groupBy(*NODE).agg(F.min("conv_id").alias("low")), "nodes")
     own = F.col("low") == F.col("conv_id")
     owned = steps.join(lowest, NODE).groupBy("conv_id").agg(
         F.min(F.when(own, F.col("depth"))).alias("own_from"), F.min(F.when(own, F.col("before"))).alias("own_before"),

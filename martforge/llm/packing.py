@@ -12,6 +12,8 @@ import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +28,13 @@ END_ID = 0
 TOKENIZER = "byte_bpe_50k.json"
 
 _RANK_BITS = 48
-_BUCKETS = 4096
+_BUCKETS = 512
 _KNOWN_RUNS = 1_000_000
 #: First bytes of the characters among which are white space beyond ASCII.
 _WIDE_SPACE = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+_LETTER = np.isin(np.arange(256), [*b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"])
+#: Signs that often follow a word; no token, a special one neither, has one after a letter.
+_SIGN = np.isin(np.arange(256), [*b".,;:!?"])
 
 
 def read_definition(folder: str | None = None) -> str:
@@ -41,19 +46,24 @@ def read_definition(folder: str | None = None) -> str:
 def run_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """First bytes of runs of text that encode to the same ids alone and in their text.
 
-    A run starts at every text and at white space that follows another character, as no token
-    goes from the one to the other. Where a character may be wide white space there is no cut.
+    A run starts at every text, at white space that follows another character, and at a full
+    stop or the like after a letter, as no token goes from the one to the other. Where the
+    character before may be wide white space there is no cut.
     """
     starts = SPACE[data]
     starts[1:] &= ~SPACE[data[:-1]]
     for back in (2, 3):
         starts[back:] &= ~_WIDE_SPACE[data[:-back]]
+    starts[1:] |= _SIGN[data[1:]] & _LETTER[data[:-1]]
     starts[offsets[:-1][np.diff(offsets) > 0]] = True
     return np.flatnonzero(starts)
 
 
 class RunEncoder:
-    """Token ids by the ``tokenizers`` library, which sees each distinct run of text once."""
+    """Token ids by the ``tokenizers`` library, which sees each distinct run of text once.
+
+    Runs that were seen are known by 64-bit digests.
+    """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
@@ -64,37 +74,42 @@ class RunEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[bytes, int] = {}
+        self.known: dict[int, int] = {}
         self.ends, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and the number of ids before each text."""
         begin = run_starts(data, offsets)
         end = np.append(begin[1:], len(data))[:len(begin)]
-        _, first, run = np.unique(word_hashes(data, begin, end), return_index=True, return_inverse=True)
+        keys, first, run = np.unique(word_hashes(data, begin, end), return_index=True, return_inverse=True)
         if len(self.known) > _KNOWN_RUNS:
             self._forget()
+        number = np.fromiter(map(self.known.get, keys.tolist(), repeat(-1)), np.int64, len(keys))
+        new = np.flatnonzero(number < 0)
+        number[new] = np.arange(len(self.known), len(self.known) + len(new))
+        self.known.update(zip(keys[new].tolist(), number[new].tolist()))
         raw = data.tobytes()
-        runs = [raw[b:e] for b, e in zip(begin[first].tolist(), end[first].tolist())]
-        new = [text for text in runs if text not in self.known]
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-        coded = [e.ids for e in self.library.encode_batch([t.decode("utf-8", "replace") for t in new], add_special_tokens=False)]
-        if coded:
-            self.ids = np.concatenate([self.ids, *(np.array(ids, np.uint32) for ids in coded)])
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in coded])])
-        number = np.array([self.known[text] for text in runs], np.int64)[run] if runs else np.zeros(0, np.int64)
+        texts = [raw[b:e].decode("utf-8", "replace") for b, e in zip(begin[first[new]].tolist(), end[first[new]].tolist())]
+        coded = [e.ids for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(coded), np.uint32))
+        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in coded], dtype=np.int64))
+        number = number[run]
         lengths = self.ends[number + 1] - self.ends[number]
         before = np.concatenate([[0], np.cumsum(lengths)])
         return self.ids[ranges(self.ends[number], lengths)], before[np.searchsorted(begin, offsets)]
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> RunEncoder:
+    """One encoder for all tasks of a worker, with the runs it has seen."""
+    return RunEncoder(definition)
+
+
 def _pieces(definition: str, size: int):
     """Map batches of (doc_id, text) to the pieces of their documents."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in slices(batches, "text"):
-            encoder = encoder or RunEncoder(definition)
-            ids, before = encoder.encode(*bytes_of(batch.column("text")))
+            ids, before = _encoder(definition).encode(*bytes_of(batch.column("text")))
             totals = np.diff(before) + 1
             counts = -(-totals // size)
             row, piece = np.repeat(np.arange(len(totals)), counts), ranges(np.zeros_like(counts), counts)

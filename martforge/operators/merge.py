@@ -10,6 +10,7 @@ order. The caller writes the result to a new location and then switches readers.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -58,3 +59,23 @@ def upsert(existing: DataFrame | None, source: DataFrame, key_col: str, natural_
         F.col("_n_nk").alias(natural_key), *[F.col(f"_n_{c}").alias(c) for c in value_cols])
     fresh = assign_new_keys(fresh, key_col, natural_key, after=existing, bounds_from=bounds_from)
     return kept.select(*columns).unionByName(fresh.select(*columns))
+
+
+def stamp_changes(rows: DataFrame, previous: DataFrame | None, key: str, load_time: dt.datetime, updates: bool = True) -> DataFrame:
+    """Rows of a load with the times at which they came and, if ``updates``, last changed.
+
+    ``etl_created_at`` is the time of the load that inserted the row. ``etl_updated_at`` is that of
+    the last load that inserted it or changed another column; null and a value differ, two nulls
+    don't. ``previous`` is the table as the load before stamped it, or null for a first load.
+    """
+    now = F.lit(load_time).cast("timestamp_ntz")
+    if previous is None:
+        return rows.withColumns({"etl_created_at": now} | ({"etl_updated_at": now} if updates else {}))
+    values = F.struct(*[F.col(c) for c in rows.columns])
+    times = ["etl_created_at", *(["etl_updated_at"] if updates else [])]
+    old = previous.select(F.col(key).alias("_key"), F.struct(*[F.col(c) for c in rows.columns]).alias("_old"), *[F.col(t).alias(f"_{t}") for t in times])
+    joined = rows.withColumn("_new", values).join(old, F.col(key) == F.col("_key"), "left")
+    stamped = {"etl_created_at": F.coalesce("_etl_created_at", now)}
+    if updates:
+        stamped["etl_updated_at"] = F.when(F.col("_new").eqNullSafe(F.col("_old")), F.col("_etl_updated_at")).otherwise(now)
+    return joined.withColumns(stamped).select(*rows.columns, *times)

@@ -178,3 +178,31 @@ def neighbours(df: DataFrame, value: str, order: Sequence[Order], partition_by:
     return (out.withColumn(prev_out, F.coalesce(F.col("_lag"), F.col("_before"))["v"])
             .withColumn(next_out, F.coalesce(F.col("_lead"), F.col("_after"))["v"])
             .drop("_wrapped", "_lag", "_lead", "_before", "_after", "_bucket"))
+
+
+def as_of(rows: DataFrame, versions: DataFrame, key: str, at: str, since: str, buckets: int | None = None) -> DataFrame:
+    """Join each row to the latest version of its ``key`` with ``since`` not after the row's ``at``.
+
+    Rows and versions are ordered together by key and time, the order is cut into ranges, and the
+    last version is carried forward within a range. Only a key that fills several ranges takes its
+    first version of a range from an earlier one. No row meets more than one version, however many
+    a key has. ``at`` and ``since`` share a type and ``since`` is unique within a key; other columns
+    have different names in the two tables. Rows with a null key or time, or without a version, drop.
+    """
+    def events(df: DataFrame, time: str, kind: int) -> DataFrame:
+        own = F.struct(*[F.col(c) for c in df.columns])
+        row, version = (own, F.lit(None)) if kind else (F.lit(None), own)
+        return df.where(F.col(key).isNotNull() & F.col(time).isNotNull()).select(
+            F.col(key).alias("_key"), F.col(time).alias("_at"), F.lit(kind).alias("_kind"), row.alias("_row"), version.alias("_version"))
+
+    both = events(versions, since, 0).unionByName(events(rows, at, 1))
+    x = with_range(both, [("_key", True), ("_at", True)], _buckets(rows, buckets), rows.select(F.col(key).alias("_key"), F.col(at).alias("_at")))
+    w = Window.partitionBy("_key", "_bucket").orderBy("_at", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    x = x.withColumn("_here", F.last("_version", ignorenulls=True).over(w))
+    ends = x.groupBy("_key", "_bucket").agg(F.max_by("_here", F.struct("_at", "_kind")).alias("_last"))
+    earlier = Window.partitionBy("_key").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (ends.select("_key", "_bucket", F.last("_last", ignorenulls=True).over(earlier).alias("_before"))
+               .where("_before IS NOT NULL"))
+    found = (x.where("_kind = 1").join(carried, ["_key", "_bucket"], "left")
+             .withColumn("_version", F.coalesce("_here", "_before")).where("_version IS NOT NULL"))
+    return found.select("_row.*", *[F.col("_version")[c].alias(c) for c in versions.columns if c != key])

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martforge.functions.numeric import money_sum
+from martforge.functions.calendar import month_start
+from martforge.functions.numeric import line_amount, money_sum
 from martforge.plans.mart import MART_SQL, Mart, build_mart, load_dim_customer, report_mart
 from martforge.session import new_work_dir
 from martforge.sources.storage import write_table
-from martforge.sources.tables import Catalog, read_table
+from martforge.sources.tables import Catalog, distinct_sales, read_table
 
 AS_OF = dt.date(2026, 12, 31)
 LOAD_TIME = dt.datetime(2027, 1, 1)
@@ -71,6 +72,30 @@ def _fact_with_customer_key(spark: SparkSession, tables_dir: str) -> tuple[Mart,
     return mart, add_customer_key(mart.fact_sales, dim_customer)
 
 
+def customer_retention(sales: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Buyers, baskets and revenue per month of registration and months since then.
+
+    ``customers`` counts everybody registered in the month, buyers or not. Guests, unknown
+    customers, those without a registration date and sales of months before registration drop.
+    """
+    amount = line_amount(F.col("quantity_sold"), F.col("unit_price_at_sale"))
+    baskets = (distinct_sales(sales).groupBy("customer_id", "basket_id", month_start(F.col("sale_date")).alias("month"))
+               .agg(F.sum(amount).alias("amount")))
+    people = (shoppers.where("registration_date IS NOT NULL")
+              .select(F.col("id").alias("customer_id"), month_start(F.col("registration_date")).alias("registration_month")))
+    since = F.months_between("month", "registration_month").cast("int")
+    seen = (baskets.join(people, "customer_id").withColumn("months_since", since).where("months_since >= 0")
+            .groupBy("registration_month", "months_since")
+            .agg(F.count_distinct("customer_id").alias("buyers"), F.count_distinct("basket_id").alias("baskets"),
+                 money_sum(F.col("amount")).alias("revenue")))
+    sizes = people.groupBy("registration_month").agg(F.count("*").alias("customers"))
+    return seen.join(sizes, "registration_month").select("registration_month", "months_since", "customers", "buyers", "baskets", "revenue")
+
+
+def customer_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customer_retention(read_table(spark, tables_dir, "sales_transactions"), read_table(spark, tables_dir, "shoppers"))
+
+
 def add_customer_key_to_fact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the fact extended with ``customer_key`` and return its key columns."""
     mart, _ = build_mart(spark, Catalog.load(spark, tables_dir))
@@ -145,3 +170,15 @@ select s.age_group, s.city, count(distinct s.id), count(distinct f.basket_id), c
 from fact_sales f join shoppers s on f.customer_id = s.id
 group by s.age_group, s.city
 """
+
+CUSTOMER_RETENTION_SQL = """
+with people as (
+  select id, cast(date_trunc('month', registration_date) as date) as m from shoppers where registration_date is not null
+), lines as (
+  select m, datediff('month', m, sale_date) as since, t.*
+  from (select distinct * from sales_transactions) t join people p on t.customer_id = p.id
+)
+select m, since, (select count(*) from people p where p.m = l.m), count(distinct customer_id), count(distinct basket_id),
+       sum(quantity_sold * unit_price_at_sale)
+from lines l where since >= 0 group by m, since
+"""

@@ -21,10 +21,10 @@ from martforge.functions.calendar import month_start
 from martforge.operators.sequence import number_rows
 from martforge.plans.ingest import CATALOG_TABLES, catalog_ingest
 from martforge.plans.mart import (MART_SQL, MART_TABLES, Mart, build_mart, classify_sales, fact_rows, load_mart,
-                                  product_lookup)
+                                  product_lookup, written_once)
 from martforge.plans.views import SUMMARY_GRAIN, read_summary, refresh_stored_summaries
 from martforge.session import new_work_dir
-from martforge.sources.storage import VersionedTables, write_table
+from martforge.sources.storage import VersionedTables, append_table, path_exists
 from martforge.sources.tables import Catalog, read_table
 
 DEFAULT_CUTOFF = dt.datetime(2027, 1, 1)
@@ -66,29 +66,56 @@ def nightly_refresh(spark: SparkSession, tables_dir: str, root: str, run_id: str
     return reduce(DataFrame.unionByName, counts)
 
 
-def insert_new_sales(spark: SparkSession, catalog: Catalog, fact_dir: str,
-                     cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Load the fact from lines recorded before ``cutoff``, then append later lines.
+def _keys_log(fact_dir: str) -> str:
+    """Where the highest key of each load of a fact is kept, so that none has to look for it."""
+    return f"{fact_dir.rstrip('/')}_last_keys"
+
+
+def _store_load(rows: DataFrame, fact_dir: str, batch: str, load_time: dt.datetime) -> None:
+    spark = rows.sparkSession
+    append_table(rows.withColumns({"sale_month": month_start(F.col("sale_date")), "batch": F.lit(batch),
+                                   "etl_created_at": F.lit(load_time).cast("timestamp_ntz")}), fact_dir, ["sale_month"])
+    loaded = spark.read.parquet(fact_dir).where((F.col("batch") == batch) & (F.col("etl_created_at") == F.lit(load_time).cast("timestamp_ntz")))
+    append_table(loaded.agg(F.max("sales_key").alias("last_key")), _keys_log(fact_dir))
+
+
+def start_fact(mart: Mart, fact_dir: str, load_time: dt.datetime = DEFAULT_CUTOFF) -> None:
+    """Store the fact of ``mart`` as a new table that later loads can append to."""
+    if path_exists(mart.dim_time.sparkSession, fact_dir):
+        raise FileExistsError(fact_dir)
+    _store_load(mart.fact_sales, fact_dir, "initial", load_time)
 
-    Appended lines follow the same load rules, skip ids already in the fact, and take
-    keys after the current maximum in ascending transaction id. Existing fact files are
-    never rewritten: the new rows are written as additional files of the same table.
-    """
-    stamp = F.lit(cutoff).cast("timestamp_ntz")
-    mart, _ = build_mart(spark, catalog.replace(sales=catalog.sales.filter(F.col("recorded_at") < stamp)))
-    first = mart.fact_sales.withColumn("sale_month", month_start(F.col("sale_date"))).withColumn(
-        "batch", F.lit("initial"))
-    write_table(first, fact_dir, partition_by=["sale_month"])
 
+def append_sales(sales: DataFrame, mart: Mart, fact_dir: str, since: dt.datetime, load_time: dt.datetime = DEFAULT_CUTOFF) -> None:
+    """Append the lines recorded from ``since`` on to a stored fact.
+
+    They follow the load's rules, skip ids already in the fact and take keys after its highest in
+    ascending transaction id. Of the stored fact only the months that the lines fall into are read,
+    and their ids and keys only; its files are never rewritten. Appending again changes nothing.
+    """
+    spark = sales.sparkSession
     lookup = product_lookup(mart.dim_product, mart.dim_store, mart.dim_category)
-    later = fact_rows(classify_sales(catalog.sales.filter(F.col("recorded_at") >= stamp), lookup, mart.dim_time))
-    existing = spark.read.parquet(fact_dir)
-    fresh = later.join(existing.select("transaction_id"), "transaction_id", "left_anti").checkpoint()
-    top = existing.agg(F.max("sales_key")).first()[0] or 0
-    appended = number_rows(fresh, "sales_key", [("transaction_id", True)], start=int(top) + 1)
-    (appended.select(*[c for c in existing.columns if c not in ("sale_month", "batch")])
-     .withColumn("sale_month", month_start(F.col("sale_date"))).withColumn("batch", F.lit("appended"))
-     .write.mode("append").partitionBy("sale_month").parquet(fact_dir))
+    late = sales.where(F.col("recorded_at") >= F.lit(since).cast("timestamp_ntz"))
+    later = written_once(fact_rows(classify_sales(late, lookup, mart.dim_time)))
+    # One value per calendar month reaches the Spark driver, to read only those of the fact.
+    months = [row[0] for row in later.select(month_start(F.col("sale_date"))).distinct().collect()]
+    there = spark.read.parquet(fact_dir).where(F.col("sale_month").isin(months)).select("transaction_id", "sales_key")
+    fresh = written_once(later.join(there, "transaction_id", "left_anti"))
+    if fresh.isEmpty():
+        return
+    # A load that stopped before its last key was kept has left rows in these months.
+    keys = there.agg(F.max("sales_key").alias("last_key")).unionByName(spark.read.parquet(_keys_log(fact_dir)))
+    top = keys.agg(F.max("last_key")).first()[0] or 0
+    _store_load(number_rows(fresh, "sales_key", [("transaction_id", True)], start=int(top) + 1), fact_dir, "appended", load_time)
+
+
+def insert_new_sales(spark: SparkSession, catalog: Catalog, fact_dir: str,
+                     cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Load the fact from lines recorded before ``cutoff``, then append later lines."""
+    before = catalog.sales.where(F.col("recorded_at") < F.lit(cutoff).cast("timestamp_ntz"))
+    mart, _ = build_mart(spark, catalog.replace(sales=before))
+    start_fact(mart, fact_dir)
+    append_sales(catalog.sales, mart, fact_dir, cutoff)
     return spark.read.parquet(fact_dir).select("transaction_id", "sales_key", "sale_date", "batch")
 
 

@@ -14,6 +14,7 @@ product lookup and a broadcast join with the bounded calendar.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,6 +32,8 @@ from martforge.sources.tables import Catalog, distinct_sales, read_table
 CALENDAR_START = dt.date(2026, 1, 1)
 CALENDAR_END = dt.date(2026, 12, 31)
 WEEKEND_DAYS = (0, 6)  # Sunday and Saturday
+#: The four days of the Persian new year that are public holidays.
+NEW_YEAR_2026 = tuple(dt.date(2026, 3, day) for day in range(21, 25))
 MART_TABLES = ("dim_product", "dim_store", "dim_time", "dim_category", "fact_sales")
 DROP_REASONS = ("unknown_product", "unknown_store", "unknown_category", "outside_calendar", "bad_quantity")
 
@@ -42,7 +45,7 @@ def _cols(schema: T.StructType) -> list[str]:
 # Dimensions.
 
 def calendar_days(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END,
-                  weekend_days: tuple[int, ...] = WEEKEND_DAYS) -> DataFrame:
+                  weekend_days: tuple[int, ...] = WEEKEND_DAYS, holidays: Iterable[dt.date] = ()) -> DataFrame:
     """Calendar attributes of every day from ``start`` to ``end`` (no key)."""
     days = spark.range(1).select(
         F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("interval 1 day"))).alias("full_date"))
@@ -50,16 +53,20 @@ def calendar_days(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.
     return days.select(
         "full_date", F.year(d).alias("year"), F.quarter(d).alias("quarter"), F.month(d).alias("month"),
         month_name(d).alias("month_name"), F.dayofmonth(d).alias("day"), day_of_week(d).alias("day_of_week"),
-        day_name(d).alias("day_name"), day_of_week(d).isin(*weekend_days).alias("is_weekend"))
+        day_name(d).alias("day_name"), day_of_week(d).isin(*weekend_days).alias("is_weekend"),
+        d.isin(*holidays).alias("is_holiday"))
 
 
 def build_dim_time(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END,
-                   weekend_days: tuple[int, ...] = WEEKEND_DAYS, existing: DataFrame | None = None) -> DataFrame:
+                   weekend_days: tuple[int, ...] = WEEKEND_DAYS, existing: DataFrame | None = None,
+                   holidays: Iterable[dt.date] = ()) -> DataFrame:
     """One row per day from ``start`` to ``end``; dates already in ``existing`` are kept.
 
+    ``holidays`` are public holidays; repeated ones and those outside the calendar have no effect.
+
     The calendar has one row per day, so its size is bounded by the date range.
     """
-    rows = calendar_days(spark, start, end, weekend_days)
+    rows = calendar_days(spark, start, end, weekend_days, holidays)
     offset = 0
     if existing is not None:
         rows = rows.join(existing.select("full_date"), "full_date", "left_anti")
@@ -67,10 +74,18 @@ def build_dim_time(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt
     # One row per day: the calendar is bounded by its date range, so one window numbers it.
     keyed = rows.withColumn("time_key", (F.row_number().over(Window.orderBy("full_date")) + offset).cast("long"))
     keyed = keyed.select("time_key", "full_date", "year", "quarter", "month", "month_name", "day",
-                         "day_of_week", "day_name", "is_weekend")
+                         "day_of_week", "day_name", "is_weekend", "is_holiday")
     return keyed if existing is None else existing.unionByName(keyed)
 
 
+def sales_calendar(sales: DataFrame, holidays: Iterable[dt.date] = ()) -> DataFrame:
+    """The calendar of all years with sales, from the first day of the first to the last of the last."""
+    first, last = sales.agg(F.min("sale_date"), F.max("sale_date")).first()
+    if first is None:
+        return build_dim_time(sales.sparkSession, holidays=holidays).limit(0)
+    return build_dim_time(sales.sparkSession, first.replace(month=1, day=1), last.replace(month=12, day=31), holidays=holidays)
+
+
 def store_attributes(stores: DataFrame) -> DataFrame:
     return stores.select(F.col("id").alias("store_id"), F.col("name").alias("store_name"),
                          "address", "phone", "created_at")
@@ -386,6 +401,12 @@ def mart_full_load(spark: SparkSession, catalog: Catalog, root: str, version: st
 
 # Jobs.
 
+def build_dim_time_job(spark: SparkSession, tables_dir: str, holidays: Iterable[dt.date] = NEW_YEAR_2026) -> DataFrame:
+    out = f"{new_work_dir(spark, 'dim')}/dim_time"
+    write_table(sales_calendar(read_table(spark, tables_dir, "sales_transactions"), holidays), out)
+    return spark.read.parquet(out)
+
+
 def load_dim_store_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = f"{new_work_dir(spark, 'dim')}/dim_store"
     write_table(load_dim_store(read_table(spark, tables_dir, "stores")), out)
@@ -514,3 +535,13 @@ select row_number() over (order by id) as customer_key, id as customer_id, full_
        age_group, timestamp '2027-01-01 00:00:00' as etl_created_at
 from shoppers
 """
+
+BUILD_DIM_TIME_SQL = """
+with days as (
+  select cast(unnest(generate_series(date_trunc('year', min(sale_date)), date_trunc('year', max(sale_date)) + interval 1 year - interval 1 day,
+                                     interval 1 day)) as date) as d from sales_transactions
+)
+select row_number() over (order by d), d, year(d), quarter(d), month(d), rpad(monthname(d), 9, ' '), day(d), dayofweek(d),
+       rpad(dayname(d), 9, ' '), dayofweek(d) in (0, 6), d between date '2026-03-21' and date '2026-03-24'
+from days
+"""

@@ -125,48 +125,74 @@ def store_lookup(summary: DataFrame, store_name: str) -> DataFrame:
     return summary.filter(F.col("store_name") == F.lit(store_name)).orderBy("year", "month_name", "category_name")
 
 
+#: Begins the name of a layer that holds every group, so that readers need none before it.
+WHOLE = "whole-"
+
+
 def newest_groups(layers: VersionedTables, name: str) -> DataFrame:
     """A summary stored in layers: each group as the newest published layer that has it."""
+    versions = layers.published()
+    start = max(number for number, version in enumerate(versions) if version.startswith(WHOLE))
     rows = reduce(DataFrame.unionByName, [layers.read(name, version).withColumn("_layer", F.lit(number))
-                                          for number, version in enumerate(layers.published())])
+                                          for number, version in enumerate(versions[start:])])
     grain = SUMMARY_GRAIN[name]
     values = F.struct(*[c for c in rows.columns if c not in (*grain, "_layer")])
     return rows.groupBy(*grain).agg(F.max_by(values, "_layer").alias("_values")).select(*grain, "_values.*")
 
 
-def incremental_refresh_monthly_sales(spark: SparkSession, catalog: Catalog, root: str,
-                                      cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Store the monthly store summary of lines recorded before ``cutoff`` under ``root``, then
-    refresh it for later lines.
+def _add_layer(layers: VersionedTables, name: str, rows: DataFrame, whole: bool = False) -> None:
+    version = (WHOLE if whole else "") + new_version()
+    layers.write(version, name, lambda: rows)
+    layers.publish(version)
 
-    The refresh recomputes only the (store, month) groups that later lines fall into, reads only
-    their months from the sales, and stores them as a new layer. Nothing stored is rewritten, and
-    a layer counts once it is whole, so readers see the summary before or after the refresh.
-    """
-    name = "mv_monthly_sales"
-    layers = VersionedTables(spark, root)
 
-    def add_layer(rows: DataFrame) -> None:
-        version = new_version()
-        layers.write(version, name, lambda: rows)
-        layers.publish(version)
+def store_monthly_sales(catalog: Catalog, root: str) -> None:
+    """Store the monthly store summary of all sales of ``catalog`` under ``root``."""
+    layers = VersionedTables(catalog.sales.sparkSession, root)
+    _add_layer(layers, "mv_monthly_sales", monthly_sales(catalog.stores, catalog.products, catalog.sales), whole=True)
 
-    stamp = F.lit(cutoff).cast("timestamp_ntz")
-    add_layer(monthly_sales(catalog.stores, catalog.products, catalog.sales.filter(F.col("recorded_at") < stamp)))
 
-    touched = (resolved_sales(catalog.stores, catalog.products, catalog.sales.filter(F.col("recorded_at") >= stamp))
+def refresh_monthly_sales(catalog: Catalog, root: str, since: dt.datetime) -> None:
+    """Bring a stored monthly store summary up to date with lines recorded from ``since`` on.
+
+    Only the (store, month) groups that these lines fall into are computed again, from the sales of
+    their months, and stored as a new layer. Nothing stored is read or rewritten, and a layer
+    counts once it is whole, so readers see the summary before or after the refresh.
+    """
+    late = catalog.sales.where(F.col("recorded_at") >= F.lit(since).cast("timestamp_ntz"))
+    touched = (resolved_sales(catalog.stores, catalog.products, late)
                .select(F.col("store_id").alias("_store"), F.col("sale_month").alias("_month")).distinct())
     # One value per calendar month reaches the Spark driver, to narrow the sales scan.
     months = [row[0] for row in touched.select("_month").distinct().collect()]
-    if months:
-        day = F.col("sale_date")
-        within = reduce(or_, [day.isNull() if month is None else (day >= F.lit(month)) & (day < F.add_months(F.lit(month), 1))
-                              for month in months])
-        lines = resolved_sales(catalog.stores, catalog.products, catalog.sales.filter(within)).join(
-            touched, (F.col("store_id") == F.col("_store")) & F.col("sale_month").eqNullSafe(F.col("_month")), "left_semi")
-        add_layer(_monthly_measures(lines, ["store_id", "store_name", "sale_month"]))
-    return newest_groups(layers, name).select("store_id", "store_name", "sale_month", "total_transactions",
-                                              "total_items_sold", "total_revenue")
+    if not months:
+        return
+    day = F.col("sale_date")
+    within = reduce(or_, [day.isNull() if month is None else (day >= F.lit(month)) & (day < F.add_months(F.lit(month), 1))
+                          for month in months])
+    lines = resolved_sales(catalog.stores, catalog.products, catalog.sales.filter(within)).join(
+        touched, (F.col("store_id") == F.col("_store")) & F.col("sale_month").eqNullSafe(F.col("_month")), "left_semi")
+    _add_layer(VersionedTables(catalog.sales.sparkSession, root), "mv_monthly_sales",
+               _monthly_measures(lines, ["store_id", "store_name", "sale_month"]))
+
+
+def merge_monthly_sales(spark: SparkSession, root: str) -> None:
+    """Merge all layers of a stored monthly store summary into one, so that readers read one."""
+    layers = VersionedTables(spark, root)
+    _add_layer(layers, "mv_monthly_sales", newest_groups(layers, "mv_monthly_sales"), whole=True)
+
+
+def read_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
+    return newest_groups(VersionedTables(spark, root), "mv_monthly_sales").select(
+        "store_id", "store_name", "sale_month", "total_transactions", "total_items_sold", "total_revenue")
+
+
+def incremental_refresh_monthly_sales(spark: SparkSession, catalog: Catalog, root: str,
+                                      cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Store the monthly store summary of lines recorded before ``cutoff``, then refresh it for later ones."""
+    before = catalog.sales.where(F.col("recorded_at") < F.lit(cutoff).cast("timestamp_ntz"))
+    store_monthly_sales(catalog.replace(sales=before), root)
+    refresh_monthly_sales(catalog, root, cutoff)
+    return read_monthly_sales(spark, root)
 
 
 # Jobs.

@@ -45,6 +45,7 @@ STAGING_RAW_IMPORTS = _struct(
     ("status", T.StringType()), ("error_message", T.StringType()), ("imported_at", TS),
     ("processed_at", TS),
 )
+IMPORT_STORES = _struct(("import_id", T.LongType()), ("store_id", T.LongType()))
 SHOPPERS = _struct(
     ("id", T.LongType()), ("full_name", T.StringType()), ("email", T.StringType()),
     ("city", T.StringType()), ("registration_date", T.DateType()), ("age_group", T.StringType()),
@@ -71,6 +72,7 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "product_revisions": PRODUCT_REVISIONS,
     "inventory": INVENTORY,
     "staging_raw_imports": STAGING_RAW_IMPORTS,
+    "import_stores": IMPORT_STORES,
     "shoppers": SHOPPERS,
     "sales_transactions": SALES_TRANSACTIONS,
     "query_activity": QUERY_ACTIVITY,
@@ -82,7 +84,7 @@ DIM_TIME = _struct(
     ("time_key", T.LongType()), ("full_date", T.DateType()), ("year", T.IntegerType()),
     ("quarter", T.IntegerType()), ("month", T.IntegerType()), ("month_name", T.StringType()),
     ("day", T.IntegerType()), ("day_of_week", T.IntegerType()), ("day_name", T.StringType()),
-    ("is_weekend", T.BooleanType()),
+    ("is_weekend", T.BooleanType()), ("is_holiday", T.BooleanType()),
 )
 DIM_STORE = _struct(
     ("store_key", T.LongType()), ("store_id", T.LongType()), ("store_name", T.StringType()),

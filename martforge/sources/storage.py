@@ -55,8 +55,12 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 sort_within: list[str] | None = None) -> None:
     """Write a new Parquet table folder, optionally partitioned and sorted within files.
 
-    The folder must not exist yet: nothing already at ``path`` is replaced or removed.
+    The folder must not exist yet: nothing already at ``path`` is replaced or removed. Rows of one
+    table partition are brought together first, in tasks of even size, so that each task writes
+    few files.
     """
+    if partition_by:
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     if sort_within:
         df = df.sortWithinPartitions(*sort_within)
     writer = df.write.mode("errorifexists")

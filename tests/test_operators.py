@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from martforge.operators.merge import upsert
-from martforge.operators.sequence import neighbours, number_rows, running_total, with_range
+from martforge.operators.sequence import as_of, neighbours, number_rows, running_total, with_range
 from martforge.operators.sketches import heavy_hitters
 
 
@@ -95,3 +95,19 @@ def test_heavy_hitters_error_bound(spark):
     assert abs(est[7] - exact[7]) <= bound
     for item, count in est.items():
         assert 0 <= exact[item] - count <= bound
+
+
+def test_as_of_takes_the_latest_version(spark):
+    rnd = random.Random(2)
+    # One hot key fills several ranges; key 8 has no version, and some times and keys are null.
+    rows = [(i, rnd.choice([1, 1, 1, 1, 2, 3, 8, None]), rnd.choice([None, *range(100)])) for i in range(500)]
+    versions = [(k, t, None if t % 5 == 0 else f"{k}-{t}") for k in (1, 2, 3) for t in rnd.sample(range(100), 12)]
+    latest = {k: sorted((t, v) for g, t, v in versions if g == k) for k in (1, 2, 3)}
+    want = set()
+    for i, k, t in rows:
+        before = [] if t is None else [(s, v) for s, v in latest.get(k, []) if s <= t]
+        want |= {(i, k, t, *before[-1])} if before else set()
+    for buckets in (1, 7):
+        got = as_of(spark.createDataFrame(rows, "id long, k long, t long"), spark.createDataFrame(versions, "k long, since long, v string"),
+                    "k", "t", "since", buckets)
+        assert set(map(tuple, got.collect())) == want and got.count() == len(want)

@@ -6,7 +6,7 @@ scale. Order is checked separately; here rows are compared as multisets.
 
 import pytest
 
-from martforge.plans import (approximate, catalog_tree, customers, inventory, loads, maintenance, mart, operations,
+from martforge.plans import (approximate, catalog_tree, changes, customers, history, inventory, loads, maintenance, mart, operations,
                              quality, revisions, sales, views)
 from tests.oracle import assert_same, duck
 
@@ -35,6 +35,8 @@ CASES = [
     (catalog_tree, "delete_category_subtree"),
     (maintenance, "cascade_delete_store"),
     (customers, "customer_segment_sales"), (inventory, "stock_snapshot_mismatch"),
+    (history, "load_product_history"), (history, "sales_as_sold"), (mart, "build_dim_time"), (customers, "customer_retention"),
+    (changes, "mart_change_extract"),
     (approximate, "bought_together_per_product"), (views, "store_inventory_turnover"),
 ]
 

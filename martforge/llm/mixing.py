@@ -108,8 +108,15 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     words are never taken. Null sources are one source. Repeated rows count each for itself.
     An empty table gives no rows. The same rows give the same mix in any partitioning.
     """
-    order = F.xxhash64(F.lit(seed), F.col("doc_id"))
-    sized = stored(docs.select("doc_id", "source", word_count("text").alias("size"), order.alias("place"))
+    return mix_sizes(docs.select("doc_id", "source", word_count("text").alias("size")), weights, share, repeats, block_words, seed)
+
+
+def mix_sizes(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE,
+              repeats: float = REPEATS, block_words: int = BLOCK_WORDS, seed: int = 0) -> DataFrame:
+    """The same for documents whose words are counted: rows (doc_id, source, size)."""
+    # Equal rows are told apart by a number, which is stored with them.
+    sized = stored(sizes.select("doc_id", "source", "size", F.xxhash64(F.lit(seed), F.col("doc_id")).alias("place"),
+                                F.monotonically_increasing_id().alias("row"))
                    .withColumn("bucket", F.pmod(F.col("place"), F.lit(_DOCUMENT_BUCKETS))), "mix-sizes")
     targets = stored(source_targets(sized, weights, share, repeats), "mix-targets")
     numbered = sized.join(targets, sized["source"].eqNullSafe(targets["source"])).drop(targets["source"])
@@ -119,7 +126,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     dealt = schedule(targets, block_words)
     begin = F.greatest("start", F.col("block") * block_words)
     end = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words, F.col("upto"))
-    row = ["source_no", "start", "place", "doc_id", "source", "size", "source_size", "target"]
+    row = ["row", "doc_id", "source", "size", "source_size", "target"]
     return (pieces.join(dealt, ["source_no", "block"], "left")
             .withColumn("words", F.greatest(F.coalesce(end - begin, F.lit(0)), F.lit(0)))
             .withColumn("words", F.when(F.col("upto").isNotNull(), F.col("words")).otherwise(0))

@@ -235,3 +235,9 @@ def test_empty_tables(spark, docs):
     vectors = spark.createDataFrame([], "vec_id long, embedding array<double>")
     assert vector_dedup.link_vectors(vectors).count() == topk_search.top_k(vectors, vectors).count() == 0
     assert url_templates.judge(spark.createDataFrame([], "page_id long, url string"), {}).count() == 0
+
+
+def test_mix_counts_every_repeated_row(spark):
+    rows = [(1, "a b c", "s"), (1, "a b c", "s"), (2, "", "s"), (2, "", "s"), (3, None, None)]
+    found = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert sorted((r.doc_id, r.size) for r in found) == [(1, 3), (1, 3), (2, 0), (2, 0), (3, 0)]

@@ -26,7 +26,7 @@ from martforge.llm.arrays import binary, ranges, slices
 
 WORD_END = "</w>"
 _NO_RANK = np.int64(1 << 40)
-_KNOWN_PIECES = 1_000_000
+_KNOWN_PIECES = 400_000
 
 
 def _printable_bytes() -> list[str]:

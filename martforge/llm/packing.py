@@ -29,7 +29,7 @@ TOKENIZER = "byte_bpe_50k.json"
 
 _RANK_BITS = 48
 _BUCKETS = 512
-_KNOWN_RUNS = 500_000
+_KNOWN_RUNS = 1_000_000
 #: First bytes of the characters among which are white space beyond ASCII.
 _WIDE_SPACE = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 _LETTER = np.isin(np.arange(256), [*b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"])
@@ -66,6 +66,8 @@ class RunEncoder:
     """
 
     def __init__(self, definition: str):
+        # Spark runs one task per core, so the library's own threads would only get in each other's way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_str(definition)

@@ -1,4 +1,4 @@
-"""Readable byte sizes, the way database size reports print them."""
+"""Readable byte sizes, the way database size reports print them, and names to compare by."""
 
 from __future__ import annotations
 
@@ -23,3 +23,12 @@ def size_pretty(size_bytes: Column) -> Column:
     scaled = F.concat(F.shiftright(h + F.lit(1), 1).cast("string"), F.lit(" "), unit)
     return F.when(size_bytes < F.lit(BYTES_LIMIT),
                   F.concat(size_bytes.cast("string"), F.lit(" bytes"))).otherwise(scaled)
+
+
+def plain_name(name: Column) -> Column:
+    """A name to compare by: lower case, no zero-width non-joiners, single blanks between words.
+
+    No-break spaces are white space too. A name without anything else becomes empty.
+    """
+    spaced = F.regexp_replace(F.replace(name, F.lit("\u200c"), F.lit("")), r"(?U)\s+", " ")
+    return F.lower(F.trim(spaced))

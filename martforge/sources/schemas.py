@@ -64,6 +64,10 @@ INDEX_USAGE = _struct(
     ("index_id", T.LongType()), ("schema_name", T.StringType()), ("table_name", T.StringType()),
     ("index_name", T.StringType()), ("scan_count", T.LongType()), ("size_bytes", T.LongType()),
 )
+EVENTS = _struct(
+    ("event_id", T.LongType()), ("ts", TS), ("user_id", T.LongType()), ("event_type", T.StringType()),
+    ("value", T.DoubleType()), ("props", T.StringType()),
+)
 
 SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "stores": STORES,
@@ -77,6 +81,7 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "sales_transactions": SALES_TRANSACTIONS,
     "query_activity": QUERY_ACTIVITY,
     "index_usage": INDEX_USAGE,
+    "events": EVENTS,
 }
 
 # Mart tables.

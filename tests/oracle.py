@@ -9,7 +9,7 @@ import math
 import duckdb
 
 TABLES = ("stores", "categories", "products", "product_revisions", "inventory", "staging_raw_imports",
-          "import_stores", "shoppers", "sales_transactions", "query_activity", "index_usage")
+          "import_stores", "shoppers", "sales_transactions", "query_activity", "index_usage", "events")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

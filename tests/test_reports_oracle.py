@@ -6,8 +6,8 @@ scale. Order is checked separately; here rows are compared as multisets.
 
 import pytest
 
-from martforge.plans import (approximate, catalog_tree, changes, customers, history, inventory, loads, maintenance, mart, operations,
-                             quality, revisions, sales, views)
+from martforge.plans import (approximate, catalog_tree, changes, customer_value, customers, erasure, history, inventory, loads, maintenance, mart,
+                             offers, operations, quality, restocking, revisions, sales, views, visits)
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -36,7 +36,8 @@ CASES = [
     (maintenance, "cascade_delete_store"),
     (customers, "customer_segment_sales"), (inventory, "stock_snapshot_mismatch"),
     (history, "load_product_history"), (history, "sales_as_sold"), (mart, "build_dim_time"), (customers, "customer_retention"),
-    (changes, "mart_change_extract"),
+    (changes, "mart_change_extract"), (visits, "click_visits"), (restocking, "stockout_losses"), (restocking, "restocking_plan"),
+    (offers, "cross_store_offers"), (customer_value, "customer_value_scores"), (erasure, "erase_inactive_customers"),
     (approximate, "bought_together_per_product"), (views, "store_inventory_turnover"),
 ]
 

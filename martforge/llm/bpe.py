@@ -28,6 +28,19 @@ WORD_END = "</w>"
 _NO_RANK = np.int64(1 << 40)
 _KNOWN_PIECES = 400_000
 
+# Tokenizers take their letters and numbers from Unicode 16 and lower case from Unicode 17. Python's
+# tables may be older, so what these versions added stands here: letters, numbers, and capitals with their small letters.
+_NEW_LETTERS = regex.compile(
+    r"[\u1C89-\u1C8A\uA7CB-\uA7CD\uA7DA-\uA7DC\U000105C0-\U000105F3\U00010D4A-\U00010D65\U00010D6F-\U00010D85"
+    r"\U00010EC2-\U00010EC4\U00011380-\U00011389\U0001138B\U0001138E\U00011390-\U000113B5\U000113B7\U000113D1"
+    r"\U000113D3\U00011BC0-\U00011BE0\U00013460-\U000143FA\U00016100-\U0001611D\U00016D40-\U00016D6C\U00018CFF"
+    r"\U0001E5D0-\U0001E5ED\U0001E5F0]")
+_NEW_NUMBERS = regex.compile(
+    r"[\U00010D40-\U00010D49\U000116D0-\U000116E3\U00011BF0-\U00011BF9\U00016130-\U00016139\U00016D70-\U00016D79"
+    r"\U0001CCF0-\U0001CCF9\U0001E5F1-\U0001E5FA]")
+_NEW_CAPITALS = ({0x1C89: 0x1C8A, 0xA7CB: 0x264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3, 0xA7D4: 0xA7D5, 0xA7DA: 0xA7DB, 0xA7DC: 0x19B}
+                 | {c: c + 0x20 for c in range(0x10D50, 0x10D66)} | {c: c + 0x1B for c in range(0x16EA0, 0x16EB9)})
+
 
 def _printable_bytes() -> list[str]:
     """The character that stands for each byte: itself if printable, else one from 256 on."""
@@ -141,10 +154,13 @@ class Vocabulary:
         if text.isascii():
             return self.words.findall(text.lower())
         text = self._fold(text)
-        # Characters newer than the vocabulary's Unicode tables are signs, not letters; all below Armenian are old.
+        # All characters below Armenian are old.
         if max(text) < "\u0530":
             return self.words.findall(text)
-        known = "".join(["\u2020" if unicodedata.category(c) == "Cn" else c for c in text])
+        text = text.translate(_NEW_CAPITALS)
+        # Each new character is split like an old one of its kind; those that came still later are signs.
+        known = _NEW_NUMBERS.sub("0", _NEW_LETTERS.sub("a", text))
+        known = "".join(["\u2020" if unicodedata.category(c) == "Cn" else c for c in known])
         return [text[m.start():m.end()] for m in self.words.finditer(known)]
 
     def learn(self, pieces: set[str]) -> None:

@@ -3,7 +3,7 @@
 A text is cut into windows of fixed length. Filters of several widths slide over the bytes of
 a window, each keeps its highest response, and a softmax layer turns the responses into
 probabilities. Filters weigh single bytes, so applying one is adding table entries. The
-network is trained in numpy on a bounded sample of labelled windows and applied to every
+network is trained in numpy on a bounded sample of labelled texts and applied to every
 window of every text; a text has the mean of its windows.
 """
 
@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martforge.llm.arrays import bytes_of, slices
@@ -22,9 +24,11 @@ from martforge.llm.arrays import bytes_of, slices
 WINDOW = 192
 WIDTHS = (2, 3, 4)
 FILTERS = 16
-#: Labelled texts that training reads, one window of each, and how many more it may read of a rare language.
+#: About how many labelled texts training reads, and how many of a language that has few among them.
 SAMPLE = 6_000
 LEAST = 500
+#: Windows that training sees at least, again and again if the texts have fewer.
+TRAINED_WINDOWS = 50_000
 UNKNOWN = "und"
 
 _WINDOWS_AT_ONCE = 256
@@ -88,17 +92,16 @@ def cut(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return out.reshape(-1, WINDOW), counts
 
 
-def train(texts: list[bytes], labels: list[str], epochs: int = 8, batch: int = 64, rate: float = 4e-3,
+def train(texts: list[bytes], labels: list[str], epochs: int | None = None, batch: int = 64, rate: float = 4e-3,
           seed: int = 1) -> Network:
-    """Fit a network to one window per text by Adam on the cross entropy; rare languages weigh more."""
+    """Fit a network to all windows of the texts by Adam on the cross entropy; rare languages weigh more."""
     rng = np.random.default_rng(seed)
     languages = sorted(set(labels))
-    target = np.searchsorted(languages, labels)
+    windows, counts = cut(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]))
+    target = np.repeat(np.searchsorted(languages, labels), counts)
     sizes = np.bincount(target)
     importance = np.sqrt(sizes.max() / sizes)[target]
-    windows = np.zeros((len(texts), WINDOW), np.uint8)
-    for row, text in zip(windows, texts):
-        row[:min(len(text), WINDOW)] = np.frombuffer(text[:WINDOW], np.uint8)
+    epochs = epochs or max(1, round(TRAINED_WINDOWS / len(windows)))
     net = Network(languages, [rng.normal(0, 0.1, (w, 256, FILTERS)).astype(np.float32) for w in WIDTHS],
                   np.zeros(FILTERS * len(WIDTHS), np.float32),
                   rng.normal(0, 0.1, (FILTERS * len(WIDTHS), len(languages))).astype(np.float32),
@@ -107,7 +110,7 @@ def train(texts: list[bytes], labels: list[str], epochs: int = 8, batch: int = 6
     first, second = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
     step = 0
     for _ in range(epochs):
-        order = rng.permutation(len(texts))
+        order = rng.permutation(len(windows))
         for at in range(0, len(order), batch):
             some = order[at:at + batch]
             hidden, places = net.responses(windows[some])
@@ -132,26 +135,23 @@ def train(texts: list[bytes], labels: list[str], epochs: int = 8, batch: int = 6
 
 
 def fit(labelled: DataFrame, sample: int = SAMPLE) -> Network | None:
-    """Train on ``sample`` rows of (doc_id, text, lang), chosen by a hash of the id.
+    """Train on about ``sample`` whole texts of (doc_id, text, lang), chosen by a hash of the id.
 
-    A language with fewer than ``LEAST`` rows among them gets that many, or all it has.
-    One window from a hashed place in each text is read. Rows without a language or text are
-    left out; without any row left there is no network.
+    A language that would have fewer than ``LEAST`` texts among them gets about that many, or all it
+    has. Only chosen rows leave their tasks, so what training reads does not grow with the table.
+    Rows without a language or text are left out; without any row left there is no network.
     """
-    place = F.pmod(F.xxhash64("doc_id", F.lit(2)), F.greatest(F.length("text") - WINDOW, F.lit(1))) + 1
-    rows = (labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-            .select(F.xxhash64("doc_id").alias("order"), "lang",
-                    F.substring(F.col("text"), place.cast("int"), F.lit(WINDOW)).cast("binary").alias("part")))
-    number = F.row_number().over(Window.partitionBy("lang").orderBy("order", "part"))
-    chosen: dict[str, list] = {}
-    for part in (rows.orderBy("order", "lang", "part").limit(sample),
-                 rows.withColumn("number", number).where(F.col("number") <= LEAST).drop("number")):
-        found: dict[str, list] = {}
-        for row in part.collect():
-            found.setdefault(row.lang, []).append((row.order, row.lang, bytes(row.part)))
-        # Both parts hold the first rows of a language, so the longer one has the other.
-        chosen |= {lang: some for lang, some in found.items() if len(some) > len(chosen.get(lang, []))}
-    taken = sorted(row for some in chosen.values() for row in some)
+    rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select(F.xxhash64("doc_id").alias("place"), "lang", "text")
+    sizes = dict(rows.groupBy("lang").count().collect())
+    everything = sum(sizes.values())
+    # Hashes spread evenly over 64 bits, so a share of them is a share of the rows.
+    shares = {lang: max(sample / everything, LEAST / size) for lang, size in sizes.items()}
+    chosen = [(F.col("lang") == lang) & (F.col("place") < F.lit(int((share - 0.5) * 2**64)) if share < 1 else F.lit(True))
+              for lang, share in shares.items()]
+    if not chosen:
+        return None
+    taken = rows.where(reduce(or_, chosen)).select("place", "lang", F.col("text").cast("binary").alias("text")).collect()
+    taken = sorted((r.place, r.lang, bytes(r.text)) for r in taken)
     return train([text for _, _, text in taken], [lang for _, lang, _ in taken]) if taken else None
 
 

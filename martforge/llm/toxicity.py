@@ -24,9 +24,10 @@ from martforge.llm.arrays import bytes_of, ranges, slices, word_spans
 PIECE = 8
 DECAY = 0.5
 LANDMARKS = 96
-#: The most labelled texts of each kind that training reads, and the most letters of each.
+#: The most labelled texts of each kind that training reads.
 SAMPLE = 2_000
-SAMPLE_LETTERS = 20_000
+#: How much worse it is to reject a share of the clean texts than to miss the same share of the toxic ones.
+CAUTION = 3.0
 #: Slope of the logistic curve that turns margins into probabilities.
 STEEPNESS = 4.0
 
@@ -141,11 +142,39 @@ def _typical(rows: np.ndarray, text: np.ndarray, toxic: np.ndarray, count: int)
 def train(texts: list[bytes], toxic: np.ndarray, landmarks: int = LANDMARKS, seed: int = 3) -> Machine:
     """Fit the machine to labelled texts.
 
+    How high a text must score to be toxic is decided on texts that were not learned from: each half
+    of them is scored by a machine of the other half.
+    """
+    rows, text = pieces(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]))
+    half = np.random.default_rng(seed).permutation(len(texts)) % 2 == 0
+    margin = np.full(len(texts), -np.inf)
+    for learned in (half, ~half):
+        own = learned[text]
+        part = _fit(rows[own], (np.cumsum(learned) - 1)[text[own]], toxic[learned], landmarks, seed)
+        np.maximum.at(margin, text[~own], respond(rows[~own], part.table) + part.offset)
+    machine = _fit(rows, text, toxic, landmarks, seed)
+    return Machine(machine.table, machine.offset - _bar(margin, toxic)) if machine.table.any() else machine
+
+
+def _bar(margin: np.ndarray, toxic: np.ndarray) -> float:
+    """The margin that parts toxic from clean texts best; halfway between the two texts next to it."""
+    order = np.argsort(-margin, kind="stable")
+    margin, toxic = margin[order], toxic[order]
+    gain = np.cumsum(toxic) / max(toxic.sum(), 1) - CAUTION * np.cumsum(~toxic) / max((~toxic).sum(), 1)
+    ends = np.flatnonzero(np.isfinite(margin[1:]) & (margin[1:] < margin[:-1]))
+    if not len(ends) or gain[ends].max() <= 0:
+        return 0.0
+    best = ends[gain[ends].argmax()]
+    return float(margin[best] + margin[best + 1]) / 2
+
+
+def _fit(rows: np.ndarray, text: np.ndarray, toxic: np.ndarray, landmarks: int, seed: int) -> Machine:
+    """Fit a machine to the pieces of labelled texts.
+
     A toxic text does not say which of its pieces is toxic, so in each of a few passes the worst
-    piece of every text stands for it while the hinge loss is lowered.
+    piece of every text stands for it while the hinge loss is lowered. Both kinds weigh the same.
     """
     rng = np.random.default_rng(seed)
-    rows, text = pieces(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]))
     typical = _typical(rows, text, toxic, landmarks * 2 // 3)
     clean = np.flatnonzero(~toxic[text])
     if not len(typical) or not len(clean):
@@ -159,7 +188,7 @@ def train(texts: list[bytes], toxic: np.ndarray, landmarks: int = LANDMARKS, see
         order = np.lexsort((-score, text))
         worst = order[np.diff(text[order], prepend=-1) != 0]
         features, bad = respond(rows[worst], table) @ root, toxic[text[worst]]
-        sign, share = np.where(bad, 1, -1), np.where(bad, 0.3 / bad.sum(), 0.7 / (~bad).sum())
+        sign, share = np.where(bad, 1, -1), np.where(bad, 0.5 / max(bad.sum(), 1), 0.5 / max((~bad).sum(), 1))
         for step in range(800):
             push = share * sign * (sign * (features @ weights + offset) < 1)
             rate = 2 / (1 + 0.01 * step)
@@ -173,14 +202,14 @@ def train(texts: list[bytes], toxic: np.ndarray, landmarks: int = LANDMARKS, see
 def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Machine:
     """Train on texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) marks.
 
-    At most ``sample`` toxic and as many other labels are used, chosen by a hash of the id, and
-    the first ``SAMPLE_LETTERS`` characters of each text. Null labels and texts are left out.
+    At most ``sample`` toxic and as many other labels are used, chosen by a hash of the id, with
+    their whole texts. Null labels and texts are left out.
     """
     ids = labels.select(F.xxhash64("doc_id").alias("order"), "doc_id", (F.col("toxic") == 1).alias("toxic"))
     chosen = [ids.where(F.col("toxic") == kind).orderBy("order", "doc_id").limit(sample) for kind in (True, False)]
     # The sample has a fixed size, so it can go to every task and only its texts come back.
     rows = (docs.where("text IS NOT NULL").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
-            .select("order", "toxic", F.substring("text", 1, SAMPLE_LETTERS).cast("binary").alias("text")).collect())
+            .select("order", "toxic", F.col("text").cast("binary").alias("text")).collect())
     rows.sort(key=lambda r: (r.order, bytes(r.text)))
     return train([bytes(r.text) for r in rows], np.array([r.toxic for r in rows], bool))
 

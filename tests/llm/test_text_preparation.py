@@ -6,6 +6,7 @@ All texts, ids and vectors here are made up for the tests.
 import math
 import os
 import random
+import unicodedata
 from collections import Counter
 
 import numpy as np
@@ -107,6 +108,16 @@ def test_encoding_equals_library(spark):
         assert rows[i].decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_every_character_is_encoded_as_the_library_does():
+    library = pytest.importorskip("tokenizers").Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    ours = bpe.Vocabulary(bpe.read_definition())
+    signs = [chr(c) for c in range(1, 0x110000) if not 0xD800 <= c < 0xE000 and unicodedata.category(chr(c)) != "Co"]
+    for at in range(0, len(signs), 50_000):
+        texts = [f"{c} a{c}{c}b" for c in signs[at:at + 50_000]]
+        ids, before = ours.encode(texts)
+        assert np.array_equal(ids, np.concatenate([e.ids for e in library.encode_batch(texts, add_special_tokens=False)]))
+
+
 def test_model_counts_and_sums_to_one(spark, docs, texts):
     model = ngram_model.train(docs, shards=3)
     counts = Counter(w for t in texts.values() for w in [*(t or "").split(), None])

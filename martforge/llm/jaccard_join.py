@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from martforge.llm.arrays import (binary, bytes_of, group_starts, mix, ranges, slices, whole_groups, word_hashes,
                                   word_spans)
-from martforge.llm.tables import components, forest, stored, tiled
+from martforge.llm.tables import components, forest, sized, stored, tiled
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -243,7 +243,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, tolerance:
     met = stored(classes.select("class", "values").mapInArrow(_bands, "band long, class long").repartition("band")
                  .sortWithinPartitions("band").mapInArrow(_met, "band long, class long"), "shared-bands")
     keys = ["band", "tile_a", "tile_b"]
-    likely = (tiled(met, "band", "class", _CANDIDATE_TILE).join(classes.select("class", "values"), "class")
+    likely = (tiled(met, "band", "class", _CANDIDATE_TILE).join(sized(classes.select("class", "values"), met.count()), "class")
               .select(*keys, "part", "class", "values").repartition(*keys).sortWithinPartitions(*keys)
               .mapInArrow(_prune(similarity, tolerance), "a long, b long"))
     groups = components(likely).select(F.col("vertex").alias("class"), F.col("component").alias("group"))
@@ -251,7 +251,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, tolerance:
     keys = ["group", "tile_a", "tile_b"]
     # The members grow with the documents, so they are never sent to every task.
     texts = rows.select("key", "text").join(members.select("key", "class", "group", "weight").hint("merge"), "key")
-    sized = tiled(members.select("class", "group"), "group", "class", _TEXT_TILE).drop("group").join(texts, "class")
+    sized = tiled(members.select("class", "group"), "group", "class", _TEXT_TILE).drop("group").join(sized(texts, members.count()), "class")
     links = stored(sized.select(*keys, "part", "class", "weight", "text").repartition(*keys).sortWithinPartitions(*keys)
                    .mapInArrow(_verify(similarity), "class long, links long, root long"), "text-links")
     counts = links.groupBy("class").agg(F.sum("links").alias("links"))

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from martforge.session import new_work_dir
 
+#: Stored tables with more rows are joined by sorted keys.
+SENT_ROWS = 100_000
+
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write a table to the shared work folder and read it back, so that it is computed once
@@ -20,6 +23,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def sized(df: DataFrame, rows: int) -> DataFrame:
+    """``df`` for a join in which the larger side has ``rows`` rows.
+
+    Spark judges a stored table by its files, which hold far more rows than their size tells, and
+    would send millions of them through the driver to every task.
+    """
+    return df.hint("merge") if rows > SENT_ROWS else df
+
+
 def with_total_before(df: DataFrame, group: str, bucket: str, order: list[str], value: str | Column,
                       name: str) -> DataFrame:
     """Add the sum of ``value`` over the earlier rows of the same group.
@@ -43,9 +55,10 @@ def tiled(df: DataFrame, key: str, member: str, size: int) -> DataFrame:
     that size, with a tile for each two parts. Adds ``tile_a`` <= ``tile_b`` and ``part``;
     in a tile with ``tile_a`` < ``tile_b`` only rows of different parts are to be compared.
     """
-    parts = df.groupBy(key).agg(F.ceil(F.count("*") / size).cast("int").alias("_parts"))
+    # Only keys with several parts are looked up, fewer than one for each ``size`` rows.
+    parts = df.groupBy(key).agg(F.ceil(F.count("*") / size).cast("int").alias("_parts")).where("_parts > 1")
     part = F.pmod(F.xxhash64(F.lit(size), member), F.col("_parts")).cast("int")
-    return (df.join(parts, key).withColumn("part", part)
+    return (df.join(F.broadcast(parts), key, "left").withColumn("_parts", F.coalesce("_parts", F.lit(1))).withColumn("part", part)
             .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
             .withColumn("tile_a", F.least("part", "_other")).withColumn("tile_b", F.greatest("part", "_other"))
             .drop("_parts", "_other"))
@@ -88,19 +101,19 @@ def components(edges: DataFrame) -> DataFrame:
     spark = edges.sparkSession
     stars = edges.select(F.col("a").cast("long"), F.col("b").cast("long")).where("a <> b")
     stars = stored(stars.mapInArrow(_contract, "a long, b long").distinct(), "links")
-    before = None
+    before, rows = None, stars.count()
     while True:
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
-        large = (both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")))
+        large = (both.where("b > a").join(sized(lowest, rows), "a").select(F.col("b").alias("a"), F.col("low").alias("b")))
         large = large.where("a <> b").distinct()
         down = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = (large.join(down, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a <> b")
+        small = (large.join(sized(down, rows), "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a <> b")
                  .unionByName(down.select("a", F.col("low").alias("b"))).distinct())
         stars = stored(small, "links")
         state = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             break
-        before = state
+        before, rows = state, state[0]
     return (stars.select(F.col("a").alias("vertex"), F.col("b").alias("component"))
             .unionByName(stars.select(F.col("b").alias("vertex"), F.col("b").alias("component")).distinct()))

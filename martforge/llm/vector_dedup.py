@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martforge.llm.arrays import group_starts, mix, whole_groups
-from martforge.llm.tables import components, forest, stored, tiled
+from martforge.llm.tables import components, forest, sized, stored, tiled
 from martforge.llm.topk_search import matrix, usable
 
 COSINE = 0.95
@@ -157,15 +157,18 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, tile_rows: int = TI
     valid = rows.where(F.col("vec_id").isNotNull() & usable(F.col("embedding")) & F.exists("embedding", lambda x: x != 0))
     groups = stored(valid.groupBy("embedding").agg(F.min("vec_id").alias("vec"), F.count("*").alias("weight")), "vectors")
     dealt = stored(groups.mapInArrow(_deal(cosine), "cell long, block int, at_home boolean, vec long"), "vector-cells")
+    distinct = groups.count()
     keys = ["cell", "tile_a", "tile_b"]
-    links = stored(tiled(dealt, "cell", "vec", tile_rows).join(groups, "vec").repartition(*keys)
+    links = stored(tiled(dealt, "cell", "vec", tile_rows).join(sized(groups, dealt.count()), "vec").repartition(*keys)
                    .sortWithinPartitions(*keys).mapInArrow(_compare(cosine), "vec long, links long, root long"), "vector-links")
     counts = links.groupBy("vec").agg(F.sum("links").alias("links"))
     parts = components(links.select(F.col("vec").alias("a"), F.col("root").alias("b")))
-    found = (groups.join(counts, "vec", "left").join(parts.withColumnRenamed("vertex", "vec"), "vec", "left")
+    found = (groups.join(sized(counts, distinct), "vec", "left")
+             .join(sized(parts.withColumnRenamed("vertex", "vec"), distinct), "vec", "left")
              .select("embedding", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"),
                      F.coalesce("component", "vec").alias("component_id")))
-    usual = valid.join(found, "embedding").select("vec_id", "n_links", "component_id")
+    # Every vector is found; a left join never sends the vectors themselves to all tasks.
+    usual = valid.join(found, "embedding", "left").select("vec_id", "n_links", "component_id")
     other = (rows.where(~(F.col("vec_id").isNotNull() & usable(F.col("embedding"))
                           & F.coalesce(F.exists("embedding", lambda x: x != 0), F.lit(False))))
              .select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id")))

@@ -12,7 +12,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from martforge.llm import (bpe, jaccard_join, language_id, mixing, ngram_model, queries, substring_dedup, topk_search,
+from martforge.llm import (bpe, jaccard_join, language_id, mixing, ngram_model, queries, substring_dedup, tables, topk_search,
                            toxicity, url_templates, vector_dedup)
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -182,6 +182,21 @@ def test_vector_links_equal_brute_force(spark):
     assert all(rows[i].n_links == 0 and rows[i].kept for i in range(150, len(vectors)))
 
 
+def test_vector_cells_are_not_sent_to_every_task(spark, monkeypatch):
+    monkeypatch.setattr(tables, "SENT_ROWS", 10, raising=False)
+    plans, stored = [], vector_dedup.stored
+
+    def watched(df, label):
+        if label == "vector-links":
+            df.collect()
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, label)
+    monkeypatch.setattr(vector_dedup, "stored", watched)
+    df = spark.createDataFrame(list(enumerate(_vectors())), "vec_id long, embedding array<double>")
+    vector_dedup.link_vectors(df).collect()
+    assert "SortMergeJoin [vec" in plans[0]
+
+
 def test_top_k_equals_brute_force(spark):
     vectors = _vectors()
     df = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")

@@ -23,11 +23,14 @@ class BatchSink:
         self.root = root.rstrip("/")
         self.schema = schema
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
+    def write(self, df: DataFrame, batch_id: int) -> DataFrame:
+        """Write a batch and return it as written, so that other outputs need not compute it again."""
         attempt = time.time_ns()
-        df.write.mode("errorifexists").parquet(f"{self.root}/data/batch={batch_id}/attempt={attempt}")
+        path = f"{self.root}/data/batch={batch_id}/attempt={attempt}"
+        df.write.mode("errorifexists").parquet(path)
         (self.spark.range(1).select(F.lit(True).alias("committed")).write.mode("errorifexists")
          .parquet(f"{self.root}/commits/batch={batch_id}/attempt={attempt}"))
+        return self.spark.read.schema(self.schema).parquet(path)
 
     def read(self) -> DataFrame:
         if not path_exists(self.spark, f"{self.root}/commits"):

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from martforge.plans.staging import staging_clean_imports, staging_quarantine
 from martforge.sources.tables import distinct_sales, read_table
+from martforge.streaming import daily_revenue
 from martforge.streaming.daily_revenue import daily_store_revenue, late_lines, start_daily_store_revenue
 from martforge.streaming.sales_ingest import ingested_sales, start_sales_ingest
 from martforge.streaming.staging_triage import start_staging_triage, triaged
@@ -47,6 +48,32 @@ def test_daily_revenue_counts_late_lines_aside(spark, data_dir, tmp_path):
     assert on_time + late == known and late > 0
 
 
+def test_daily_revenue_holds_no_batch_in_memory(spark, data_dir, tmp_path, monkeypatch):
+    sales = distinct_sales(read_table(spark, f"{data_dir}/sf0.001", "sales_transactions"))
+    lines = sales.withColumn("store_id", F.col("product_id") % 3)
+
+    def refuse(*_):
+        raise AssertionError("a batch can be larger than memory")
+    monkeypatch.setattr(type(lines), "persist", refuse)
+    daily_revenue._batch_writer(str(tmp_path), 30)(lines, 0)
+    late = lines.where(daily_revenue.too_late(30)).count()
+    assert late_lines(spark, str(tmp_path)).agg(F.sum("late_lines")).first()[0] == late > 0
+    totals = daily_store_revenue(spark, str(tmp_path))
+    assert totals.agg(F.sum("lines")).first()[0] == lines.count() - late and totals.where("lines = 0").count() == 0
+
+
+def test_many_products_are_joined_by_sorted_keys(spark, data_dir, tmp_path, monkeypatch):
+    sales, products = (read_table(spark, f"{data_dir}/sf0.001", t) for t in ("sales_transactions", "products"))
+    sales.write.parquet(str(tmp_path / "landing"))
+    found = []
+    for most in (200_000, 1):
+        monkeypatch.setattr(daily_revenue, "BROADCAST_PRODUCTS", most)
+        start_daily_store_revenue(spark, str(tmp_path / "landing"), products, str(tmp_path / f"out{most}"),
+                                  str(tmp_path / f"ckpt{most}")).awaitTermination()
+        found.append(rows_of_spark(daily_store_revenue(spark, str(tmp_path / f"out{most}"))))
+    assert found[0] == found[1] and found[0]
+
+
 def test_staging_triage_matches_batch_jobs(spark, data_dir, tmp_path):
     staging = read_table(spark, f"{data_dir}/odd", "staging_raw_imports")
     for land in _land(staging, "imported_at", str(tmp_path / "landing"), 2):

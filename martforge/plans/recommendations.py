@@ -8,6 +8,8 @@ categories, and where they don't, popular products win whoever asks.
 Only a category that a customer bought from can lift its products above their overall rank. So
 the best products of those categories and the best overall, as many as a customer asks for
 and already has, hold all that can be recommended, and no two purchases are ever paired.
+These candidates and the purchases of a customer meet in one task, with about as many rows in
+each task however many customers there are.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martforge.operators.joins import broadcast_if_small
 from martforge.operators.sequence import number_rows
 from martforge.plans.mart import written_once
 from martforge.sources.tables import active_products, read_table
@@ -25,6 +28,10 @@ CUTOFF = dt.date(2026, 12, 1)
 RECOMMENDED = 10
 #: Weight of the overall shares where customers show no preference for categories.
 NO_PREFERENCE = 1e9
+#: Candidates and purchases that one task ranks.
+TASK_ROWS = 500_000
+#: The best products are sent to all tasks if they are no more than this.
+BROADCAST_PRODUCTS = 500_000
 
 
 def known_before(sales: DataFrame, cutoff: dt.date) -> DataFrame:
@@ -81,19 +88,36 @@ def recommend_products(sales: DataFrame, shoppers: DataFrame, products: DataFram
 
     # What a customer has takes up places, so as many more are looked at.
     has = F.count_if(F.col("status").eqNullSafe("active"))
-    customers = bought.groupBy("customer_id").agg(F.count("*").alias("owned"), has.alias("has"))
-    tastes = bought.groupBy("customer_id", "category").agg(F.count("*").alias("in_category"), has.alias("has"))
+    customers = bought.groupBy("customer_id").agg(has.alias("has"))
+    tastes = bought.groupBy("customer_id", "category").agg(has.alias("has"))
+    places = [df.agg(F.coalesce(F.sum(F.col("has") + count), F.lit(0)).alias("rows"), F.coalesce(F.max("has"), F.lit(0)).alias("most")).first()
+              for df in (customers, tastes)]
+    ranked = ranked.join(F.broadcast(shares), "category")
     upto = F.explode(F.sequence(F.lit(1).cast("long"), F.col("has") + count))
-    overall = customers.select("customer_id", upto.alias("overall")).join(ranked, "overall").select("customer_id", "product_id")
-    within = tastes.select("customer_id", "category", upto.alias("within")).join(ranked, ["category", "within"]).select("customer_id", "product_id")
-    candidates = (overall.unionByName(within).distinct().join(bought, ["customer_id", "product_id"], "left_anti")
-                  .join(ranked.select("product_id", "category", "weight"), "product_id")
-                  .join(shares, "category").join(tastes.drop("has"), ["customer_id", "category"], "left")
-                  .join(customers.drop("has"), "customer_id"))
-    own = F.coalesce("in_category", F.lit(0)) / F.col("share")
-    score = F.col("weight") / F.lit(total) * (own + F.lit(prior)) / (F.col("owned") + F.lit(prior))
+
+    def best(place: str, most: int) -> DataFrame:
+        """The products that some customer's places reach."""
+        return broadcast_if_small(ranked.where(F.col(place) <= most + count), max_rows=BROADCAST_PRODUCTS)
+
+    columns = ["customer_id", "category", "product_id", "owned", "weight", "share"]
+    offer = F.lit(0).alias("owned")
+    overall = customers.select("customer_id", upto.alias("overall"), offer).join(best("overall", places[0].most), "overall").select(columns)
+    within = (tastes.select("customer_id", "category", upto.alias("within"), offer)
+              .join(best("within", places[1].most), ["category", "within"]).select(columns))
+    have = bought.select("customer_id", "category", "product_id", F.lit(1).alias("owned"), F.lit(None).cast("long").alias("weight"),
+                         F.lit(None).cast("double").alias("share"))
+    tasks = 1 + (places[0].rows + places[1].rows + bought.count()) // TASK_ROWS
+    together = (overall.unionByName(within).unionByName(have).repartition(tasks, "customer_id")
+                .sortWithinPartitions("customer_id", "category", "product_id", F.desc("owned")))
+    first = Window.partitionBy("customer_id", "category", "product_id").orderBy(F.desc("owned"))
+    judged = (together.withColumn("place", F.row_number().over(first))
+              .withColumn("in_category", F.sum("owned").over(Window.partitionBy("customer_id", "category")))
+              .withColumn("in_all", F.sum("owned").over(Window.partitionBy("customer_id")))
+              .where("place = 1 AND owned = 0"))
+    own = F.col("in_category") / F.col("share")
+    score = F.col("weight") / F.lit(total) * (own + F.lit(prior)) / (F.col("in_all") + F.lit(prior))
     order = Window.partitionBy("customer_id").orderBy(F.col("score").desc(), "product_id")
-    return (candidates.select("customer_id", "product_id", score.alias("score")).withColumn("rank", F.row_number().over(order))
+    return (judged.select("customer_id", "product_id", score.alias("score")).withColumn("rank", F.row_number().over(order))
             .where(F.col("rank") <= count).select("customer_id", "rank", "product_id", "score"))
 
 

@@ -42,18 +42,26 @@ def test_recommended_products_are_bought(spark, data_dir, scale):
     assert hits >= simple / 2
 
 
-def test_taste_beats_popularity(spark):
-    # Made up: two groups of customers, each keeping to its own category.
+def _tastes(spark) -> tuple:
+    """Made up: two groups of customers, each keeping to its own category."""
     day = dt.datetime(2026, 5, 1)
     products = [(i, i % 2, "active") for i in range(60)]
     sales = [(c, p, day.date(), day) for c in range(80) for p in range(60) if p % 2 == c % 2 and (p * 7 + c) % 11 < 2]
-    rows = recommendations.recommend_products(
-        spark.createDataFrame(sales, "customer_id long, product_id long, sale_date date, recorded_at timestamp_ntz"),
-        spark.createDataFrame([(c,) for c in range(80)], "id long"),
-        spark.createDataFrame(products, "id long, category_id long, status string")).collect()
+    return (spark.createDataFrame(sales, "customer_id long, product_id long, sale_date date, recorded_at timestamp_ntz"),
+            spark.createDataFrame([(c,) for c in range(80)], "id long"),
+            spark.createDataFrame(products, "id long, category_id long, status string"))
+
+
+def test_taste_beats_popularity(spark):
+    rows = recommendations.recommend_products(*_tastes(spark)).collect()
     assert len(rows) == 800 and all(r.product_id % 2 == r.customer_id % 2 for r in rows)
 
 
+def test_more_candidates_take_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "TASK_ROWS", 500, raising=False)
+    assert recommendations.recommend_products(*_tastes(spark)).rdd.getNumPartitions() > 4
+
+
 def _area(rows: list) -> float:
     """Area under the ROC curve of (score, bought); ties count half."""
     yes, no = [s for s, b in rows if b], [s for s, b in rows if not b]

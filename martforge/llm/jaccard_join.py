@@ -251,8 +251,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, tolerance:
     keys = ["group", "tile_a", "tile_b"]
     # The members grow with the documents, so they are never sent to every task.
     texts = rows.select("key", "text").join(members.select("key", "class", "group", "weight").hint("merge"), "key")
-    sized = tiled(members.select("class", "group"), "group", "class", _TEXT_TILE).drop("group").join(sized(texts, members.count()), "class")
-    links = stored(sized.select(*keys, "part", "class", "weight", "text").repartition(*keys).sortWithinPartitions(*keys)
+    tiles = tiled(members.select("class", "group"), "group", "class", _TEXT_TILE).drop("group").join(sized(texts, members.count()), "class")
+    links = stored(tiles.select(*keys, "part", "class", "weight", "text").repartition(*keys).sortWithinPartitions(*keys)
                    .mapInArrow(_verify(similarity), "class long, links long, root long"), "text-links")
     counts = links.groupBy("class").agg(F.sum("links").alias("links"))
     parts = components(links.select(F.col("class").alias("a"), F.col("root").alias("b")))

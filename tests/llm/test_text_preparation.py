@@ -148,6 +148,41 @@ def test_scores_depend_on_two_words_before(spark):
         assert math.isclose((10 ** chance).sum(), 1, rel_tol=1e-6)
 
 
+def test_scores_are_those_of_plain_kneser_ney(spark):
+    rng = random.Random(3)
+    made_up = [" ".join(rng.choices("abcdefgh", range(8, 0, -1), k=rng.randint(0, 12))) for _ in range(120)] + ["a new word", "A b"]
+    known = made_up[:100]
+    follow = Counter(t for text in known for w in [["<", "<", *text.split(), ">"]] for t in zip(w, w[1:], w[2:]))
+    near = Counter((v, w) for _, v, w in follow)
+    apart = Counter(w for _, w in near)
+
+    def blend(counts, context, word, lower):
+        cut = ngram_model.discounts([sum(n == k for n in counts.values()) for k in (1, 2, 3, 4)])
+        own = {key[-1]: n for key, n in counts.items() if key[:-1] == context}
+        if not own:
+            return lower
+        seen, left = own.get(word, 0), sum(cut[min(n, 3)] for n in own.values())
+        return (max(seen - cut[min(seen, 3)], 0) + left * lower) / sum(own.values())
+
+    def log_chance(text):
+        words = ["<", "<", *text.lower().split(), ">"]
+        single = {(w,): n for w, n in apart.items()}
+        return sum(math.log10(blend(follow, (u, v), w, blend(near, (v,), w, blend(single, (), w, 1 / (len(apart) + 1)))))
+                   for u, v, w in zip(words, words[1:], words[2:]))
+
+    df = spark.createDataFrame(list(enumerate(made_up)), "doc_id long, text string")
+    for row in ngram_model.score(df, ngram_model.train(df.where("doc_id < 100"), shards=3)).collect():
+        assert math.isclose(row.score, log_chance(made_up[row.doc_id]), rel_tol=1e-9)
+
+
+def test_model_takes_few_bytes_for_each_triple(spark):
+    rng = random.Random(4)
+    df = spark.createDataFrame([(" ".join(f"w{rng.randrange(5_000)}" for _ in range(2_000)),) for _ in range(60)], "text string")
+    model = ngram_model.train(df, shards=3)
+    assert model.tokens == 60 * 2_001
+    assert sum(file.stat().st_size for file in os.scandir(model.folder)) < 16 * model.tokens
+
+
 def test_urls_are_split_and_judged(spark):
     urls = ["http://A.Example.org/en/12?x", "https://example.org/es/1", "x://b.com", None, "no url", "http://c.net/q/1#/z",
             "http://notexample.org/es/1", "s://u@h.com?q://a.org/"]
